@@ -66,7 +66,9 @@ def attach_standing(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     return standing_rows(votes, candidates).select("id", "ticker", "c", "r")
 
 
-REPORT_ORDER = [F.col("c").desc(), F.col("ticker").asc(), F.col("tweet_at").asc_nulls_first(), F.col("id").asc()]
+def report_order() -> list:
+    """Count desc, key, time text (nulls first), id: binary text order."""
+    return [F.col("c").desc(), F.col("ticker").asc(), F.col("tweet_at").asc_nulls_first(), F.col("id").asc()]
 
 
 def detail_rows(votes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -79,19 +81,19 @@ def detail_rows(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def detail_report(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Report rows in report order: count desc, key, time text, id."""
-    return detail_rows(votes, candidates).orderBy(*REPORT_ORDER).select(*DETAIL_COLUMNS)
+    return detail_rows(votes, candidates).orderBy(*report_order()).select(*DETAIL_COLUMNS)
 
 
 def comment_listing(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """(c, fund, name, twitter_id, comment, tweet_at) in report order."""
-    return (detail_rows(votes, candidates).orderBy(*REPORT_ORDER)
+    return (detail_rows(votes, candidates).orderBy(*report_order())
             .select("c", "fund", "name", "twitter_id", "comment", "tweet_at"))
 
 
 def order_detail(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """(pos, id, c, ticker, tweet_at): 1-based place in report order."""
     rows = standing_rows(votes, candidates).select("id", "c", "ticker", "tweet_at")
-    return running_total(rows, REPORT_ORDER, F.lit(1), "pos").orderBy("pos").select(
+    return running_total(rows, report_order(), F.lit(1), "pos").orderBy("pos").select(
         "pos", "id", "c", "ticker", "tweet_at")
 
 

@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "_slice"
-_LOCAL = "_local"
-_BASE = "_base"
+_SLICE = "__running_slice"
+_LOCAL = "__running_local"
+_BASE = "__running_base"
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -44,11 +44,11 @@ def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str |
                .rowsBetween(Window.unboundedPreceding, frame_end))
     local = ranged.withColumn(_LOCAL, F.coalesce(F.sum(val).over(local_w), F.lit(0)))
 
-    slice_totals = local.groupBy(*groups, _SLICE).agg(F.sum(val).alias("_slice_total"))
+    slice_totals = local.groupBy(*groups, _SLICE).agg(F.sum(val).alias("__running_slice_total"))
     earlier_w = (Window.partitionBy(*groups).orderBy(_SLICE)
                  .rowsBetween(Window.unboundedPreceding, -1))
     bases = slice_totals.select(
-        *groups, _SLICE, F.coalesce(F.sum("_slice_total").over(earlier_w), F.lit(0)).alias(_BASE))
+        *groups, _SLICE, F.coalesce(F.sum("__running_slice_total").over(earlier_w), F.lit(0)).alias(_BASE))
     if not groups:
         # One row per slice: bounded by the number of shuffle partitions.
         bases = F.broadcast(bases)
