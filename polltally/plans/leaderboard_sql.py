@@ -17,6 +17,10 @@ RANKING_BY_KEY = f"""
 SELECT r, c, ticker FROM ({RANKED_TALLY}) ORDER BY r, ticker
 """
 
+ALL_VOTES = """
+SELECT id, ticker, twitter_id, name, fund, comment, tweet_at FROM votes
+"""
+
 VOTE_COUNTS = """
 SELECT ticker, count(*) AS c FROM votes WHERE ticker IS NOT NULL GROUP BY ticker
 """
