@@ -85,15 +85,15 @@ def approx_top_candidates(votes: DataFrame, share: float = 0.01, k: int = 2000)
     merged = summaries.groupBy("ticker").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     everything = Window.partitionBy()
     n_total = F.sum("total").over(everything)
-    with_total = merged.withColumn("N", n_total).where(F.col("ticker").isNotNull())
+    with_total = merged.withColumn("votes_total", n_total).where(F.col("ticker").isNotNull())
     # Reduce the merged summary once more to k counters.
     by_size = Window.orderBy(F.col("n").desc())
     ranked = with_total.withColumn("_pos", F.row_number().over(by_size))
     cut = F.coalesce(F.max(F.when(F.col("_pos") == k + 1, F.col("n"))).over(everything), F.lit(0))
     reduced = ranked.withColumn("est_c", (F.col("n") - cut).cast("double"))
-    floor = F.col("N") * F.lit(share) - F.col("N") / F.lit(k + 1)
+    floor = F.col("votes_total") * F.lit(share) - F.col("votes_total") / F.lit(k + 1)
     return (reduced.where((F.col("est_c") > 0) & (F.col("est_c") >= floor))
-            .select("ticker", "est_c", (F.col("est_c") / F.col("N")).alias("share")))
+            .select("ticker", "est_c", (F.col("est_c") / F.col("votes_total")).alias("share")))
 
 
 def count_min_sketch(votes: DataFrame, epsilon: float = 0.001, delta: float = 0.01,
