@@ -80,12 +80,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     keep = [c for c in pages.columns if c != "html"]
     prepared = pages.select(*keep, F.when(F.col("status") == 200, F.col("html")).alias("html"))
+    prepared = _spread(prepared)
     out = T.StructType([pages.schema[c] for c in keep] + _LIST_FIELDS)
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in out.fields])
     return prepared.mapInArrow(lambda it: _parse_batches(it, keep, arrow_schema), out)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Parsing is the costly step, so it should use every core. Large inputs
+    already arrive in many file splits; a few large files holding many pages
+    are spread round-robin over the cluster's default parallelism first."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.LongType):
         return pa.int64()

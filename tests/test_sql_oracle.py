@@ -74,3 +74,20 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql, ordered):
     assert same_rows(got, want)
     if ordered:
         assert got == want
+
+
+NUMBERED = [
+    (leaderboard.order_tally, leaderboard_sql.ORDER_TALLY),
+    (leaderboard.order_detail, leaderboard_sql.ORDER_DETAIL),
+    (leaderboard.section_row_numbers, leaderboard_sql.SECTION_ROW_NUMBERS),
+    (leaderboard.candidate_section, leaderboard_sql.CANDIDATE_SECTION),
+]
+
+
+@pytest.mark.parametrize("job,sql", NUMBERED, ids=[c[0].__name__ for c in NUMBERED])
+def test_numbering_at_larger_scale(spark, data_root, job, sql):
+    """Row numbers and positions span many slices at sf0.1."""
+    path = os.path.join(data_root, "sf0.1")
+    got = spark_rows(job(spark, path))
+    want = duck_rows(duck(path), sql)
+    assert same_rows(got, want)
