@@ -150,3 +150,12 @@ def vote_validation(votes: DataFrame) -> DataFrame:
     """(id, reason) for every vote that breaks a load rule."""
     return split_valid_votes(votes)[1]
 
+
+
+def daily_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(ticker, day, c): votes of known keys per UTC day of a readable post
+    time, to follow the campaign day by day."""
+    t = strict_time("tweet_at")
+    known = votes.join(candidates.select("ticker"), "ticker", "inner").where(t.isNotNull())
+    return (known.groupBy("ticker", F.to_date(F.substring("tweet_at", 1, 10)).alias("day"))
+            .agg(F.count(F.lit(1)).alias("c")))

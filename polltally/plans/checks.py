@@ -59,3 +59,11 @@ def approx_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vote_validation(read_votes(spark, data_dir))
+
+
+def repeated_post_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_post_members(read_votes(spark, data_dir))
+
+
+def daily_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_votes(read_votes(spark, data_dir), read_candidates(spark, data_dir))

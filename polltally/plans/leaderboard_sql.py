@@ -117,3 +117,15 @@ TIE_GROUPS = f"""
 SELECT r, any_value(c) AS c, count(*) AS tied, r + count(*) AS next_r
 FROM ({RANKED_TALLY}) GROUP BY r ORDER BY r
 """
+
+REPORT_HEADINGS = f"""
+SELECT r AS "順位", c AS "票数", name AS "ファンド名" FROM ({RANKED_TALLY}) ORDER BY r, ticker
+"""
+
+REPORT_EXPORT = f"""
+SELECT CAST(r AS VARCHAR) || '_' || ticker AS section,
+       row_number() OVER (PARTITION BY ticker ORDER BY tweet_at NULLS FIRST, id) AS row_no,
+       r, c, ticker, fund, name AS "名前", twitter_id AS "ID",
+       replace(comment, '%0D%0A', chr(10)) AS "コメント", tweet_at AS "時刻"
+FROM ({DETAIL_ROWS})
+"""

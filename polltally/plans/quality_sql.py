@@ -95,3 +95,21 @@ SELECT id, reason FROM (
   FROM votes)
 WHERE reason IS NOT NULL
 """
+
+REPEATED_POST_MEMBERS = """
+WITH g AS (
+  SELECT ticker, twitter_id, name, fund, comment, tweet_at, count(*) AS copies, min(id) AS first_id
+  FROM votes GROUP BY ALL HAVING count(*) >= 2)
+SELECT g.first_id, v.id, g.copies FROM votes v JOIN g
+  ON v.ticker IS NOT DISTINCT FROM g.ticker AND v.twitter_id IS NOT DISTINCT FROM g.twitter_id
+ AND v.name IS NOT DISTINCT FROM g.name AND v.fund IS NOT DISTINCT FROM g.fund
+ AND v.comment IS NOT DISTINCT FROM g.comment AND v.tweet_at IS NOT DISTINCT FROM g.tweet_at
+"""
+
+DAILY_VOTES = """
+SELECT v.ticker, CAST(substr(v.tweet_at, 1, 10) AS DATE) AS day, count(*) AS c
+FROM votes v JOIN candidates k ON v.ticker = k.ticker
+WHERE regexp_full_match(v.tweet_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(v.tweet_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL
+"""

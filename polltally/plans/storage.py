@@ -77,3 +77,17 @@ def tally_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     tally_rows = report.tally_by_name(read_votes(spark, data_dir), read_candidates(spark, data_dir))
     exports.write_csv(tally_rows, out, single_file=True)
     return exports.read_csv(spark, out, TALLY_SCHEMA)
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ranking sheet and one folder per candidate section (with
+    printed headings and decoded comments); returns the written detail rows."""
+    out = new_run_dir(spark, "report")
+    write_reports(read_votes(spark, data_dir), read_candidates(spark, data_dir), out)
+    return exports.read_report_sections(spark, out)
+
+
+def report_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking with its printed headings (rank, votes, fund name)."""
+    ranking = report.ranking(read_votes(spark, data_dir), read_candidates(spark, data_dir))
+    return exports.with_headings(ranking, exports.RANKING_HEADINGS)

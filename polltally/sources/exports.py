@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from polltally import schemas
 from polltally.functions.text import decode_lines
+from polltally.session import shuffle_partitions
 
 NULL_TOKEN = "\\N"
 BYTE_ORDER_MARK = "\ufeff"
@@ -104,26 +105,55 @@ RANKING_HEADINGS = {"r": "順位", "c": "票数", "name": "ファンド名"}
 DETAIL_HEADINGS = {"name": "名前", "twitter_id": "ID", "comment": "コメント", "tweet_at": "時刻"}
 
 
+REPORT_SECTION_SCHEMA = T.StructType([
+    T.StructField("row_no", T.LongType()),
+    T.StructField("r", T.LongType()),
+    T.StructField("c", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("fund", T.StringType()),
+    T.StructField(DETAIL_HEADINGS["name"], T.StringType()),
+    T.StructField(DETAIL_HEADINGS["twitter_id"], T.StringType()),
+    T.StructField(DETAIL_HEADINGS["comment"], T.StringType()),
+    T.StructField(DETAIL_HEADINGS["tweet_at"], T.StringType()),
+    T.StructField("section", T.StringType()),
+])
+
+
+def read_report_sections(spark: SparkSession, path: str) -> DataFrame:
+    """The detail dataset of a written report, section first, with a fixed
+    schema (section names stay text)."""
+    df = spark.read.schema(REPORT_SECTION_SCHEMA).parquet(f"{path}/detail")
+    return df.select("section", *[f.name for f in REPORT_SECTION_SCHEMA.fields if f.name != "section"])
+
+
 def with_headings(df: DataFrame, headings: dict[str, str]) -> DataFrame:
     """Rename the listed columns to their printed headings."""
     return df.select(*[F.col(c).alias(headings.get(c, c)) for c in df.columns])
 
 
 def write_report(ranking: DataFrame, numbered_detail: DataFrame, path: str,
-                 partition_by_section: bool = True) -> None:
+                 partition_by_section: bool = True, sections_per_task: int = 50) -> None:
     """Write the ranking sheet and the per-candidate sections.
 
     ``numbered_detail`` holds report rows with ``section`` and ``row_no``.
     Sections are range-partitioned on (section, row_no), so a hot section is
     written by many tasks in row order, and each section becomes a folder
-    ``section=<rank>_<key>``. With many keys, ``partition_by_section=False``
+    ``section=<rank>_<key>``. A task that opens many folders slows down, so
+    the write uses about one task per ``sections_per_task`` sections (at
+    least the session's shuffle partitions); the count comes from the
+    ranking, one row per section. With many keys, ``partition_by_section=False``
     writes one sorted dataset instead of a folder per key.
     """
+    ranking = ranking.persist()
     with_headings(ranking, RANKING_HEADINGS).write.mode("errorifexists").parquet(f"{path}/ranking")
+    tasks = shuffle_partitions(numbered_detail.sparkSession)
+    if partition_by_section:
+        tasks = max(tasks, -(-ranking.count() // sections_per_task))
+    ranking.unpersist()
     sections = (numbered_detail
                 .select("section", "row_no", "r", "c", "ticker", "fund", "name", "twitter_id",
                         decode_lines("comment").alias("comment"), "tweet_at")
-                .repartitionByRange("section", "row_no")
+                .repartitionByRange(tasks, "section", "row_no")
                 .sortWithinPartitions("section", "row_no"))
     writer = with_headings(sections, DETAIL_HEADINGS).write.mode("errorifexists")
     if partition_by_section:

@@ -61,6 +61,10 @@ CASES = [
     (storage.tally_csv_export, leaderboard_sql.TALLY_BY_NAME, True),
     (streams.streaming_posts_votes, posts_sql.POSTS_TO_VOTES, False),
     (streams.streaming_votes_ranking, leaderboard_sql.RANKING_BY_KEY, False),
+    (storage.report_export, leaderboard_sql.REPORT_EXPORT, False),
+    (storage.report_headings, leaderboard_sql.REPORT_HEADINGS, True),
+    (checks.repeated_post_members, quality_sql.REPEATED_POST_MEMBERS, False),
+    (checks.daily_votes, quality_sql.DAILY_VOTES, False),
 ]
 
 
