@@ -146,6 +146,18 @@ def split_valid_votes(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passed, rejected
 
 
+PASSED = "passed"
+QUARANTINE = "quarantine"
+
+
+def write_validated(votes: DataFrame, path: str) -> None:
+    """Write ``passed`` (the votes that break no rule, unchanged) and
+    ``quarantine`` (id, reason of the others) under ``path``."""
+    passed, rejected = split_valid_votes(votes)
+    passed.write.mode("errorifexists").parquet(f"{path}/{PASSED}")
+    rejected.write.mode("errorifexists").parquet(f"{path}/{QUARANTINE}")
+
+
 def vote_validation(votes: DataFrame) -> DataFrame:
     """(id, reason) for every vote that breaks a load rule."""
     return split_valid_votes(votes)[1]

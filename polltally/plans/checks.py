@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polltally.operators import quality, sketches
+from polltally.session import new_run_dir
 from polltally.sources.tables import read_candidates, read_poll_config, read_votes
 
 
@@ -58,7 +59,12 @@ def approx_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.vote_validation(read_votes(spark, data_dir))
+    """Check the votes, write the rows that break a rule to a quarantine
+    table with their reason and the others, unchanged, to a passed table;
+    returns the quarantine as written."""
+    out = new_run_dir(spark, "validated")
+    quality.write_validated(read_votes(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/{quality.QUARANTINE}")
 
 
 def repeated_post_members(spark: SparkSession, data_dir: str) -> DataFrame:
