@@ -129,13 +129,18 @@ def section_row_numbers(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     return numbered_detail(votes, candidates).select("section", "row_no", "id", "ticker", "tweet_at")
 
 
-def candidate_section(votes: DataFrame, candidates: DataFrame, ticker: str) -> DataFrame:
-    """One candidate's section, in row order: (row_no, id, r, c, name,
-    twitter_id, comment, tweet_at). The rank comes from the whole
+def section_rows(votes: DataFrame, candidates: DataFrame, ticker: str) -> DataFrame:
+    """The votes of one candidate with its count and rank from the whole
     leaderboard; the key filter reaches the vote scan."""
     standing = (ranked_tally(votes, candidates).where(F.col("ticker") == F.lit(ticker))
                 .select("ticker", "c", "r"))
-    rows = votes.where(F.col("ticker") == F.lit(ticker)).join(standing, "ticker", "inner")
+    return votes.where(F.col("ticker") == F.lit(ticker)).join(standing, "ticker", "inner")
+
+
+def candidate_section(votes: DataFrame, candidates: DataFrame, ticker: str) -> DataFrame:
+    """One candidate's section, in row order: (row_no, id, r, c, name,
+    twitter_id, comment, tweet_at)."""
+    rows = section_rows(votes, candidates, ticker)
     numbered = number_rows(rows, ["ticker"], [F.col("tweet_at").asc_nulls_first(), F.col("id")], "row_no")
     return numbered.orderBy("row_no").select(
         "row_no", "id", "r", "c", "name", "twitter_id", "comment", "tweet_at")

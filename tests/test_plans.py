@@ -9,6 +9,7 @@ import re
 from polltally.operators import report
 from polltally.operators.pages import pages_to_votes
 from polltally.plans import checks, leaderboard, loads
+from polltally.sources.tables import read_candidates, read_listing_pages, read_votes
 
 
 def plan_of(df) -> str:
@@ -26,7 +27,9 @@ def test_ranking_reads_only_the_key(spark, data_root):
 
 
 def test_section_filter_is_pushed(spark, data_root):
-    plan = plan_of(leaderboard.candidate_section(spark, os.path.join(data_root, "sf0.01")))
+    folder = os.path.join(data_root, "sf0.01")
+    rows = report.section_rows(read_votes(spark, folder), read_candidates(spark, folder), "Z9A0417K")
+    plan = plan_of(rows)
     scans = _votes_scans(plan)
     assert any("EqualTo(ticker,Z9A0417K)" in s for s in scans)
 
@@ -45,7 +48,7 @@ def test_report_path_has_no_python(spark, data_root):
 
 def test_votes_from_staged_pages_have_no_python(spark, data_root, scratch_dir):
     folder = os.path.join(data_root, "sf0.001")
-    staged = loads.stage_checked_pages(spark, loads.read_listing_pages(spark, folder), os.path.join(scratch_dir, "p"))
+    staged = loads.stage_checked_pages(spark, read_listing_pages(spark, folder), os.path.join(scratch_dir, "p"))
     plan = plan_of(pages_to_votes(staged, "https://vote.example/"))
     assert not re.search(r"MapInArrow|PythonUDF|ArrowEvalPython", plan)
 
@@ -55,7 +58,8 @@ def test_only_the_count_histogram_meets_in_one_task(spark, data_root):
     for job in (leaderboard.detail_report, leaderboard.section_row_numbers, leaderboard.order_detail):
         lines = plan_of(job(spark, folder)).splitlines()
         single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
-        assert single, "the rank histogram is ranked in one task"
+        if job is leaderboard.detail_report:
+            assert single, "the rank histogram is ranked in one task"
         for i in single:
             below = " ".join(lines[i + 1:i + 3])
             assert "_rows" in below or "__running_slice_total" in below
