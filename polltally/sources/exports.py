@@ -132,7 +132,7 @@ def with_headings(df: DataFrame, headings: dict[str, str]) -> DataFrame:
 
 
 def write_report(ranking: DataFrame, numbered_detail: DataFrame, path: str,
-                 partition_by_section: bool = True, sections_per_task: int = 50) -> None:
+                 partition_by_section: bool = True, sections_per_task: int = 25) -> None:
     """Write the ranking sheet and the per-candidate sections.
 
     ``numbered_detail`` holds report rows with ``section`` and ``row_no``.

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from polltally.plans import checks, leaderboard, leaderboard_sql, loads, posts_sql, quality_sql, storage, streams
+from polltally.plans import checks, leaderboard, leaderboard_sql, loads, pages_sql, posts_sql, quality_sql, storage, streams
 from tests.conftest import duck, duck_rows, same_rows, spark_rows
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     (storage.report_headings, leaderboard_sql.REPORT_HEADINGS, True),
     (checks.repeated_post_members, quality_sql.REPEATED_POST_MEMBERS, False),
     (checks.daily_votes, quality_sql.DAILY_VOTES, False),
+    (loads.page_scan, pages_sql.PAGE_SCAN, False),
+    (loads.page_refetch_dedup, pages_sql.PAGE_REFETCH_DEDUP, False),
 ]
 
 
