@@ -15,8 +15,13 @@ from pyspark.sql import SparkSession
 
 # Settings that the jobs are designed around: adaptive execution re-plans
 # joins from runtime sizes, splits skewed partitions (one candidate can hold
-# a third of all votes) and coalesces small shuffle outputs.
+# a third of all votes) and coalesces small shuffle outputs; streaming state
+# (one key per captured post) lives in RocksDB rather than executor memory;
+# checkpoint files of running totals are removed once no plan refers to them.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
