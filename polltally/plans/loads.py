@@ -3,6 +3,7 @@ snapshot of votes and candidates, and the full run to the report."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def load_listing(spark: SparkSession, pages: DataFrame, page_url: str, store_roo
     the first-seen labels of the written votes.
     """
     store = SnapshotStore(spark, store_root)
-    staged = stage_checked_pages(spark, pages, f"{store.root}/staging/{new_run_dir(spark, 'pages').rsplit('/', 1)[-1]}")
+    staged = stage_checked_pages(spark, pages, f"{store.root}/staging/pages-{uuid.uuid4().hex[:12]}")
     rejected = page_ops.rejected_pages(staged)
     if strict:
         bad = rejected.limit(5).collect()

@@ -6,7 +6,6 @@ from __future__ import annotations
 import html as html_lib
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from polltally import schemas
