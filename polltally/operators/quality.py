@@ -171,3 +171,14 @@ def daily_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     known = votes.join(candidates.select("ticker"), "ticker", "inner").where(t.isNotNull())
     return (known.groupBy("ticker", F.to_date(F.substring("tweet_at", 1, 10)).alias("day"))
             .agg(F.count(F.lit(1)).alias("c")))
+
+
+def ranking_in_window(votes: DataFrame, candidates: DataFrame, opens_at: datetime, closes_at: datetime) -> DataFrame:
+    """(ticker, r, c, name): the leaderboard over votes whose post time is
+    readable and inside [opens_at, closes_at], to see how early, late and
+    unreadable votes move the ranking."""
+    t = strict_time("tweet_at")
+    timely = votes.where(t.isNotNull() & (t >= F.lit(opens_at)) & (t <= F.lit(closes_at)))
+    counted = (timely.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.count(F.lit(1)).alias("c"))
+               .join(candidates.select("ticker", "name"), "ticker", "inner"))
+    return competition_rank(counted, "c", "r").select("ticker", "r", "c", "name")

@@ -16,10 +16,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from polltally.session import shared_dir
+
 
 def approx_distinct_voters(votes: DataFrame, lg_k: int = 12) -> DataFrame:
     """(ticker, est_voters, c): estimated distinct non-empty handles per key.
@@ -79,21 +81,28 @@ def approx_top_candidates(votes: DataFrame, share: float = 0.01, k: int = 2000)
     With ``k`` counters every estimate is at most N / (k + 1) below the exact
     count and never above it, so keeping estimates of at least
     ``share * N - N / (k + 1)`` returns every key at or above the share and
-    none far below it. The merged summaries have at most ``k`` rows per task.
+    none far below it.
+
+    Each task reduces its keys to at most ``k`` counters; the summaries are
+    summed per key and checkpointed. The merged summary is reduced once more
+    by its (k+1)-th largest counter, found with a distributed top-(k+1), and
+    the vote total N rides along on a row with a null key. Only k + 2
+    numbers reach the driver.
     """
+    shared_dir(votes.sparkSession)
     summaries = votes.select("ticker").mapInArrow(lambda it: _misra_gries(it, k), _SUMMARY)
-    merged = summaries.groupBy("ticker").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    everything = Window.partitionBy()
-    n_total = F.sum("total").over(everything)
-    with_total = merged.withColumn("votes_total", n_total).where(F.col("ticker").isNotNull())
-    # Reduce the merged summary once more to k counters.
-    by_size = Window.orderBy(F.col("n").desc())
-    ranked = with_total.withColumn("_pos", F.row_number().over(by_size))
-    cut = F.coalesce(F.max(F.when(F.col("_pos") == k + 1, F.col("n"))).over(everything), F.lit(0))
-    reduced = ranked.withColumn("est_c", (F.col("n") - cut).cast("double"))
-    floor = F.col("votes_total") * F.lit(share) - F.col("votes_total") / F.lit(k + 1)
-    return (reduced.where((F.col("est_c") > 0) & (F.col("est_c") >= floor))
-            .select("ticker", "est_c", (F.col("est_c") / F.col("votes_total")).alias("share")))
+    merged = (summaries.groupBy("ticker").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+              .checkpoint(eager=True))
+    total = merged.where(F.col("ticker").isNull()).agg(F.sum("total")).first()[0] or 0
+    largest = [r.n for r in merged.where(F.col("ticker").isNotNull())
+               .orderBy(F.col("n").desc()).limit(k + 1).select("n").collect()]
+    cut = largest[k] if len(largest) > k else 0
+    floor = total * share - total / (k + 1)
+    est = (F.col("n") - F.lit(cut)).cast("double")
+    return (merged.where(F.col("ticker").isNotNull())
+            .select("ticker", est.alias("est_c"))
+            .where((F.col("est_c") > 0) & (F.col("est_c") >= F.lit(floor)))
+            .select("ticker", "est_c", (F.col("est_c") / F.lit(float(total) or 1.0)).alias("share")))
 
 
 def count_min_sketch(votes: DataFrame, epsilon: float = 0.001, delta: float = 0.01,

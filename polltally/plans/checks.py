@@ -73,3 +73,9 @@ def repeated_post_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_votes(read_votes(spark, data_dir), read_candidates(spark, data_dir))
+
+
+def ranking_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    cfg = read_poll_config(spark, data_dir)
+    return quality.ranking_in_window(read_votes(spark, data_dir), read_candidates(spark, data_dir),
+                                     cfg.opens_at, cfg.closes_at)

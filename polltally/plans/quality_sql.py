@@ -113,3 +113,15 @@ WHERE regexp_full_match(v.tweet_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2
   AND try_strptime(v.tweet_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY ALL
 """
+
+RANKING_IN_WINDOW = """
+WITH timely AS (
+  SELECT v.* FROM votes v, poll_config p
+  WHERE regexp_full_match(v.tweet_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(v.tweet_at, '%Y-%m-%d %H:%M:%S')
+        BETWEEN CAST(timezone('UTC', p.opens_at) AS TIMESTAMP) AND CAST(timezone('UTC', p.closes_at) AS TIMESTAMP)),
+counted AS (
+  SELECT t.ticker, count(*) AS c, any_value(k.name) AS name
+  FROM timely t JOIN candidates k ON t.ticker = k.ticker GROUP BY t.ticker)
+SELECT ticker, rank() OVER (ORDER BY c DESC) AS r, c, name FROM counted
+"""

@@ -65,6 +65,7 @@ CASES = [
     (storage.report_headings, leaderboard_sql.REPORT_HEADINGS, True),
     (checks.repeated_post_members, quality_sql.REPEATED_POST_MEMBERS, False),
     (checks.daily_votes, quality_sql.DAILY_VOTES, False),
+    (checks.ranking_in_window, quality_sql.RANKING_IN_WINDOW, False),
     (loads.page_scan, pages_sql.PAGE_SCAN, False),
     (loads.page_refetch_dedup, pages_sql.PAGE_REFETCH_DEDUP, False),
 ]
