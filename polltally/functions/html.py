@@ -14,6 +14,9 @@ For one page it returns, in document order:
   ``a`` descendants (untrimmed here).
 
 Text is all descendant text joined with no separator; tags add nothing.
+Line ends are kept as written: a CR before a ``<br>`` or an LF stays in the
+text, as it does in captured post records, so the line rules treat both
+sources alike.
 """
 
 from __future__ import annotations
