@@ -108,76 +108,95 @@ def _posts(spark: SparkSession, data_dir: str):
 
 
 def split_trim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, lines): each post's lines, split on LF and trimmed of Unicode White_Space."""
     return post_ops.split_trim_lines(_posts(spark, data_dir))
 
 
 def drop_blank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, lines, n_lines): the non-empty trimmed lines of each post."""
     return post_ops.drop_blank_lines(_posts(spark, data_dir))
 
 
 def drop_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, lines, dropped): non-empty lines without the campaign URL, and how many had it."""
     return post_ops.drop_link_lines(_posts(spark, data_dir), read_poll_config(spark, data_dir).page_url)
 
 
 def encode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, encoded): the kept lines of each post joined by the stored line token."""
     return post_ops.encode_lines(_posts(spark, data_dir), read_poll_config(spark, data_dir).page_url)
 
 
 def extract_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, fund): the raw line after the first medal line with a non-empty next line."""
     return post_ops.extract_choice(_posts(spark, data_dir))
 
 
 def extract_comment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, comment): the reason after the arrow with its following lines."""
     return post_ops.extract_comment(_posts(spark, data_dir), read_poll_config(spark, data_dir).page_url)
 
 
 def complete_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, name, twitter_id): both kept when both are present, else both ''."""
     return post_ops.complete_authors(_posts(spark, data_dir))
 
 
 def candidate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, fund, key): each vote's key, the choice before its first ASCII space."""
     return post_ops.candidate_keys(read_votes(spark, data_dir))
 
 
 def decode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, text): stored comments with each line token turned into LF."""
     return post_ops.decode_lines(read_votes(spark, data_dir))
 
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, n): display lines of each stored comment."""
     return post_ops.line_count(read_votes(spark, data_dir))
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch with its page number read from the URL."""
     return page_ops.scan_pages(read_listing_pages(spark, data_dir))
 
 
 def page_refetch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fetch per page number, with the number of fetches seen."""
     return page_ops.page_refetch_dedup(read_listing_pages(spark, data_dir))
 
 
 def page_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept page accepted or rejected, with the reason."""
     return page_ops.page_status_check(read_listing_pages(spark, data_dir))
 
 
 def extract_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, bodies): post body texts of every fetched page with status 200."""
     return page_ops.extract_bodies(read_listing_pages(spark, data_dir))
 
 
 def extract_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, authors): author name and handle of every user link."""
     return page_ops.extract_authors(read_listing_pages(spark, data_dir))
 
 
 def extract_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, times): trimmed time texts of every status element."""
     return page_ops.extract_times(read_listing_pages(spark, data_dir))
 
 
 def align_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of accepted pages: the i-th body, author and time of each page."""
     return page_ops.aligned_posts(read_listing_pages(spark, data_dir))
 
 
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All posts of all accepted pages in one table, repeats kept."""
     return page_ops.aligned_posts(read_listing_pages(spark, data_dir))
 
 
 def assign_vote_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_no, pos, id): each post's global listing position."""
     return page_ops.assign_vote_ids(read_listing_pages(spark, data_dir))
