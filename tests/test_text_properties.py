@@ -32,7 +32,7 @@ def choice(text):
     return ""
 
 
-def comment(text):
+def comment(text, url=URL):
     opened, out = False, ""
     for raw in (text or "").split("\n"):
         if raw == "":
@@ -41,9 +41,9 @@ def comment(text):
         if ARROW in t:
             opened = True
             segment = t.split(ARROW)[1]
-            if segment != "" and URL not in t:
+            if segment != "" and url not in t:
                 out = segment
-        elif opened and t != "" and URL not in t:
+        elif opened and t != "" and url not in t:
             out = t if out == "" else out + TOKEN + t
     return out
 
