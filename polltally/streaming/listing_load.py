@@ -27,6 +27,15 @@ from polltally.sources.snapshot import IncompleteSnapshot, SnapshotStore
 
 PAGES = "pages"
 QUARANTINE = "quarantine"
+FETCHES = "fetches"
+
+LOADED_FETCHES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+])
 
 PARSED_PAGES = T.StructType([
     T.StructField("page_no", T.IntegerType()),
@@ -44,13 +53,17 @@ def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
     spark = store.spark
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        parsed_new = page_ops.parse_pages(page_ops.scan_pages(batch))
+        scanned = page_ops.scan_pages(batch)
+        parsed_new = page_ops.parse_pages(scanned)
         parsed_new = parsed_new.select(*[F.col(f.name).cast(f.dataType) for f in PARSED_PAGES.fields])
+        new_fetches = scanned.select(*LOADED_FETCHES.fieldNames())
         try:
             previous = store.read_extra(PAGES, PARSED_PAGES)
+            old_fetches = store.read_extra(FETCHES, LOADED_FETCHES)
             _, old_candidates = store.read()
         except IncompleteSnapshot:
             previous = spark.createDataFrame([], PARSED_PAGES)
+            old_fetches = spark.createDataFrame([], LOADED_FETCHES)
             old_candidates = spark.createDataFrame([], schemas.CANDIDATES)
         latest = page_ops.latest_fetch(previous.unionByName(parsed_new))
         checked = page_ops.check_pages(latest)
@@ -65,6 +78,7 @@ def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
 
         store.write(votes, candidates, extra={
             PAGES: latest.select(*PARSED_PAGES.fieldNames()),
+            FETCHES: old_fetches.unionByName(new_fetches).distinct(),
             QUARANTINE: page_ops.rejected_pages(checked),
         })
 

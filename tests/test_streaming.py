@@ -77,3 +77,7 @@ def test_listing_stream_late_earlier_page(spark, data_root, scratch_dir):
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
     again = streams.load_listing_incrementally(spark, src, page_url, store, ckpt)
     assert again.count() == want.count()
+    from polltally.sources.snapshot import SnapshotStore
+    from polltally.streaming.listing_load import FETCHES, LOADED_FETCHES
+    ledger = SnapshotStore(spark, store).read_extra(FETCHES, LOADED_FETCHES)
+    assert ledger.select("page_id").distinct().count() == pages.select("page_id").distinct().count()
