@@ -4,8 +4,8 @@ Every micro-batch parses only its new fetches, merges them with the parsed
 pages of the current snapshot (the latest fetch per page number wins),
 re-checks them, and writes a new snapshot: the parsed pages, the votes
 rebuilt from them (a new earlier page shifts later ids, so ids are
-recomputed from the page counts, never from the HTML), the candidates and
-the quarantined pages. A snapshot becomes current only when all of it is
+recomputed from the page counts, never from the HTML), the candidates,
+the quarantined pages and a ledger of every fetch loaded so far. A snapshot becomes current only when all of it is
 written, and replaying a batch gives the same snapshot, so a stop at any
 point loses and repeats nothing.
 
