@@ -73,10 +73,14 @@ class SnapshotStore:
         return sorted(r.snapshot_id for r in rows)
 
     def latest_id(self) -> str:
-        ids = self.snapshot_ids()
-        if not ids:
+        """The newest committed snapshot (ids sort by commit time)."""
+        latest = None
+        if files.exists(self.spark, self.manifest_path):
+            latest = (self.spark.read.schema(_MANIFEST).parquet(self.manifest_path)
+                      .agg(F.max("snapshot_id")).first()[0])
+        if latest is None:
             raise IncompleteSnapshot(f"no committed snapshot under {self.root}")
-        return ids[-1]
+        return latest
 
     def _require_complete(self, snapshot_id: str) -> None:
         base = self._dir(snapshot_id)
