@@ -23,9 +23,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-
-
-def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Paths of the data files of a written dataset, in name order."""
-    return [f"{path.rstrip('/')}/{name}" for name in list_names(spark, path)
-            if not name.startswith(("_", ".")) and name.endswith(suffix)]

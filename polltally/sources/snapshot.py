@@ -120,12 +120,3 @@ def read_stored_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     votes = spark.read.schema(schemas.VOTES).parquet(f"{folder}/votes.parquet")
     candidates = spark.read.schema(schemas.CANDIDATES).parquet(f"{folder}/candidates.parquet")
     return votes, candidates
-
-
-def empty_votes(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.VOTES)
-
-
-def with_null_safe_types(df: DataFrame) -> DataFrame:
-    """Cast a vote-shaped frame to the vote schema's column types."""
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.VOTES.fields])
