@@ -27,6 +27,7 @@ from polltally.functions.html import page_elements
 from polltally.functions.text import trim_white_space
 from polltally.operators.posts import to_votes
 from polltally.operators.sequence import running_total
+from polltally.session import shared_dir
 
 _AUTHOR_ARROW = pa.struct([("name", pa.string()), ("twitter_id", pa.string())])
 _LIST_FIELDS = [
@@ -203,9 +204,13 @@ def with_page_offsets(accepted: DataFrame) -> DataFrame:
 
 
 def aligned_posts(pages: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Posts of the accepted latest fetches. With ids, the parsed pages are
+    checkpointed first: the offsets and the posts both read them, and the
+    HTML must be parsed only once."""
     accepted = checked_latest_pages(pages).where(F.col("accepted"))
     if with_ids:
-        accepted = with_page_offsets(accepted)
+        shared_dir(pages.sparkSession)
+        accepted = with_page_offsets(accepted.checkpoint(eager=True))
     return align(accepted, with_ids)
 
 

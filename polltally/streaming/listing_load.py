@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from polltally import schemas
 from polltally.operators import pages as page_ops
 from polltally.operators.tally import first_seen_candidates
+from polltally.session import shared_dir
 from polltally.sources.snapshot import IncompleteSnapshot, SnapshotStore
 
 PAGES = "pages"
@@ -51,6 +52,7 @@ PARSED_PAGES = T.StructType([
 
 def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
     spark = store.spark
+    shared_dir(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         scanned = page_ops.scan_pages(batch)
@@ -65,7 +67,8 @@ def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
             previous = spark.createDataFrame([], PARSED_PAGES)
             old_fetches = spark.createDataFrame([], LOADED_FETCHES)
             old_candidates = spark.createDataFrame([], schemas.CANDIDATES)
-        latest = page_ops.latest_fetch(previous.unionByName(parsed_new))
+        # Parse the batch once: the page offsets and the posts both read it.
+        latest = page_ops.latest_fetch(previous.unionByName(parsed_new)).checkpoint(eager=True)
         checked = page_ops.check_pages(latest)
         votes = page_ops.pages_to_votes(checked, page_url)
 
