@@ -221,7 +221,8 @@ def assign_vote_ids(pages: DataFrame) -> DataFrame:
 
 def pages_to_votes(checked: DataFrame, page_url: str) -> DataFrame:
     """Votes from checked latest fetches: one per aligned post of an
-    accepted page, with its global listing position as id."""
+    accepted page, with its global listing position as id. ``checked`` is
+    read twice (offsets and posts), so pass a written or checkpointed table."""
     accepted = with_page_offsets(checked.where(F.col("accepted")))
     posts = align(accepted, with_ids=True)
     return to_votes(posts, page_url)

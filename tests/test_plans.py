@@ -63,3 +63,8 @@ def test_only_the_count_histogram_meets_in_one_task(spark, data_root):
         for i in single:
             below = " ".join(lines[i + 1:i + 3])
             assert "_rows" in below or "__running_slice_total" in below
+
+
+def test_ids_read_parsed_pages_once(spark, data_root):
+    df = loads.assign_vote_ids(spark, os.path.join(data_root, "sf0.001"))
+    assert "MapInArrow" not in plan_of(df)
