@@ -6,10 +6,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polltally.functions.text import candidate_key, line_count, strict_time
+from polltally.functions.text import LINE_TOKEN, candidate_key, line_count, strict_time
 from polltally.operators.ranking import competition_rank
 
 
@@ -182,3 +182,21 @@ def ranking_in_window(votes: DataFrame, candidates: DataFrame, opens_at: datetim
     counted = (timely.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.count(F.lit(1)).alias("c"))
                .join(candidates.select("ticker", "name"), "ticker", "inner"))
     return competition_rank(counted, "c", "r").select("ticker", "r", "c", "name")
+
+
+def comment_terms(votes: DataFrame, candidates: DataFrame, top: int = 10) -> DataFrame:
+    """(ticker, pos, term, n): the ``top`` most used words in the reasons of
+    each known candidate, most used first, ties by term in binary order.
+
+    Words are the pieces of a comment split on the line token and on runs of
+    Unicode White_Space. Terms are counted per (key, term) with a partial
+    aggregate, so only each candidate's vocabulary, not its votes, meets in
+    one task for the final top-``top``.
+    """
+    known = votes.join(candidates.select("ticker"), "ticker", "inner").where(F.col("comment").isNotNull())
+    words = F.split(F.replace(F.col("comment"), F.lit(LINE_TOKEN), F.lit(" ")), r"\p{IsWhite_Space}+", -1)
+    terms = (known.select("ticker", F.explode(words).alias("term")).where(F.col("term") != "")
+             .groupBy("ticker", "term").agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("ticker").orderBy(F.col("n").desc(), F.col("term"))
+    return (terms.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= top)
+            .select("ticker", F.col("pos").cast("long").alias("pos"), "term", "n"))

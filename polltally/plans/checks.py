@@ -94,3 +94,8 @@ def ranking_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = read_poll_config(spark, data_dir)
     return quality.ranking_in_window(read_votes(spark, data_dir), read_candidates(spark, data_dir),
                                      cfg.opens_at, cfg.closes_at)
+
+
+def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used words in each known candidate's reasons."""
+    return quality.comment_terms(read_votes(spark, data_dir), read_candidates(spark, data_dir))

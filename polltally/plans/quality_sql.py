@@ -1,6 +1,8 @@
 """Reference SQL for the data checks, over ``votes``, ``candidates`` and
 ``poll_config``. Tests run it on DuckDB and compare."""
 
+from polltally.plans.posts_sql import WHITE_SPACE_CLASS
+
 LABEL_VARIANTS = """
 WITH pairs AS (
   SELECT ticker, fund, count(*) AS votes, min(id) AS first_id
@@ -125,3 +127,17 @@ counted AS (
   FROM timely t JOIN candidates k ON t.ticker = k.ticker GROUP BY t.ticker)
 SELECT ticker, rank() OVER (ORDER BY c DESC) AS r, c, name FROM counted
 """
+
+COMMENT_TERMS = f"""
+WITH known AS (
+  SELECT v.ticker, v.comment FROM votes v JOIN candidates k ON v.ticker = k.ticker
+  WHERE v.comment IS NOT NULL),
+words AS (
+  SELECT ticker, unnest(regexp_split_to_array(replace(comment, '%0D%0A', ' '),
+                                              '{WHITE_SPACE_CLASS}+')) AS term FROM known),
+counted AS (
+  SELECT ticker, term, count(*) AS n FROM words WHERE term <> '' GROUP BY ticker, term)
+SELECT ticker, pos, term, n FROM (
+  SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY n DESC, term) AS pos, term, n FROM counted)
+WHERE pos <= 10
+"""

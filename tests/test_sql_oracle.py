@@ -66,6 +66,7 @@ CASES = [
     (checks.repeated_post_members, quality_sql.REPEATED_POST_MEMBERS, False),
     (checks.daily_votes, quality_sql.DAILY_VOTES, False),
     (checks.ranking_in_window, quality_sql.RANKING_IN_WINDOW, False),
+    (checks.comment_terms, quality_sql.COMMENT_TERMS, False),
     (loads.page_scan, pages_sql.PAGE_SCAN, False),
     (loads.page_refetch_dedup, pages_sql.PAGE_REFETCH_DEDUP, False),
 ]
