@@ -8,7 +8,7 @@ it splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polltally.operators.ranking import competition_rank
@@ -97,7 +97,7 @@ def order_detail(votes: DataFrame, candidates: DataFrame) -> DataFrame:
         "pos", "id", "c", "ticker", "tweet_at")
 
 
-def section_label(r, ticker):
+def section_label(r: Column, ticker: Column) -> Column:
     """Section name: rank as decimal text, '_', key ('' key gives 'r_')."""
     return F.concat(r.cast("string"), F.lit("_"), ticker)
 
