@@ -59,17 +59,26 @@ def line_count(votes: DataFrame) -> DataFrame:
     return votes.select("id", tx.line_count("comment").alias("n"))
 
 
-def to_votes(posts: DataFrame, page_url: str, id_col: str = "id", time_col: str = "tweet_at") -> DataFrame:
-    """Apply the choice, comment, key and author rules to post rows with
-    columns (``id_col``, text, name, twitter_id, ``time_col``)."""
+def vote_fields(posts: DataFrame, page_url: str, keep: list[str] | tuple[str, ...] = (),
+                time_col: str = "tweet_at") -> DataFrame:
+    """``keep`` columns plus (ticker, twitter_id, name, fund, comment,
+    tweet_at) from post rows with columns (text, name, twitter_id,
+    ``time_col``): the choice, comment, key and author rules."""
     fund = tx.extract_choice("text")
     name, handle = tx.complete_author("name", "twitter_id")
     return (posts
-            .select(F.col(id_col).cast("long").alias("id"), fund.alias("fund"),
-                    tx.extract_comment("text", page_url).alias("comment"),
+            .select(*keep, fund.alias("fund"), tx.extract_comment("text", page_url).alias("comment"),
                     handle.alias("twitter_id"), name.alias("name"), F.col(time_col).alias("tweet_at"))
             .withColumn("ticker", tx.candidate_key("fund"))
-            .select(*VOTE_COLUMNS))
+            .select(*keep, *[c for c in VOTE_COLUMNS if c != "id"]))
+
+
+def to_votes(posts: DataFrame, page_url: str, id_col: str = "id", time_col: str = "tweet_at") -> DataFrame:
+    """Apply the choice, comment, key and author rules to post rows with
+    columns (``id_col``, text, name, twitter_id, ``time_col``)."""
+    with_id = posts.withColumn("__vote_id", F.col(id_col).cast("long"))
+    fields = vote_fields(with_id, page_url, keep=["__vote_id"], time_col=time_col)
+    return fields.withColumnRenamed("__vote_id", "id").select(*VOTE_COLUMNS)
 
 
 def posts_to_votes(posts: DataFrame, page_url: str) -> DataFrame:

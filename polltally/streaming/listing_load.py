@@ -1,13 +1,22 @@
 """Listing load that follows page fetches as they arrive.
 
-Every micro-batch parses only its new fetches, merges them with the parsed
-pages of the current snapshot (the latest fetch per page number wins),
-re-checks them, and writes a new snapshot: the parsed pages, the votes
-rebuilt from them (a new earlier page shifts later ids, so ids are
-recomputed from the page counts, never from the HTML), the candidates,
-the quarantined pages and a ledger of every fetch loaded so far. A snapshot becomes current only when all of it is
-written, and replaying a batch gives the same snapshot, so a stop at any
-point loses and repeats nothing.
+The store keeps, beside the votes and candidates of each snapshot:
+
+* ``pages``: the current fetch of every page number, with its status, its
+  number of posts and whether it is accepted (and why not);
+* ``posts``: the vote fields of every post of an accepted page, keyed by
+  (page_no, pos), without the listing position;
+* ``fetches``: a ledger of every fetch loaded so far;
+* ``quarantine``: the rejected pages with their reason.
+
+A micro-batch parses only its new fetches and decides, for the page numbers
+it touches, whether a new fetch replaces the current one (the latest
+fetched_at, then page_id, wins). Only replaced pages get their posts
+extracted again; the other pages and their posts are carried over as
+stored. Ids are then recomputed from the narrow per-page post counts (a new
+earlier page shifts every later id) and joined to the posts. A snapshot
+becomes current only when all of it is written, and replaying a batch gives
+the same snapshot, so a stop at any point loses and repeats nothing.
 
 Candidates are merged insert-if-absent by default; ``relabel=True``
 rebuilds them from the first vote of each key, as a full load would.
@@ -22,55 +31,88 @@ from pyspark.sql.streaming import StreamingQuery
 
 from polltally import schemas
 from polltally.operators import pages as page_ops
+from polltally.operators.posts import vote_fields
+from polltally.operators.sequence import running_total
 from polltally.operators.tally import first_seen_candidates
 from polltally.session import shared_dir
 from polltally.sources.snapshot import IncompleteSnapshot, SnapshotStore
 
 PAGES = "pages"
-QUARANTINE = "quarantine"
+POSTS = "posts"
 FETCHES = "fetches"
+QUARANTINE = "quarantine"
 
-LOADED_FETCHES = T.StructType([
-    T.StructField("page_id", T.LongType()),
+PAGE_STATE = T.StructType([
     T.StructField("page_no", T.IntegerType()),
+    T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("status", T.IntegerType()),
+    T.StructField("posts", T.LongType()),
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
 ])
 
-PARSED_PAGES = T.StructType([
+POST_ROWS = T.StructType([
     T.StructField("page_no", T.IntegerType()),
+    T.StructField("pos", T.IntegerType()),
+    *[f for f in schemas.VOTES.fields if f.name != "id"],
+])
+
+LOADED_FETCHES = T.StructType([
     T.StructField("page_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()),
     T.StructField("url", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("status", T.IntegerType()),
-    T.StructField("bodies", T.ArrayType(T.StringType())),
-    T.StructField("authors", T.ArrayType(schemas.AUTHOR)),
-    T.StructField("times", T.ArrayType(T.StringType())),
 ])
 
 
-def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
+def _same_page(left: DataFrame, right: DataFrame):
+    return left["page_no"].eqNullSafe(right["page_no"])
+
+
+def _previous(store: SnapshotStore):
     spark = store.spark
-    shared_dir(spark)
+    try:
+        return (store.read_extra(PAGES, PAGE_STATE), store.read_extra(POSTS, POST_ROWS),
+                store.read_extra(FETCHES, LOADED_FETCHES), store.read()[1])
+    except IncompleteSnapshot:
+        return (spark.createDataFrame([], PAGE_STATE), spark.createDataFrame([], POST_ROWS),
+                spark.createDataFrame([], LOADED_FETCHES), spark.createDataFrame([], schemas.CANDIDATES))
+
+
+def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
+    shared_dir(store.spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         scanned = page_ops.scan_pages(batch)
-        parsed_new = page_ops.parse_pages(scanned)
-        parsed_new = parsed_new.select(*[F.col(f.name).cast(f.dataType) for f in PARSED_PAGES.fields])
         new_fetches = scanned.select(*LOADED_FETCHES.fieldNames())
-        try:
-            previous = store.read_extra(PAGES, PARSED_PAGES)
-            old_fetches = store.read_extra(FETCHES, LOADED_FETCHES)
-            _, old_candidates = store.read()
-        except IncompleteSnapshot:
-            previous = spark.createDataFrame([], PARSED_PAGES)
-            old_fetches = spark.createDataFrame([], LOADED_FETCHES)
-            old_candidates = spark.createDataFrame([], schemas.CANDIDATES)
-        # Parse the batch once: the page offsets and the posts both read it.
-        latest = page_ops.latest_fetch(previous.unionByName(parsed_new)).checkpoint(eager=True)
-        checked = page_ops.check_pages(latest)
-        votes = page_ops.pages_to_votes(checked, page_url)
+        # Parse the batch once: its latest fetch per page, checked.
+        fresh = page_ops.check_pages(page_ops.latest_fetch(page_ops.parse_pages(scanned))).checkpoint(eager=True)
+        old_pages, old_posts, old_fetches, old_candidates = _previous(store)
+
+        touched = fresh.select("page_no").distinct()
+        fresh_state = fresh.select(*[c for c in PAGE_STATE.fieldNames() if c != "posts"],
+                                   F.size("bodies").cast("long").alias("posts"), F.lit(True).alias("_fresh"))
+        contenders = old_pages.join(touched, _same_page(old_pages, touched), "left_semi") \
+            .withColumn("_fresh", F.lit(False))
+        winners = page_ops.latest_fetch(
+            contenders.unionByName(fresh_state.select(*contenders.columns))).checkpoint(eager=True)
+        kept = old_pages.join(touched, _same_page(old_pages, touched), "left_anti")
+        pages = kept.unionByName(winners.drop("_fresh").select(*kept.columns))
+
+        replaced = winners.where(F.col("_fresh")).select("page_no")
+        won = fresh.join(replaced, _same_page(fresh, replaced), "left_semi").where(F.col("accepted"))
+        new_posts = vote_fields(page_ops.align(won), page_url, keep=["page_no", "pos"])
+        posts = (old_posts.join(replaced, _same_page(old_posts, replaced), "left_anti")
+                 .unionByName(new_posts.select(*POST_ROWS.fieldNames())))
+
+        counts = pages.where(F.col("accepted")).select("page_no", "posts")
+        bases = running_total(counts, [F.col("page_no")], "posts", "_base", inclusive=False)
+        votes = (posts.join(bases.select("page_no", "_base"), "page_no")
+                 .select((F.col("_base") + F.col("pos")).cast("long").alias("id"),
+                         *[c for c in schemas.VOTE_COLUMNS if c != "id"]))
 
         def candidates(stored_votes: DataFrame) -> DataFrame:
             seen = first_seen_candidates(stored_votes)
@@ -80,9 +122,10 @@ def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
             return old_candidates.select("ticker", "name").unionByName(added)
 
         store.write(votes, candidates, extra={
-            PAGES: latest.select(*PARSED_PAGES.fieldNames()),
+            PAGES: pages.select(*PAGE_STATE.fieldNames()),
+            POSTS: posts,
             FETCHES: old_fetches.unionByName(new_fetches).distinct(),
-            QUARANTINE: page_ops.rejected_pages(checked),
+            QUARANTINE: pages.where(~F.col("accepted")).select("page_no", "page_id", "status", "reason"),
         })
 
     return merge

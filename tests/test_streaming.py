@@ -81,3 +81,39 @@ def test_listing_stream_late_earlier_page(spark, data_root, scratch_dir):
     from polltally.streaming.listing_load import FETCHES, LOADED_FETCHES
     ledger = SnapshotStore(spark, store).read_extra(FETCHES, LOADED_FETCHES)
     assert ledger.select("page_id").distinct().count() == pages.select("page_id").distinct().count()
+
+
+def test_listing_stream_refetches(spark, scratch_dir):
+    """A newer fetch replaces a page, an older one arriving later does not."""
+    from datetime import datetime, timezone
+
+    import pyarrow as pa
+
+    from polltally import schemas
+    from tests.test_html_pages import page, post
+
+    url = "https://vote.example/p"
+    listing = "https://list.example/li/9"
+
+    def fetch(page_id, page_no, day, *bodies):
+        u = listing if page_no == 1 else f"{listing}?page={page_no}"
+        html = page(*[post(f"U{page_id}{i}", f"@u{page_id}{i}", f"🥇\nK{i} X\n→r{page_id}", "2026-11-01 00:00:00")
+                      for i, _ in enumerate(bodies)])
+        return {"page_id": page_id, "url": u, "fetched_at": datetime(2026, 12, day, tzinfo=timezone.utc),
+                "status": 200, "html": html}
+
+    arrow_schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()),
+                              ("fetched_at", pa.timestamp("us", tz="UTC")), ("status", pa.int32()),
+                              ("html", pa.string())])
+    first = [fetch(1, 1, 5, "a", "b", "c"), fetch(2, 2, 5, "a")]
+    second = [fetch(3, 2, 6, "a", "b"), fetch(4, 1, 4, "a"), fetch(5, 3, 6, "a")]
+    src, store, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "store", "ckpt"))
+    os.makedirs(src)
+    pq.write_table(pa.Table.from_pylist(first, arrow_schema), os.path.join(src, "f-1.parquet"))
+    streams.load_listing_incrementally(spark, src, url, store, ckpt)
+    pq.write_table(pa.Table.from_pylist(second, arrow_schema), os.path.join(src, "f-2.parquet"))
+    got = streams.load_listing_incrementally(spark, src, url, store, ckpt)
+    everything = spark.createDataFrame([tuple(r.values()) for r in first + second], schemas.LISTING_PAGES)
+    want = loads.load_listing(spark, everything, url, os.path.join(scratch_dir, "full")).tables()[0]
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert {(r.id, r.comment) for r in got.collect()} == {(0, "r1"), (1, "r1"), (2, "r1"), (3, "r3"), (4, "r3"), (5, "r5")}
