@@ -60,7 +60,15 @@ def _parse_batches(batches, keep: list[str], out_schema: pa.Schema):
                 authors.append(None)
                 times.append(None)
                 continue
-            b, a, t = page_elements(html)
+            try:
+                b, a, t = page_elements(html)
+            except Exception:
+                # A page the tokenizer cannot read is quarantined as 'no body'
+                # instead of failing the whole load.
+                bodies.append(None)
+                authors.append(None)
+                times.append(None)
+                continue
             bodies.append(b)
             authors.append([{"name": n, "twitter_id": h} for n, h in a])
             times.append(t)
