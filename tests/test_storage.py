@@ -110,3 +110,31 @@ def test_report_sections(spark, scratch_dir, data_root):
     assert len(sections) == ranking.count()
     detail = spark.read.parquet(f"{out}/detail")
     assert {"名前", "ID", "コメント", "時刻", "row_no"} <= set(detail.columns)
+
+
+def test_flat_report_keeps_sections_in_order(spark, scratch_dir, data_root):
+    from polltally.operators import report
+    from polltally.sources.tables import read_candidates, read_votes
+    folder = os.path.join(data_root, "sf0.001")
+    votes, candidates = read_votes(spark, folder), read_candidates(spark, folder)
+    out = os.path.join(scratch_dir, "flat")
+    exports.write_report(report.ranking(votes, candidates), report.numbered_detail(votes, candidates), out,
+                         partition_by_section=False)
+    assert not glob.glob(f"{out}/detail/section=*")
+    import pyarrow.parquet as pq
+    rows = []
+    for part in sorted(glob.glob(f"{out}/detail/part-*.parquet")):
+        table = pq.read_table(part, columns=["section", "row_no"])
+        rows += list(zip(table.column("section").to_pylist(), table.column("row_no").to_pylist()))
+    assert rows == sorted(rows) and len(rows) == report.detail_rows(votes, candidates).count()
+
+
+def test_validation_job_writes_both_tables(spark, odd_votes, scratch_dir):
+    from polltally.operators import quality
+    out = os.path.join(scratch_dir, "validated")
+    quality.write_validated(odd_votes, out)
+    passed = spark.read.parquet(f"{out}/{quality.PASSED}")
+    rejected = spark.read.parquet(f"{out}/{quality.QUARANTINE}")
+    assert passed.count() + rejected.count() == odd_votes.count()
+    assert {r.id: r.reason for r in rejected.collect()} == {
+        1: "bad time", 2: "bad time", 3: "bad time", 4: "null ticker"}
