@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polltally.functions.text import decode_lines
 from polltally.operators.ranking import competition_rank
 from polltally.operators.sequence import number_rows, running_total
 from polltally.operators.tally import labelled_counts
@@ -144,3 +145,12 @@ def candidate_section(votes: DataFrame, candidates: DataFrame, ticker: str) -> D
     numbered = number_rows(rows, ["ticker"], [F.col("tweet_at").asc_nulls_first(), F.col("id")], "row_no")
     return numbered.orderBy("row_no").select(
         "row_no", "id", "r", "c", "name", "twitter_id", "comment", "tweet_at")
+
+
+def comment_search(votes: DataFrame, candidates: DataFrame, word: str) -> DataFrame:
+    """(id, r, c, ticker, fund, comment, tweet_at): labelled votes whose
+    reason contains ``word`` (exact, case-sensitive), comment decoded to
+    lines, in report order, for reading the reasons on one theme."""
+    hits = detail_rows(votes, candidates).where(F.instr(F.col("comment"), word) > 0)
+    return (hits.orderBy(*report_order())
+            .select("id", "r", "c", "ticker", "fund", decode_lines("comment").alias("comment"), "tweet_at"))

@@ -11,6 +11,8 @@ from polltally.sources.tables import read_candidates, read_votes
 # The candidate whose section ``candidate_section`` shows by default: the
 # most voted key of the sample poll.
 DEFAULT_SECTION_TICKER = "Z9A0417K"
+# The theme ``comment_search`` looks for by default: "low cost", a common reason.
+DEFAULT_SEARCH_WORD = "低コスト"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -112,3 +114,8 @@ def tie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """(r, c, tied, next_r): how many candidates share each rank."""
     ranked = report.ranked_tally(*_tables(spark, data_dir))
     return ranking_ops.rank_groups(ranked).orderBy("r")
+
+
+def comment_search(spark: SparkSession, data_dir: str, word: str = DEFAULT_SEARCH_WORD) -> DataFrame:
+    """Labelled votes whose reason mentions a word, with rank and label."""
+    return report.comment_search(*_tables(spark, data_dir), word)

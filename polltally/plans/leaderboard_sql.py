@@ -129,3 +129,9 @@ SELECT CAST(r AS VARCHAR) || '_' || ticker AS section,
        replace(comment, '%0D%0A', chr(10)) AS "コメント", tweet_at AS "時刻"
 FROM ({DETAIL_ROWS})
 """
+
+COMMENT_SEARCH = f"""
+SELECT id, r, c, ticker, fund, replace(comment, '%0D%0A', chr(10)) AS comment, tweet_at
+FROM ({DETAIL_ROWS}) WHERE strpos(comment, '低コスト') > 0
+ORDER BY c DESC, ticker, tweet_at NULLS FIRST, id
+"""

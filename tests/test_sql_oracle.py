@@ -67,6 +67,7 @@ CASES = [
     (checks.daily_votes, quality_sql.DAILY_VOTES, False),
     (checks.ranking_in_window, quality_sql.RANKING_IN_WINDOW, False),
     (checks.comment_terms, quality_sql.COMMENT_TERMS, False),
+    (leaderboard.comment_search, leaderboard_sql.COMMENT_SEARCH, True),
     (loads.page_scan, pages_sql.PAGE_SCAN, False),
     (loads.page_refetch_dedup, pages_sql.PAGE_REFETCH_DEDUP, False),
 ]
