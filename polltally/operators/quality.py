@@ -200,3 +200,16 @@ def comment_terms(votes: DataFrame, candidates: DataFrame, top: int = 10) -> Dat
     order = Window.partitionBy("ticker").orderBy(F.col("n").desc(), F.col("term"))
     return (terms.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= top)
             .select("ticker", F.col("pos").cast("long").alias("pos"), "term", "n"))
+
+
+def switched_voters(votes: DataFrame) -> DataFrame:
+    """(twitter_id, votes, first_id, first_ticker, last_id, last_ticker):
+    authors (non-empty handle) whose highest-id vote names another key than
+    their lowest-id vote (null keys compare as values)."""
+    handle = F.col("twitter_id")
+    per_author = (votes.where(handle.isNotNull() & (handle != ""))
+                  .groupBy("twitter_id")
+                  .agg(F.count(F.lit(1)).alias("votes"),
+                       F.min("id").alias("first_id"), _earliest("ticker").alias("first_ticker"),
+                       F.max("id").alias("last_id"), F.max_by(F.struct("ticker"), "id")["ticker"].alias("last_ticker")))
+    return per_author.where(~F.col("first_ticker").eqNullSafe(F.col("last_ticker")))

@@ -99,3 +99,8 @@ def ranking_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used words in each known candidate's reasons."""
     return quality.comment_terms(read_votes(spark, data_dir), read_candidates(spark, data_dir))
+
+
+def switched_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose last vote names another candidate than their first."""
+    return quality.switched_voters(read_votes(spark, data_dir))

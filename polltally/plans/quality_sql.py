@@ -141,3 +141,11 @@ SELECT ticker, pos, term, n FROM (
   SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY n DESC, term) AS pos, term, n FROM counted)
 WHERE pos <= 10
 """
+
+SWITCHED_VOTERS = """
+SELECT * FROM (
+  SELECT twitter_id, count(*) AS votes, min(id) AS first_id, arg_min_null(ticker, id) AS first_ticker,
+         max(id) AS last_id, arg_max_null(ticker, id) AS last_ticker
+  FROM votes WHERE twitter_id IS NOT NULL AND twitter_id <> '' GROUP BY twitter_id)
+WHERE first_ticker IS DISTINCT FROM last_ticker
+"""

@@ -17,7 +17,7 @@ KEYS = [
     (leaderboard.section_label, ["ticker"]), (leaderboard.section_headers, ["section"]),
     (leaderboard.section_row_numbers, ["section", "row_no"]), (leaderboard.candidate_section, ["row_no"]),
     (leaderboard.tie_groups, ["r"]), (checks.label_variants, ["ticker", "fund"]),
-    (checks.repeat_voters, ["twitter_id"]), (checks.repeated_posts, ["first_id"]),
+    (checks.repeat_voters, ["twitter_id"]), (checks.switched_voters, ["twitter_id"]), (checks.repeated_posts, ["first_id"]),
     (checks.votes_outside_window, ["id"]), (checks.unmatched_votes, ["ticker"]),
     (checks.unused_candidates, ["ticker"]), (checks.candidate_label_drift, ["ticker"]),
     (checks.ranking_distinct_voters, ["ticker"]), (checks.comment_stats_by_candidate, ["ticker"]),

@@ -68,6 +68,7 @@ CASES = [
     (checks.ranking_in_window, quality_sql.RANKING_IN_WINDOW, False),
     (checks.comment_terms, quality_sql.COMMENT_TERMS, False),
     (leaderboard.comment_search, leaderboard_sql.COMMENT_SEARCH, True),
+    (checks.switched_voters, quality_sql.SWITCHED_VOTERS, False),
     (loads.page_scan, pages_sql.PAGE_SCAN, False),
     (loads.page_refetch_dedup, pages_sql.PAGE_REFETCH_DEDUP, False),
 ]
