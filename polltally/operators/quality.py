@@ -213,3 +213,18 @@ def switched_voters(votes: DataFrame) -> DataFrame:
                        F.min("id").alias("first_id"), _earliest("ticker").alias("first_ticker"),
                        F.max("id").alias("last_id"), F.max_by(F.struct("ticker"), "id")["ticker"].alias("last_ticker")))
     return per_author.where(~F.col("first_ticker").eqNullSafe(F.col("last_ticker")))
+
+
+def late_vote_share(votes: DataFrame, candidates: DataFrame, opens_at: datetime, closes_at: datetime) -> DataFrame:
+    """(ticker, c, before, after, unparsed, outside_share) per known
+    candidate: how many of its votes fall before the open, after the close or
+    have no readable time, and their share of its votes."""
+    t = strict_time("tweet_at")
+    known = votes.join(candidates.select("ticker"), "ticker", "inner")
+    counted = known.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count(F.when(t < F.lit(opens_at), 1)).alias("before"),
+        F.count(F.when(t > F.lit(closes_at), 1)).alias("after"),
+        F.count(F.when(t.isNull(), 1)).alias("unparsed"))
+    outside = (F.col("before") + F.col("after") + F.col("unparsed")) / F.col("c")
+    return counted.select("ticker", "c", "before", "after", "unparsed", outside.alias("outside_share"))

@@ -104,3 +104,10 @@ def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def switched_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose last vote names another candidate than their first."""
     return quality.switched_voters(read_votes(spark, data_dir))
+
+
+def late_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known candidate, its votes outside the voting window and their share."""
+    cfg = read_poll_config(spark, data_dir)
+    return quality.late_vote_share(read_votes(spark, data_dir), read_candidates(spark, data_dir),
+                                   cfg.opens_at, cfg.closes_at)

@@ -149,3 +149,18 @@ SELECT * FROM (
   FROM votes WHERE twitter_id IS NOT NULL AND twitter_id <> '' GROUP BY twitter_id)
 WHERE first_ticker IS DISTINCT FROM last_ticker
 """
+
+LATE_VOTE_SHARE = """
+WITH known AS (
+  SELECT v.ticker,
+         CASE WHEN regexp_full_match(v.tweet_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(v.tweet_at, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM votes v JOIN candidates k ON v.ticker = k.ticker),
+counted AS (
+  SELECT ticker, count(*) AS c,
+         count(*) FILTER (WHERE t < (SELECT CAST(timezone('UTC', opens_at) AS TIMESTAMP) FROM poll_config)) AS before,
+         count(*) FILTER (WHERE t > (SELECT CAST(timezone('UTC', closes_at) AS TIMESTAMP) FROM poll_config)) AS after,
+         count(*) FILTER (WHERE t IS NULL) AS unparsed
+  FROM known GROUP BY ticker)
+SELECT ticker, c, before, after, unparsed, (before + after + unparsed) / c AS outside_share FROM counted
+"""

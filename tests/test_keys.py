@@ -24,6 +24,7 @@ KEYS = [
     (checks.approx_distinct_voters, ["ticker"]), (checks.approx_top_candidates, ["ticker"]),
     (checks.approx_vote_counts, ["ticker"]), (checks.vote_validation, ["id"]),
     (checks.comment_terms, ["ticker", "pos"]), (checks.daily_votes, ["ticker", "day"]),
+    (checks.late_vote_share, ["ticker"]),
     (loads.candidate_key, ["id"]), (loads.decode_lines, ["id"]), (loads.line_count, ["id"]),
     (loads.posts_to_votes, ["id"]), (loads.page_refetch_dedup, ["page_no"]),
     (loads.page_status_check, ["page_no"]), (loads.align_posts, ["page_no", "pos"]),

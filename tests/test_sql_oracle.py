@@ -69,6 +69,7 @@ CASES = [
     (checks.comment_terms, quality_sql.COMMENT_TERMS, False),
     (leaderboard.comment_search, leaderboard_sql.COMMENT_SEARCH, True),
     (checks.switched_voters, quality_sql.SWITCHED_VOTERS, False),
+    (checks.late_vote_share, quality_sql.LATE_VOTE_SHARE, False),
     (loads.page_scan, pages_sql.PAGE_SCAN, False),
     (loads.page_refetch_dedup, pages_sql.PAGE_REFETCH_DEDUP, False),
 ]
