@@ -30,10 +30,6 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def data_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)
-
-
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="polltally-case-")
