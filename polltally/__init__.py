@@ -15,6 +15,8 @@ Layout:
 * ``operators``  DataFrame operators (counts, ranks, joins, pages, sketches)
 * ``plans``      named jobs that read a data folder and return a DataFrame
 * ``streaming``  Structured Streaming versions of the load and leaderboard
+
+``python -m polltally <job> <data_dir>`` runs a named job from a shell.
 """
 
 __version__ = "0.1.0"
