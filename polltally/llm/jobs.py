@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltally.llm import contamination
+from polltally.llm import contamination, toxicity
 from polltally.sources.tables import table_path
 
 
@@ -25,3 +25,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                                              _table(spark, data_dir, "benchmark", "item_id", "text"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def _fold(key: str, parts: int):
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the
+    other fifth is held out to measure the scores."""
+    documents = _table(spark, data_dir, "documents", "doc_id", "text")
+    labels = _table(spark, data_dir, "labels", "doc_id", "toxic").where(_fold("doc_id", 5) != 0)
+    scored = toxicity.score_toxicity(documents, toxicity.train(documents, labels), out="score")
+    return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
