@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltally.llm import contamination, toxicity
+from polltally.llm import contamination, secret_scan, toxicity, vector_search, web_archive
+from polltally.session import new_run_dir
 from polltally.sources.tables import table_path
 
 
@@ -39,3 +40,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(documents, toxicity.train(documents, labels), out="score")
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and random strings in each document: how many of each kind
+    and where. The digest covers those found by form alone."""
+    documents = _table(spark, data_dir, "documents", "doc_id", "text")
+    model = secret_scan.train(secret_scan.labelled_strings(documents))
+    found = secret_scan.find_secrets(documents, model).drop("text")
+    of = lambda kind: F.filter("secrets", lambda s: s["kind"] == kind)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["past"])), ",")
+    return found.select(
+        "doc_id", *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "random")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    best = vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to archives, read them back and list the records from
+    the merged capture index. Page ids stand for the order of capture, one a
+    second."""
+    pages = _table(spark, data_dir, "pages", "page_id", "url", "html").withColumn(
+        "captured_at", F.timestamp_seconds(F.col("page_id") + 1_767_225_600))
+    folder = new_run_dir(spark, "archives")
+    run = web_archive.write_archives(pages, folder)
+    index = web_archive.capture_index(web_archive.read_archives(spark, folder, run))
+    return index.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at")
