@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polltally.llm import contamination, secret_scan, toxicity, vector_search, web_archive
+from polltally.llm import (
+    contamination,
+    line_dedup,
+    near_duplicates,
+    secret_scan,
+    toxicity,
+    vector_search,
+    web_archive,
+)
 from polltally.session import new_run_dir
 from polltally.sources.tables import table_path
 
@@ -74,3 +82,20 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     index = web_archive.capture_index(web_archive.read_archives(spark, folder, run))
     return index.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
                         "url_key", "captured_at")
+
+
+def near_duplicates_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to; the one
+    with the smallest id stays."""
+    grouped = near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents", "doc_id", "text"))
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without later copies of line runs."""
+    cut = line_dedup.delete_repeated_lines(_table(spark, data_dir, "documents", "doc_id", "text"))
+    lines = lambda r: r["past"] - r["first"]
+    return cut.select("doc_id", F.size("removed_runs").cast("bigint").alias("n_runs"),
+                      F.aggregate("removed_runs", F.lit(0).cast("bigint"), lambda n, r: n + lines(r)).alias("n_lines_in_runs"),
+                      F.octet_length("text").cast("bigint").alias("n_bytes_kept"),
+                      F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
