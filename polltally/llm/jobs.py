@@ -94,8 +94,8 @@ def near_duplicates_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without later copies of line runs."""
     cut = line_dedup.delete_repeated_lines(_table(spark, data_dir, "documents", "doc_id", "text"))
-    lines = lambda r: r["past"] - r["first"]
+    lines = F.flatten(F.transform("removed_runs", lambda r: F.sequence(r["first"], r["past"] - 1)))
     return cut.select("doc_id", F.size("removed_runs").cast("bigint").alias("n_runs"),
-                      F.aggregate("removed_runs", F.lit(0).cast("bigint"), lambda n, r: n + lines(r)).alias("n_lines_in_runs"),
+                      F.size(F.array_distinct(lines)).cast("bigint").alias("n_lines_removed"),
                       F.octet_length("text").cast("bigint").alias("n_bytes_kept"),
                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
