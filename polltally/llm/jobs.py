@@ -15,6 +15,7 @@ from polltally.llm import (
     line_dedup,
     near_duplicates,
     secret_scan,
+    suffix_model,
     toxicity,
     vector_search,
     web_archive,
@@ -99,3 +100,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.size(F.array_distinct(lines)).cast("bigint").alias("n_lines_removed"),
                       F.octet_length("text").cast("bigint").alias("n_bytes_kept"),
                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, by word frequency and by a suffix tree.
+    Nine tenths of the documents are learned from; the others are held out."""
+    documents = _table(spark, data_dir, "documents", "doc_id", "text")
+    model = suffix_model.learn(documents.where(_fold("doc_id", 10) != 0))
+    return suffix_model.score_texts(documents, model).select(
+        "doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
