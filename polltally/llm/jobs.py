@@ -15,6 +15,7 @@ from polltally.llm import (
     line_dedup,
     near_duplicates,
     secret_scan,
+    segment_sampling,
     suffix_model,
     toxicity,
     vector_search,
@@ -110,3 +111,17 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_model.score_texts(documents, model).select(
         "doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two sampled segmentations of each document with their probabilities, and
+    whether their pieces join into the exact text again."""
+    vocabulary = segment_sampling.Vocabulary.load()
+    documents = _table(spark, data_dir, "documents", "doc_id", "text")
+    drawn = segment_sampling.sample_segmentations(documents, vocabulary)
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    rows = drawn.select("doc_id", digest.alias("text_hash"), F.posexplode("segmentations").alias("sample", "s")).select(
+        "doc_id", "text_hash", (F.col("sample") + 1).alias("sample"), "s.*")
+    joined = segment_sampling.join_pieces(rows, vocabulary)
+    return joined.select("doc_id", "sample", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
+                         "log_probability", "log_inclusion", (F.xxhash64("text") == F.col("text_hash")).alias("restored"))

@@ -31,6 +31,8 @@ PIECE_BYTES = 5
 BITS = 22
 FACTORS = 4
 PASSES = 8
+#: Small samples are passed more often, for so many steps at least.
+LEAST_STEPS = 240
 #: A term must occur in so many sampled texts.
 LEAST_TEXTS = 10
 #: Slopes below these count as noise, of a weight and of a vector.
@@ -79,8 +81,10 @@ def _term_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 @dataclass
 class Model:
-    """``terms`` are sorted term numbers with a weight and a vector each."""
+    """``terms`` are sorted term numbers with a weight and a vector each.
+    ``share`` is that of label 1, which a text with none of the terms gets."""
 
+    share: float
     bias: float
     terms: np.ndarray
     weights: np.ndarray
@@ -105,7 +109,7 @@ def fit(lists: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 7
     prior = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
     none = np.empty(0, np.int64)
     if not 0 < labels.sum() < len(labels):
-        return Model(prior, none, none.astype(float), np.empty((0, FACTORS)))
+        return Model(share, prior, none, none.astype(float), np.empty((0, FACTORS)))
     flat = np.concatenate(lists).astype(np.int64)
     size = np.array([len(x) for x in lists])
     seen = np.bincount(flat, minlength=1 << BITS)
@@ -116,10 +120,10 @@ def fit(lists: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 7
     row, at = row[at >= 0], at[at >= 0]
     bounds = np.searchsorted(row, np.arange(len(lists) + 1))
     rng = np.random.default_rng(seed)
-    model = Model(0.0, terms, np.zeros(len(terms)), rng.normal(0, 0.02, (len(terms), FACTORS)))
+    model = Model(share, 0.0, terms, np.zeros(len(terms)), rng.normal(0, 0.02, (len(terms), FACTORS)))
     seen_w, seen_v = np.full(len(terms), 1e-6), np.full((len(terms), FACTORS), 1e-6)
     rate, batch = 0.1, 256
-    for _ in range(PASSES):
+    for _ in range(max(PASSES, LEAST_STEPS * batch // len(lists))):
         order = rng.permutation(len(lists))
         for chosen in np.array_split(order, max(1, len(order) // batch)):
             _, member = words.expand(bounds[chosen], bounds[chosen + 1])
@@ -142,7 +146,7 @@ def fit(lists: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 7
             model.vectors *= np.maximum(1 - rate * PAIR_PENALTY / np.sqrt(seen_v.mean(1)) / norm, 0)[:, None]
     held = (model.weights != 0) | (model.vectors != 0).any(1)
     sampled = labels.mean()
-    return Model(model.bias + prior - float(np.log(sampled / (1 - sampled))),
+    return Model(share, model.bias + prior - float(np.log(sampled / (1 - sampled))),
                  terms[held], model.weights[held], model.vectors[held])
 
 
@@ -177,9 +181,11 @@ def _scorer(shared) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
         wanted = np.zeros(1 << BITS, dtype=bool)
         wanted[model.terms] = True
         for texts in batches:
-            out = np.full(len(texts), _sigmoid(np.array([model.bias]))[0])
+            out = np.full(len(texts), model.share)
             for first, n, row, term in _terms(texts, wanted):
-                out[first:first + n] = _sigmoid(model.log_odds(n, row, np.searchsorted(model.terms, term)))
+                scores = _sigmoid(model.log_odds(n, row, np.searchsorted(model.terms, term)))
+                some = np.unique(row)
+                out[first + some] = scores[some]
             yield pa.array(out)
 
     return score
@@ -188,7 +194,8 @@ def _scorer(shared) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
 def score_toxicity(documents: DataFrame, model: Model, text: str = "text", out: str = "toxicity") -> DataFrame:
     """Add ``out``: how likely the whole text is toxic, from 0 to 1.
 
-    A null or empty text gets the score of a text without terms. All rows and
+    A text without any term of the model, such as a null or empty one, gets the
+    share of toxic texts among the labelled ones. All rows and
     columns stay; a column named ``out`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
