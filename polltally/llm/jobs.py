@@ -16,6 +16,7 @@ from polltally.llm import (
     near_duplicates,
     secret_scan,
     segment_sampling,
+    substring_dedup,
     suffix_model,
     toxicity,
     vector_search,
@@ -120,8 +121,18 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents", "doc_id", "text")
     drawn = segment_sampling.sample_segmentations(documents, vocabulary)
     digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    rows = drawn.select("doc_id", digest.alias("text_hash"), F.posexplode("segmentations").alias("sample", "s")).select(
+    # Every text has a sample. A plain posexplode would draw them once more to filter by size.
+    rows = drawn.select("doc_id", digest.alias("text_hash"), F.posexplode_outer("segmentations").alias("sample", "s")).select(
         "doc_id", "text_hash", (F.col("sample") + 1).alias("sample"), "s.*")
     joined = segment_sampling.join_pieces(rows, vocabulary)
     return joined.select("doc_id", "sample", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
                          "log_probability", "log_inclusion", (F.xxhash64("text") == F.col("text_hash")).alias("restored"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that an earlier one has in strings of 50 or more,
+    and the digest of the rest."""
+    documents = _table(spark, data_dir, "documents", "doc_id", "text")
+    rest = substring_dedup.remove_repeated_strings(documents)
+    return rest.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("bigint").alias("n_bytes"), "n_removed",
+                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -36,9 +36,9 @@ from polltally.llm import words
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
 #: Words whose lattices a task keeps, about 0.4 kB each.
-KEPT_WORDS = 250_000
-_BLOCK = 4 << 20
+KEPT_WORDS = 120_000
 _STEPS = words.mix(np.arange(1, 257, dtype=np.uint64))
+_ADDED = 20_000
 _SPACE, _LINE = 0x20, 0x0A
 _SAMPLE = "array<struct<pieces: array<int>, log_probability: double, log_inclusion: double>>"
 
@@ -122,7 +122,9 @@ class Lattices:
                 found[:] = False
             new = np.flatnonzero(~found)
             value, first = np.unique(hashed[new], return_index=True)
-            self._add(data, starts[new[first]], ends[new[first]], value)
+            for lo in range(0, len(value), _ADDED):
+                own = new[first[lo:lo + _ADDED]]
+                self._add(data, starts[own], ends[own], value[lo:lo + _ADDED])
             at, _ = _in(self.known, hashed)
         return self.starts[at]
 
@@ -320,7 +322,7 @@ def _encoder(shared, k: int):
         for texts, keys in batches:
             pieces, logs, included, per_text = [], [], [], [0]
             seeds = words.mix(keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(1))
-            for row, end, data, offsets in words.blocks(texts, _BLOCK):
+            for row, end, data, offsets in words.blocks(texts):
                 # A space goes before each text that is not empty.
                 full = (np.diff(offsets) > 0).astype(np.int64)
                 at = offsets + np.concatenate([[0], np.cumsum(full)])
@@ -338,7 +340,9 @@ def _encoder(shared, k: int):
                         included.append(inclusion)
                     per_text.append(len(logs))
             ends = np.cumsum([0, *map(len, pieces)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*pieces, np.empty(0, np.int32)])))
+            flat = np.concatenate([*pieces, np.empty(0, np.int32)])
+            pieces.clear()
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
             yield pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), pa.StructArray.from_arrays(
                 [lists, pa.array(logs, pa.float64()), pa.array(included, pa.float64())],
                 ["pieces", "log_probability", "log_inclusion"]))
