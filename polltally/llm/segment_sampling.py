@@ -30,6 +30,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from polltally.llm import words
 
@@ -316,36 +317,32 @@ def _search(lattices: Lattices, nodes: np.ndarray, at: np.ndarray, seeds: np.nda
     return [[(own, totals[turn, i], included[turn, i]) for turn, (own, _) in enumerate(found[i])] for i in range(n)]
 
 
-def _encoder(shared, k: int):
-    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _encoder(shared, text: str, out: str, k: int):
+    def encode_block(lattices: Lattices, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> pa.Array:
+        # A space goes before each text that is not empty.
+        full = (np.diff(offsets) > 0).astype(np.int64)
+        at = offsets + np.concatenate([[0], np.cumsum(full)])
+        spaced = np.full(at[-1], _SPACE, np.uint8)
+        spaced[np.arange(len(data)) + np.repeat(np.cumsum(full), np.diff(offsets))] = data
+        before = np.concatenate([[_LINE], spaced[:-1]]) if len(spaced) else spaced
+        begins = ((spaced == _SPACE) & (before != _SPACE)) | (spaced == _LINE) | (before == _LINE)
+        begins[at[:-1][full > 0]] = True
+        starts = np.flatnonzero(begins)
+        nodes = lattices.place(spaced, starts, np.append(starts[1:], len(spaced))[:len(starts)])
+        found = _search(lattices, nodes, np.searchsorted(starts, at), seeds, k)
+        pieces, logs, included = zip(*[sample for samples in found for sample in samples], strict=True)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, pieces)]), pa.int32()), pa.array(np.concatenate(pieces)))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.StructArray.from_arrays(
+            [lists, pa.array(logs, pa.float64()), pa.array(included, pa.float64())], ["pieces", "log_probability", "log_inclusion"]))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each block of texts go on at once, to keep few in memory."""
         lattices = Lattices(shared.value)
-        for texts, keys in batches:
-            pieces, logs, included, per_text = [], [], [], [0]
-            seeds = words.mix(keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(1))
-            for row, end, data, offsets in words.blocks(texts):
-                # A space goes before each text that is not empty.
-                full = (np.diff(offsets) > 0).astype(np.int64)
-                at = offsets + np.concatenate([[0], np.cumsum(full)])
-                spaced = np.full(at[-1], _SPACE, np.uint8)
-                spaced[np.arange(len(data)) + np.repeat(np.cumsum(full), np.diff(offsets))] = data
-                before = np.concatenate([[_LINE], spaced[:-1]]) if len(spaced) else spaced
-                begins = ((spaced == _SPACE) & (before != _SPACE)) | (spaced == _LINE) | (before == _LINE)
-                begins[at[:-1][full > 0]] = True
-                starts = np.flatnonzero(begins)
-                nodes = lattices.place(spaced, starts, np.append(starts[1:], len(spaced))[:len(starts)])
-                for found in _search(lattices, nodes, np.searchsorted(starts, at), seeds[row:end], k):
-                    for own, log, inclusion in found:
-                        pieces.append(own)
-                        logs.append(log)
-                        included.append(inclusion)
-                    per_text.append(len(logs))
-            ends = np.cumsum([0, *map(len, pieces)])
-            flat = np.concatenate([*pieces, np.empty(0, np.int32)])
-            pieces.clear()
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-            yield pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), pa.StructArray.from_arrays(
-                [lists, pa.array(logs, pa.float64()), pa.array(included, pa.float64())],
-                ["pieces", "log_probability", "log_inclusion"]))
+        for batch in batches:
+            seeds = words.mix(batch["__seed"].to_numpy().view(np.uint64) + np.uint64(1))
+            rest = batch.drop_columns(["__seed"])
+            for row, end, data, offsets in words.blocks(batch[text]):
+                yield rest.slice(row, end - row).append_column(out, encode_block(lattices, data, offsets, seeds[row:end]))
 
     return encode
 
@@ -381,8 +378,9 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples:
     equal samples. All rows and columns stay; a column named ``out`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    seed = F.coalesce(F.xxhash64(key), F.lit(0))
-    return documents.withColumn(out, F.arrow_udf(_encoder(shared, samples), _SAMPLE)(F.col(text).cast("string"), seed))
+    rows = documents.drop(out)
+    schema = T.StructType([*rows.schema.fields, T.StructField(out, T.DataType.fromDDL(_SAMPLE))])
+    return rows.withColumn("__seed", F.xxhash64(key)).mapInArrow(_encoder(shared, text, out, samples), schema)
 
 
 def join_pieces(segmented: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", out: str = "text") -> DataFrame:
