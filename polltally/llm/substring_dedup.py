@@ -8,7 +8,8 @@ many suffixes as the corpus has bytes, so three steps come before the sort:
    mostly share theirs, so one anchor stands for about fourteen strings.
 2. Anchors are counted by hash. Those of a single document are done with.
 3. For the others, the text around the anchor goes to the task of that anchor.
-   Texts that are equal as a whole are one from there on.
+   Texts that are equal as a whole are one from there on. That happens within
+   each part of the documents first, so no task gets all copies of a text.
 
 What remains is a suffix array for each group of anchors, built by mergesort.
 Two suffixes are compared in a logarithmic number of steps: equal hashes of
@@ -34,16 +35,19 @@ LENGTH = 50
 #: Bytes of a piece that can be an anchor. Shorter ones are fewer but repeat by chance.
 PIECE = 24
 _REACH = LENGTH - PIECE + 1
-#: Bytes of text for each task.
-TASK_BYTES = 16 << 20
+#: Bytes of text in a part of the documents, and sorted in one go.
+TASK_BYTES = 8 << 20
+_SORT_BYTES = 2 << 20
 _AT = np.uint64(27)  # bits of a position in a block; a single text can have 128 MB
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _POWERS = np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * LENGTH, _BASE)]), dtype=np.uint64)
 _INVERSE = np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * LENGTH, np.uint64(pow(int(_BASE), -1, 1 << 64)))]), dtype=np.uint64)
 _VALUES = words.mix(np.arange(1, 257, dtype=np.uint64))
 
-_MARKS = "part int, bucket int, keys binary, marks binary"
-_TEXTS = "bucket int, part int, marks binary, keys binary, rows binary, starts binary, shifts binary, counts binary, text binary"
+_MARKS = "part int, bucket int, marks binary, several binary"
+_SHARED = "part int, bucket int, marks binary"
+_TEXTS = ("bucket int, part int, marks binary, keys binary, rows binary, starts binary, shifts binary, counts binary, text binary, "
+          "known_rows binary, known_first binary, known_past binary")
 _SPANS = "part int, rows binary, first binary, past binary"
 
 
@@ -69,7 +73,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         return none.astype(np.uint64), none, none, none
     place = (least[strings] & np.uint64((1 << int(_AT)) - 1)).astype(np.int64)
     new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (np.diff(strings) > 1)]))
-    return hashed[place[new]], place[new], strings[new], np.diff(new, append=len(strings))
+    # Anchors have small hashes; mixed again, they spread evenly.
+    return words.mix(hashed[place[new]]), place[new], strings[new], np.diff(new, append=len(strings))
 
 
 def _buckets(hashed: np.ndarray, buckets: int) -> np.ndarray:
@@ -91,34 +96,42 @@ def _table(schema: str, rows: list[dict]) -> pa.Table:
     return pa.table({name: pa.array([r[name] for r in rows], kinds[kind]) for name, kind in fields})
 
 
-def _count_marks(buckets: int):
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Anchors of each document, packed by bucket."""
-        for batch in batches:
-            keys, part, held = batch["key"].to_numpy(), batch["part"].to_numpy(), []
-            for row, _, data, offsets in words.blocks(batch["body"]):
-                hashed, place, _, _ = _anchors(data, offsets)
-                held.append((hashed, row + np.searchsorted(offsets, place, "right") - 1))
-            hashed, row = (np.concatenate(x) for x in zip(*held, strict=True)) if held else (np.empty(0, np.uint64), np.empty(0, np.int64))
-            rows = [{"bucket": b, "part": 0, **c} for b, c in _packed(_buckets(hashed, buckets), {
-                "marks": hashed.astype(np.uint32), "keys": keys[row], "parts": part[row]})]
-            yield from _table(_MARKS + ", parts binary", rows).to_batches()
+def _marks(buckets: int):
+    def mark(documents: pa.Table) -> pa.Table:
+        """The distinct anchors of a part, and whether several documents have them."""
+        keys, held = documents["key"].to_numpy(), []
+        for row, _, data, offsets in words.blocks(documents["body"].combine_chunks()):
+            hashed, place, _, _ = _anchors(data, offsets)
+            held.append((_name(hashed, buckets), keys[row + np.searchsorted(offsets, place, "right") - 1]))
+        name, key = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(name)
+        name, key = name[order], key[order]
+        first = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]])) if len(name) else np.empty(0, np.int64)
+        several = np.minimum.reduceat(key, first) != np.maximum.reduceat(key, first) if len(name) else np.empty(0, bool)
+        part = documents["part"][0].as_py()
+        return _table(_MARKS, [{"part": part, "bucket": b, **c} for b, c in _packed((name[first] >> np.uint64(32)).astype(np.int64), {
+            "marks": name[first].astype(np.uint32), "several": several})])
+
+    return mark
+
 
-    return marks
+def _name(hashed: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket and 32 more bits of an anchor in one number."""
+    return (_buckets(hashed, buckets).astype(np.uint64) << np.uint64(32)) | (hashed & np.uint64(0xFFFFFFFF))
 
 
 def _shared_marks(group: pa.Table) -> pa.Table:
-    """Anchors that more than one document has, packed by the part of the document."""
-    read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-    marks, keys, parts = read("marks", np.uint32), read("keys", np.int64), read("parts", np.int32)
+    """Anchors that several documents have, for each part that has them."""
+    marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint32)
+    several = np.frombuffer(b"".join(group["several"].to_pylist()), np.bool_)
+    parts = np.repeat(group["part"].to_numpy(), [len(x) for x in group["several"].to_pylist()])
     order = np.argsort(marks, kind="stable")
-    marks, keys, parts = marks[order], keys[order], parts[order]
-    first = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
-    several = np.minimum.reduceat(keys, first) != np.maximum.reduceat(keys, first)
-    kept = np.repeat(several, np.diff(first, append=len(marks)))
+    marks, parts, several = marks[order], parts[order], several[order]
+    first = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]])) if len(marks) else np.empty(0, np.int64)
+    size = np.diff(first, append=len(marks))
+    kept = np.repeat((size > 1) | np.logical_or.reduceat(several, first), size) if len(marks) else several
     bucket = group["bucket"][0].as_py()
-    return _table(_MARKS, [{"part": p, "bucket": bucket, **c} for p, c in _packed(
-        parts[kept], {"keys": keys[kept], "marks": marks[kept]})])
+    return _table(_SHARED, [{"part": p, "bucket": bucket, **c} for p, c in _packed(parts[kept], {"marks": marks[kept]})])
 
 
 def _texts_at_anchors(buckets: int):
@@ -126,30 +139,41 @@ def _texts_at_anchors(buckets: int):
         """The text around each shared anchor, packed by bucket."""
         if not len(documents) or not len(shared):
             return _table(_TEXTS, [])
-        both = []
-        for row in shared.to_pylist():
-            keys, marks = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["marks"], np.uint32)
-            both.append(words.mix(keys.view(np.uint64) + words._M1) ^ (marks + (np.uint64(row["bucket"]) << np.uint64(32))))
-        both = np.unique(np.concatenate(both))
-        keys, idents, out = documents["key"].to_numpy(), documents["row"].to_numpy(), []
-        part = documents["part"][0].as_py()
+        names = np.sort(np.concatenate([np.frombuffer(r["marks"], np.uint32) + (np.uint64(r["bucket"]) << np.uint64(32))
+                                        for r in shared.to_pylist()]))
+        keys, idents, held = documents["key"].to_numpy(), documents["row"].to_numpy(), []
         for row, _, data, offsets in words.blocks(documents["body"].combine_chunks()):
             hashed, place, start, count = _anchors(data, offsets)
+            name = _name(hashed, buckets)
+            kept = names[np.minimum(np.searchsorted(names, name), len(names) - 1)] == name
+            name, place, start, count = name[kept], place[kept], start[kept], count[kept]
             own = row + np.searchsorted(offsets, place, "right") - 1
-            bucket, mark = _buckets(hashed, buckets), hashed.astype(np.uint32)
-            wanted = words.mix(keys[own].view(np.uint64) + words._M1) ^ (mark + (bucket.astype(np.uint64) << np.uint64(32)))
-            at = np.minimum(np.searchsorted(both, wanted), len(both) - 1)
-            kept = both[at] == wanted
-            own, place, start, count, bucket, mark = (x[kept] for x in (own, place, start, count, bucket, mark))
-            order = np.argsort(bucket, kind="stable")
-            own, place, start, count, bucket, mark = (x[order] for x in (own, place, start, count, bucket, mark))
-            columns = {"marks": mark, "keys": keys[own], "rows": idents[own], "shifts": (place - start).astype(np.uint8),
-                       "starts": (start - offsets[own - row]).astype(np.int32), "counts": count.astype(np.uint8)}
-            first = np.flatnonzero(np.diff(bucket, prepend=-1))
-            for lo, hi in zip(first, np.append(first, len(bucket))[1:], strict=True):
-                _, where = words.expand(start[lo:hi], start[lo:hi] + count[lo:hi] + LENGTH - 1)
-                out.append({"bucket": int(bucket[lo]), "part": part, "text": data[where].tobytes(),
-                            **{name: x[lo:hi].tobytes() for name, x in columns.items()}})
+            size = count + LENGTH - 1
+            _, where = words.expand(start, start + size)
+            whole = _whole_names(data[where], np.cumsum(size) - size, size, name, place - start)
+            held.append((name, keys[own], idents[own], start - offsets[own - row], place - start, count, whole, data[where]))
+        name, key, ident, start, shift, count, whole, text = (np.concatenate(x) for x in zip(*held, strict=True))
+        size = count + LENGTH - 1
+        begin = np.cumsum(size) - size
+        known = _whole_repeats(whole, np.append(text, np.zeros(8, np.uint8)), begin, size, key)
+        left = np.ones(len(name), dtype=bool)
+        left[known] = False
+        rest = np.flatnonzero(left)
+        bucket = (name[rest] >> np.uint64(32)).astype(np.int64)
+        rest, bucket = rest[np.argsort(bucket, kind="stable")], np.sort(bucket)
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        part, nothing, out = documents["part"][0].as_py(), {c.split()[0]: b"" for c in _TEXTS.split(", ")}, []
+        for lo, hi in zip(first, np.append(first, len(rest))[1:], strict=True):
+            i = rest[lo:hi]
+            _, where = words.expand(begin[i], begin[i] + size[i])
+            out.append(nothing | {
+                "bucket": int(bucket[lo]), "part": part, "text": text[where].tobytes(), "marks": name[i].astype(np.uint32).tobytes(),
+                "keys": key[i].tobytes(), "rows": ident[i].tobytes(), "starts": start[i].astype(np.int32).tobytes(),
+                "shifts": shift[i].astype(np.uint8).tobytes(), "counts": count[i].astype(np.uint8).tobytes()})
+        # What is settled within the part only passes through the next step.
+        out.append(nothing | {"bucket": part % buckets, "part": part, "known_rows": ident[known].tobytes(),
+                              "known_first": start[known].astype(np.int32).tobytes(),
+                              "known_past": (start + size)[known].astype(np.int32).tobytes()})
         return _table(_TEXTS, out)
 
     return cut
@@ -159,8 +183,8 @@ class Suffixes:
     """Suffixes of short texts, compared by the hashes of their prefixes."""
 
     def __init__(self, text: np.ndarray, begins: np.ndarray, sizes: np.ndarray):
-        place = np.arange(len(text)) - np.repeat(begins, sizes)
-        self.text, self.place = np.concatenate([text, np.zeros(8, np.uint8)]), np.append(place, 0)
+        place = (np.arange(len(text)) - np.repeat(begins, sizes)).astype(np.uint8)
+        self.text, self.place = np.concatenate([text, np.zeros(8, np.uint8)]), np.append(place, np.uint8(0))
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[text] * _POWERS[place], dtype=np.uint64)])
 
     def prefix(self, at: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -222,53 +246,84 @@ def _equal_bytes(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndar
     return same
 
 
-def _repeated_spans(group: pa.Table) -> pa.Table:
-    """Spans of each document that an earlier one has, packed by part."""
-    read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-    marks, keys, rows, starts = read("marks", np.uint32), read("keys", np.int64), read("rows", np.int64), read("starts", np.int32)
-    shifts, counts, text = read("shifts", np.uint8).astype(np.int64), read("counts", np.uint8).astype(np.int64), read("text", np.uint8)
-    parts = np.repeat(group["part"].to_numpy(), [len(x) // 4 for x in group["marks"].to_pylist()])
-    sizes = counts + LENGTH - 1
-    begins = np.cumsum(sizes) - sizes
-    suffixes = Suffixes(text, begins, sizes)
+def _whole_names(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, names: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """Hashes of texts from end to end, with their anchors."""
+    return words.mix(Suffixes(text, begins, sizes).prefix(begins, sizes) + names) ^ (shifts * 128 + sizes).astype(np.uint64)
+
 
-    # Texts that are equal as a whole: all but the first document's are repeated.
-    whole = words.mix(suffixes.prefix(begins, sizes) + marks) ^ (shifts * 64 + counts).astype(np.uint64)
+def _whole_repeats(whole: np.ndarray, text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Texts that are equal, from end to end, to one of a smaller key."""
     order = np.lexsort([keys, whole])
-    first = np.concatenate([[True], whole[order[1:]] != whole[order[:-1]]])
+    first = np.concatenate([[True], whole[order[1:]] != whole[order[:-1]]])[:len(order)]
     leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-    same = (sizes[order] == sizes[leader]) & _equal_bytes(suffixes.text, begins[order], begins[leader], np.minimum(sizes[order], sizes[leader]))
-    known = order[same & (keys[order] > keys[leader])]
-    out = [(known, np.zeros(len(known), np.int64), counts[known])]
+    later = np.flatnonzero((sizes[order] == sizes[leader]) & (keys[order] > keys[leader]))
+    order, leader = order[later], leader[later]
+    return order[_equal_bytes(text, begins[order], begins[leader], sizes[order])]
 
-    # The leaders, and what a collision kept apart, are compared string by string.
-    left = np.sort(order[first | ~same])
-    left = left[np.argsort(marks[left], kind="stable")]
+
+def _repeated_strings(marks: np.ndarray, keys: np.ndarray, shifts: np.ndarray, counts: np.ndarray,
+                      text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first string, strings) of runs of strings that smaller keys have."""
+    sizes = counts + LENGTH - 1
+    begins = np.cumsum(sizes) - sizes
+    suffixes = Suffixes(text, begins, sizes)
+    known = _whole_repeats(_whole_names(text, begins, sizes, marks.astype(np.uint64), shifts), suffixes.text, begins, sizes, keys)
+
+    # The others are compared string by string, if their anchor still has several.
+    left = np.ones(len(marks), dtype=bool)
+    left[known] = False
+    left = np.flatnonzero(left)
     _, which, several = np.unique(marks[left], return_inverse=True, return_counts=True)
     left = left[several[which] > 1]
     owner, string = words.expand(np.zeros(len(left), np.int64), counts[left])
     owner = left[owner]
     # Equal strings have their anchor at the same distance.
-    group_of = (marks[owner].astype(np.int64) << 8) | (shifts[owner] - string + LENGTH)
-    sorted_groups = np.argsort(group_of, kind="stable")
-    owner, string, group_of = owner[sorted_groups], string[sorted_groups], group_of[sorted_groups]
+    group = (marks[owner].astype(np.int64) << 8) | (shifts[owner] - string + LENGTH)
+    order = np.argsort(group, kind="stable")
+    owner, string, group = owner[order], string[order], group[order]
     at = begins[owner] + string
-    order = suffixes.sort(at, group_of)
-    owner, string, at, group_of = owner[order], string[order], at[order], group_of[order]
-    if len(at):
-        length = np.full(len(at) - 1, LENGTH)
-        equal = (group_of[1:] == group_of[:-1]) & _equal_bytes(suffixes.text, at[1:], at[:-1], length)
-        runs = np.flatnonzero(np.concatenate([[True], ~equal]))
-        least = np.repeat(np.minimum.reduceat(keys[owner], runs), np.diff(runs, append=len(at)))
-        repeated = np.flatnonzero(keys[owner] > least)
-        repeated = repeated[np.lexsort([string[repeated], owner[repeated]])]
-        owner, string = owner[repeated], string[repeated]
-        begin = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(string) != 1)])) if len(owner) else owner
-        out.append((owner[begin], string[begin], np.diff(begin, append=len(owner))))
-    owner, string, count = (np.concatenate(x) for x in zip(*out, strict=True))
-    begin = starts[owner] + string
-    return _table(_SPANS, [{"part": p, **c} for p, c in _packed(parts[owner], {
-        "rows": rows[owner], "first": begin.astype(np.int32), "past": (begin + count + LENGTH - 1).astype(np.int32)})])
+    order = suffixes.sort(at, group)
+    owner, string, at, group = owner[order], string[order], at[order], group[order]
+    if not len(at):
+        return known, np.zeros(len(known), np.int64), counts[known]
+    equal = (group[1:] == group[:-1]) & _equal_bytes(suffixes.text, at[1:], at[:-1], np.full(len(at) - 1, LENGTH))
+    runs = np.flatnonzero(np.concatenate([[True], ~equal]))
+    least = np.repeat(np.minimum.reduceat(keys[owner], runs), np.diff(runs, append=len(at)))
+    repeated = np.flatnonzero(keys[owner] > least)
+    repeated = repeated[np.lexsort([string[repeated], owner[repeated]])]
+    owner, string = owner[repeated], string[repeated]
+    begin = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(string) != 1)])[:len(owner)])
+    return (np.concatenate([known, owner[begin]]), np.concatenate([np.zeros(len(known), np.int64), string[begin]]),
+            np.concatenate([counts[known], np.diff(begin, append=len(owner))]))
+
+
+def _repeated_spans(group: pa.Table) -> pa.Table:
+    """Spans of each document that an earlier one has, packed by part."""
+    read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
+    marks, keys, rows, starts, text = (read(*x) for x in (("marks", np.uint32), ("keys", np.int64), ("rows", np.int64),
+                                                          ("starts", np.int32), ("text", np.uint8)))
+    shifts, counts = read("shifts", np.uint8).astype(np.int64), read("counts", np.uint8).astype(np.int64)
+    parts = np.repeat(group["part"].to_numpy(), [len(x) // 4 for x in group["marks"].to_pylist()])
+    begins = np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1)
+    order = np.argsort(marks, kind="stable")
+    # Slices of bounded size that keep an anchor's texts together.
+    new = np.flatnonzero(np.diff(marks[order], prepend=0, append=0) != 0) if len(order) else order
+    edges = np.unique(np.concatenate([[0], new, [len(order)]]))
+    reached = np.concatenate([[0], np.cumsum((counts + LENGTH - 1)[order])])[edges]
+    edges = edges[np.concatenate([np.flatnonzero(np.diff(reached // _SORT_BYTES, prepend=-1)), [len(edges) - 1]])]
+    out = []
+    for lo, hi in zip(edges, edges[1:], strict=False):
+        own = order[lo:hi]
+        if len(own):
+            _, where = words.expand(begins[own], begins[own] + counts[own] + LENGTH - 1)
+            owner, string, count = _repeated_strings(marks[own], keys[own], shifts[own], counts[own], text[where])
+            first = starts[own[owner]] + string
+            out.append((parts[own[owner]], rows[own[owner]], first, first + count + LENGTH - 1))
+    size = [len(x) // 8 for x in group["known_rows"].to_pylist()]
+    out.append((np.repeat(group["part"].to_numpy(), size), read("known_rows", np.int64), read("known_first", np.int32), read("known_past", np.int32)))
+    part, row, first, past = (np.concatenate(x) for x in zip(*out, strict=True))
+    return _table(_SPANS, [{"part": p, **c} for p, c in _packed(part, {
+        "rows": row, "first": first.astype(np.int32), "past": past.astype(np.int32)})])
 
 
 def _remove(documents: pa.Table, spans: pa.Table) -> pa.Table:
@@ -314,7 +369,7 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
         F.pmod(F.xxhash64(number), F.lit(tasks)).cast("int").alias("part"), number.alias("key"),
         F.xxhash64(number, body).alias("row"), body.cast("binary").alias("body"))
     by_part = texts.groupBy("part")
-    shared = (texts.mapInArrow(_count_marks(tasks), _MARKS + ", parts binary").groupBy("bucket").applyInArrow(_shared_marks, _MARKS))
+    shared = by_part.applyInArrow(_marks(tasks), _MARKS).groupBy("bucket").applyInArrow(_shared_marks, _SHARED)
     around = by_part.cogroup(shared.groupBy("part")).applyInArrow(_texts_at_anchors(tasks), _TEXTS)
     spans = around.groupBy("bucket").applyInArrow(_repeated_spans, _SPANS)
     kept = by_part.cogroup(spans.groupBy("part")).applyInArrow(_remove, "key bigint, kept binary, n_removed bigint, n_spans bigint")
