@@ -14,13 +14,13 @@ For one page it returns, in document order:
   ``a`` descendants (untrimmed here).
 
 Text is all descendant text joined with no separator; tags add nothing.
-Line ends are kept as written: a CR before a ``<br>`` or an LF stays in the
-text, as it does in captured post records, so the line rules treat both
-sources alike.
+Line ends read as LF, as in any HTML document: CRLF and a lone CR are one LF
+each. A CR written as a character reference stays.
 """
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 # Elements without content or end tag.
@@ -40,6 +40,9 @@ CLOSES_PARAGRAPH = frozenset({
 # Elements that bound the search for an open paragraph or list item.
 SCOPE_TAGS = frozenset({"button", "table", "td", "th", "caption", "html", "template", "object", "marquee"})
 
+# HTML separates class names by ASCII white space only.
+CLASS_SEPARATOR = re.compile(r"[ \t\n\f\r]+")
+
 BODY_CLASS = "tweet"
 AUTHOR_CLASS = "user_link"
 HANDLE_CLASS = "status_name"
@@ -66,6 +69,12 @@ class _PageParser(HTMLParser):
         self.authors: list[_Element] = []
         self.times: list[list[str]] = []
 
+    def parse_html_declaration(self, i):
+        # A browser reads ``<![`` as a comment that ends at the next ``>``.
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
@@ -98,7 +107,7 @@ class _PageParser(HTMLParser):
             if key == "class":
                 cls = value or ""
                 break
-        element = _Element(tag, frozenset(cls.split()))
+        element = _Element(tag, frozenset(CLASS_SEPARATOR.split(cls)))
         if BODY_CLASS in element.classes:
             element.body = []
             self.bodies.append(element.body)
@@ -144,7 +153,7 @@ class _PageParser(HTMLParser):
 def page_elements(html: str) -> tuple[list[str], list[tuple[str, str]], list[str]]:
     """(bodies, authors as (name, handle), times) of one page."""
     parser = _PageParser()
-    parser.feed(html)
+    parser.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
     parser.close()
     bodies = ["".join(parts) for parts in parser.bodies]
     authors = [("".join(a.name), "".join(a.handle)) for a in parser.authors]

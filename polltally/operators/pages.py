@@ -3,9 +3,9 @@
 Plan of the load:
 
 1. scan the fetches with a fixed schema and read the page number from the URL;
-2. parse each page once in a Python worker (``mapInArrow``), keeping only
-   the three element lists, which are much smaller than the HTML;
-3. keep the latest fetch per page number with a partial aggregation;
+2. deal the fetches out by page number and keep the latest of each page;
+3. parse those in Python workers (``mapInArrow``), keeping only the three
+   element lists, which are much smaller than the HTML;
 4. accept pages with status 200 and lists of equal length, quarantine the
    rest with a reason;
 5. give each post its global position: the posts on earlier accepted pages
@@ -18,7 +18,7 @@ Plan of the load:
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from polltally.functions.html import page_elements
 from polltally.functions.text import trim_white_space
 from polltally.operators.posts import to_votes
 from polltally.operators.sequence import running_total
-from polltally.session import shared_dir
+from polltally.session import shared_dir, shuffle_partitions
 
 _AUTHOR_ARROW = pa.struct([("name", pa.string()), ("twitter_id", pa.string())])
 _LIST_FIELDS = [
@@ -37,11 +37,16 @@ _LIST_FIELDS = [
 ]
 
 
+_PAGE = r"^[^?#]*\?(?:[^#]*?&)?page=([^&#]*)"
+
+
 def page_number(url) -> F.Column:
     """The ``page`` query parameter as an integer wherever it stands in the
-    query string; no parameter means page 1; a non-numeric value gives null."""
-    raw = F.try_parse_url(url, F.lit("QUERY"), F.lit("page"))
-    return F.when(raw.isNull(), F.lit(1)).otherwise(raw.try_cast("int"))
+    query string; no parameter means page 1; a non-numeric value gives null.
+
+    The URL is read as text, so characters that a URL should not hold, such as
+    ``|`` or a space, do not hide the parameter."""
+    return F.when(F.regexp_like(url, F.lit(_PAGE)), F.regexp_extract(url, _PAGE, 1).try_cast("int")).otherwise(F.lit(1))
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
@@ -60,15 +65,7 @@ def _parse_batches(batches, keep: list[str], out_schema: pa.Schema):
                 authors.append(None)
                 times.append(None)
                 continue
-            try:
-                b, a, t = page_elements(html)
-            except Exception:
-                # A page the tokenizer cannot read is quarantined as 'no body'
-                # instead of failing the whole load.
-                bodies.append(None)
-                authors.append(None)
-                times.append(None)
-                continue
+            b, a, t = page_elements(html)
             bodies.append(b)
             authors.append([{"name": n, "twitter_id": h} for n, h in a])
             times.append(t)
@@ -89,23 +86,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     keep = [c for c in pages.columns if c != "html"]
     prepared = pages.select(*keep, F.when(F.col("status") == 200, F.col("html")).alias("html"))
-    prepared = _spread(prepared)
     out = T.StructType([pages.schema[c] for c in keep] + _LIST_FIELDS)
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in out.fields])
     return prepared.mapInArrow(lambda it: _parse_batches(it, keep, arrow_schema), out)
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Parsing is the costly step, so it should use every core. Large inputs
-    already arrive in many file splits; a few large files holding many pages
-    are spread round-robin over the cluster's default parallelism first."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.LongType):
         return pa.int64()
@@ -144,12 +130,11 @@ def _parsed_ok(pages: DataFrame) -> DataFrame:
 
 def latest_fetch(pages: DataFrame) -> DataFrame:
     """One row per page_no: the fetch with the greatest fetched_at, then the
-    greatest page_id. Aggregated partially, so many fetches of one page are
-    reduced before the shuffle."""
-    others = [c for c in pages.columns if c != "page_no"]
-    order = F.struct("fetched_at", "page_id")
-    kept = pages.groupBy("page_no").agg(F.max_by(F.struct(*others), order).alias("_row"))
-    return kept.select("page_no", *[F.col("_row")[c].alias(c) for c in others])
+    greatest page_id. The fetches are dealt out by page number, which also
+    spreads the parsing that follows over all cores."""
+    newest = Window.partitionBy("page_no").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    dealt = pages.repartition(shuffle_partitions(pages.sparkSession), "page_no")
+    return dealt.withColumn("_turn", F.row_number().over(newest)).where("_turn = 1").drop("_turn")
 
 
 def page_refetch_dedup(pages: DataFrame) -> DataFrame:
@@ -178,8 +163,7 @@ def check_pages(parsed: DataFrame) -> DataFrame:
 
 def checked_latest_pages(pages: DataFrame) -> DataFrame:
     """Latest fetch per page, parsed and checked; html dropped."""
-    parsed = parse_pages(scan_pages(pages))
-    return check_pages(latest_fetch(parsed))
+    return check_pages(parse_pages(latest_fetch(scan_pages(pages))))
 
 
 def page_status_check(pages: DataFrame) -> DataFrame:
@@ -208,7 +192,9 @@ def with_page_offsets(accepted: DataFrame) -> DataFrame:
     table and is joined back."""
     counts = accepted.select("page_no", F.size("bodies").cast("long").alias("_n"))
     bases = running_total(counts, [F.col("page_no")], "_n", "_base", inclusive=False).select("page_no", "_base")
-    return accepted.join(bases, "page_no")
+    bases = bases.withColumnRenamed("page_no", "_page")
+    # A page whose number is not a number has posts as well.
+    return accepted.join(bases, accepted["page_no"].eqNullSafe(bases["_page"])).drop("_page")
 
 
 def aligned_posts(pages: DataFrame, with_ids: bool = False) -> DataFrame:

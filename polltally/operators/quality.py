@@ -18,6 +18,12 @@ def _earliest(col: str):
     return F.min_by(F.struct(col), "id")[col]
 
 
+def _known(counted: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The counts of keys that the dimension holds. Joining counts in place of
+    votes keeps a hot key out of any single task."""
+    return counted.join(candidates.select("ticker"), "ticker", "left_semi")
+
+
 def label_variants(votes: DataFrame) -> DataFrame:
     """(ticker, fund, votes, first_id, variants): every distinct choice line
     per key, with its votes, first id and the key's number of variants."""
@@ -79,10 +85,10 @@ def votes_outside_window(votes: DataFrame, opens_at: datetime, closes_at: dateti
 def unmatched_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """(ticker, c, first_id, label): votes the leaderboard drops, grouped by
     key (null is one group): null keys and keys missing from the dimension."""
-    missing = votes.join(candidates.select("ticker"), "ticker", "left_anti")
-    return (missing.groupBy("ticker")
-            .agg(F.count(F.lit(1)).alias("c"), F.min("id").alias("first_id"),
-                 _earliest("fund").alias("label")))
+    grouped = (votes.groupBy("ticker")
+               .agg(F.count(F.lit(1)).alias("c"), F.min("id").alias("first_id"),
+                    _earliest("fund").alias("label")))
+    return grouped.join(candidates.select("ticker"), "ticker", "left_anti")
 
 
 def unused_candidates(votes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -117,14 +123,14 @@ def ranking_distinct_voters(votes: DataFrame, candidates: DataFrame) -> DataFram
 
 def comment_stats_by_candidate(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """(ticker, c, with_comment, lines, max_lines) per labelled candidate."""
-    known = votes.join(candidates.select("ticker"), "ticker", "inner")
     n = line_count("comment")
-    return known.groupBy("ticker").agg(
+    grouped = votes.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("c"),
         F.count(F.when(F.col("comment") != "", 1)).alias("with_comment"),
         F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("lines"),
         F.max(n).alias("max_lines"),
     )
+    return _known(grouped, candidates)
 
 
 def validation_reason():
@@ -168,9 +174,9 @@ def daily_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """(ticker, day, c): votes of known keys per UTC day of a readable post
     time, to follow the campaign day by day."""
     t = strict_time("tweet_at")
-    known = votes.join(candidates.select("ticker"), "ticker", "inner").where(t.isNotNull())
-    return (known.groupBy("ticker", F.to_date(F.substring("tweet_at", 1, 10)).alias("day"))
-            .agg(F.count(F.lit(1)).alias("c")))
+    counted = (votes.where(t.isNotNull()).groupBy("ticker", F.to_date(F.substring("tweet_at", 1, 10)).alias("day"))
+               .agg(F.count(F.lit(1)).alias("c")))
+    return _known(counted, candidates)
 
 
 def ranking_in_window(votes: DataFrame, candidates: DataFrame, opens_at: datetime, closes_at: datetime) -> DataFrame:
@@ -193,10 +199,10 @@ def comment_terms(votes: DataFrame, candidates: DataFrame, top: int = 10) -> Dat
     aggregate, so only each candidate's vocabulary, not its votes, meets in
     one task for the final top-``top``.
     """
-    known = votes.join(candidates.select("ticker"), "ticker", "inner").where(F.col("comment").isNotNull())
     words = F.split(F.replace(F.col("comment"), F.lit(LINE_TOKEN), F.lit(" ")), r"\p{IsWhite_Space}+", -1)
-    terms = (known.select("ticker", F.explode(words).alias("term")).where(F.col("term") != "")
-             .groupBy("ticker", "term").agg(F.count(F.lit(1)).alias("n")))
+    terms = _known(votes.where(F.col("comment").isNotNull())
+                   .select("ticker", F.explode(words).alias("term")).where(F.col("term") != "")
+                   .groupBy("ticker", "term").agg(F.count(F.lit(1)).alias("n")), candidates)
     order = Window.partitionBy("ticker").orderBy(F.col("n").desc(), F.col("term"))
     return (terms.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= top)
             .select("ticker", F.col("pos").cast("long").alias("pos"), "term", "n"))
@@ -220,11 +226,10 @@ def late_vote_share(votes: DataFrame, candidates: DataFrame, opens_at: datetime,
     candidate: how many of its votes fall before the open, after the close or
     have no readable time, and their share of its votes."""
     t = strict_time("tweet_at")
-    known = votes.join(candidates.select("ticker"), "ticker", "inner")
-    counted = known.groupBy("ticker").agg(
+    counted = votes.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("c"),
         F.count(F.when(t < F.lit(opens_at), 1)).alias("before"),
         F.count(F.when(t > F.lit(closes_at), 1)).alias("after"),
         F.count(F.when(t.isNull(), 1)).alias("unparsed"))
     outside = (F.col("before") + F.col("after") + F.col("unparsed")) / F.col("c")
-    return counted.select("ticker", "c", "before", "after", "unparsed", outside.alias("outside_share"))
+    return _known(counted, candidates).select("ticker", "c", "before", "after", "unparsed", outside.alias("outside_share"))

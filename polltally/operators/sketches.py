@@ -2,9 +2,7 @@
 
 * Distinct authors per key: DataSketches HLL sketches (``hll_sketch_agg``),
   which stay small for the long tail of rarely used keys.
-* Heavy keys: a mergeable Misra-Gries summary. Each task keeps at most
-  ``k`` counters; the summaries are summed and reduced once more. Every
-  count is under-estimated by at most N / (k + 1).
+* Heavy keys: a frequent-items sketch (``approx_top_k``) of bounded size.
 * Count lookups: a count-min sketch of ``depth x width`` cells built with
   ordinary aggregation, queried by a join of each key's cells.
 """
@@ -13,14 +11,9 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from polltally.session import shared_dir
 
 
 def approx_distinct_voters(votes: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -35,74 +28,22 @@ def approx_distinct_voters(votes: DataFrame, lg_k: int = 12) -> DataFrame:
             .select("ticker", F.hll_sketch_estimate("_sketch").cast("double").alias("est_voters"), "c"))
 
 
-_SUMMARY = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("total", T.LongType()),
-])
-
-
-def _misra_gries(batches, k: int):
-    """Per task: exact counts of the task's keys, reduced to at most ``k``
-    counters by subtracting the (k+1)-th largest count. The task's row total
-    rides along on a row with a null key."""
-    counts: dict = {}
-    total = 0
-    for batch in batches:
-        keys = batch.column(0)
-        keys = pc.drop_null(keys)
-        total += len(keys)
-        if len(keys) == 0:
-            continue
-        vc = pc.value_counts(keys)
-        for key, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-            counts[key] = counts.get(key, 0) + n
-        if len(counts) > 4 * k:
-            counts = _reduce(counts, k)
-    counts = _reduce(counts, k)
-    keys = list(counts.keys()) + [None]
-    ns = list(counts.values()) + [0]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.string()), pa.array(ns, pa.int64()), pa.array([0] * len(counts) + [total], pa.int64())],
-        schema=pa.schema([("ticker", pa.string()), ("n", pa.int64()), ("total", pa.int64())]))
-
-
-def _reduce(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    values = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
-    cut = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
-    return {key: n - cut for key, n in counts.items() if n > cut}
-
-
-def approx_top_candidates(votes: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_top_candidates(votes: DataFrame, share: float = 0.01, tracked: int = 16_384) -> DataFrame:
     """(ticker, est_c, share): keys holding at least ``share`` of the votes.
 
-    With ``k`` counters every estimate is at most N / (k + 1) below the exact
-    count and never above it, so keeping estimates of at least
-    ``share * N - N / (k + 1)`` returns every key at or above the share and
-    none far below it.
-
-    Each task reduces its keys to at most ``k`` counters; the summaries are
-    summed per key and checkpointed. The merged summary is reduced once more
-    by its (k+1)-th largest counter, found with a distributed top-(k+1), and
-    the vote total N rides along on a row with a null key. Only k + 2
-    numbers reach the driver.
+    One frequent-items sketch counts all keys; its estimates are off by at most
+    3.5 / ``tracked`` of the votes, so a key at or above the share never gets
+    lost and one a tenth below it never appears. Only keys that pass leave the
+    sketch, at most about 1 / ``share``.
     """
-    shared_dir(votes.sparkSession)
-    summaries = votes.select("ticker").mapInArrow(lambda it: _misra_gries(it, k), _SUMMARY)
-    merged = (summaries.groupBy("ticker").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-              .checkpoint(eager=True))
-    total = merged.where(F.col("ticker").isNull()).agg(F.sum("total")).first()[0] or 0
-    largest = [r.n for r in merged.where(F.col("ticker").isNotNull())
-               .orderBy(F.col("n").desc()).limit(k + 1).select("n").collect()]
-    cut = largest[k] if len(largest) > k else 0
-    floor = total * share - total / (k + 1)
-    est = (F.col("n") - F.lit(cut)).cast("double")
-    return (merged.where(F.col("ticker").isNotNull())
-            .select("ticker", est.alias("est_c"))
-            .where((F.col("est_c") > 0) & (F.col("est_c") >= F.lit(floor)))
-            .select("ticker", "est_c", (F.col("est_c") / F.lit(float(total) or 1.0)).alias("share")))
+    slack = 3.5 / tracked
+    most = int(1 / (share - 2 * slack)) + 1
+    summary = votes.where(F.col("ticker").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(ticker, {most}, {tracked})").alias("top"))
+    keys = summary.select("n", F.explode("top").alias("t"))
+    return (keys.select(F.col("t.item").alias("ticker"), F.col("t.count").cast("double").alias("est_c"), "n")
+            .where(F.col("est_c") >= (share - slack) * F.col("n"))
+            .select("ticker", "est_c", (F.col("est_c") / F.col("n")).alias("share")))
 
 
 def count_min_sketch(votes: DataFrame, epsilon: float = 0.001, delta: float = 0.01,

@@ -41,8 +41,7 @@ def first_seen_candidates(votes: DataFrame) -> DataFrame:
 def new_candidates(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """(ticker, name): keys used by votes that the dimension lacks, each with
     the label of its earliest vote."""
-    unseen = votes.join(candidates.select("ticker"), "ticker", "left_anti")
-    return first_seen_candidates(unseen)
+    return first_seen_candidates(votes).join(candidates.select("ticker"), "ticker", "left_anti")
 
 
 def merge_candidates(votes: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -34,13 +34,12 @@ def update_live_ranking(spark: SparkSession, votes_folder: str, candidates: Data
 
 
 def load_listing_incrementally(spark: SparkSession, pages_folder: str, page_url: str, store_root: str,
-                               checkpoint: str, file_glob: str | None = None,
-                               relabel: bool = True) -> DataFrame:
+                               checkpoint: str, file_glob: str | None = None) -> DataFrame:
     """Load the page fetches that arrived since the last run; returns the
     stored votes, equal to a full load of every fetch seen so far."""
     store = SnapshotStore(spark, store_root)
     run_once(listing_load.start(table_stream(spark, pages_folder, "listing_pages", file_glob),
-                                page_url, store, checkpoint, relabel=relabel))
+                                page_url, store, checkpoint))
     return listing_load.stored_votes(store)
 
 
@@ -61,11 +60,11 @@ def streaming_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = read_poll_config(spark, data_dir)
     run = new_run_dir(spark, "listing-stream")
     return load_listing_incrementally(spark, data_dir, cfg.page_url, f"{run}/store", f"{run}/checkpoint",
-                                      file_glob="listing_pages.parquet", relabel=False)
+                                      file_glob="listing_pages.parquet")
 
 
 def incremental_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = read_poll_config(spark, data_dir)
     run = new_run_dir(spark, "listing-incremental")
     return load_listing_incrementally(spark, data_dir, cfg.page_url, f"{run}/store", f"{run}/checkpoint",
-                                      file_glob="listing_pages.parquet", relabel=True)
+                                      file_glob="listing_pages.parquet")

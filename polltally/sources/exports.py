@@ -105,6 +105,8 @@ RANKING_HEADINGS = {"r": "順位", "c": "票数", "name": "ファンド名"}
 DETAIL_HEADINGS = {"name": "名前", "twitter_id": "ID", "comment": "コメント", "tweet_at": "時刻"}
 
 
+SECTION_FOLDER = "section_folder"
+
 REPORT_SECTION_SCHEMA = T.StructType([
     T.StructField("row_no", T.LongType()),
     T.StructField("r", T.LongType()),
@@ -132,30 +134,27 @@ def with_headings(df: DataFrame, headings: dict[str, str]) -> DataFrame:
 
 
 def write_report(ranking: DataFrame, numbered_detail: DataFrame, path: str,
-                 partition_by_section: bool = True, sections_per_task: int = 25) -> None:
+                 partition_by_section: bool = True, tasks: int | None = None) -> None:
     """Write the ranking sheet and the per-candidate sections.
 
     ``numbered_detail`` holds report rows with ``section`` and ``row_no``.
     Sections are range-partitioned on (section, row_no), so a hot section is
-    written by many tasks in row order, and each section becomes a folder
-    ``section=<rank>_<key>``. A task that opens many folders slows down, so
-    the write uses about one task per ``sections_per_task`` sections (at
-    least the session's shuffle partitions); the count comes from the
-    ranking, one row per section. With many keys, ``partition_by_section=False``
-    writes one sorted dataset instead of a folder per key.
+    written by many tasks in row order. Each section has a folder named by the
+    hash of its name, which fits whatever the key is; the name itself is a
+    column. ``tasks`` sets the number of writing tasks, the session's shuffle
+    partitions by default; more of them help when there are many sections.
+    ``partition_by_section=False`` writes one sorted dataset without folders.
     """
-    ranking = ranking.persist()
     with_headings(ranking, RANKING_HEADINGS).write.mode("errorifexists").parquet(f"{path}/ranking")
-    tasks = shuffle_partitions(numbered_detail.sparkSession)
-    if partition_by_section:
-        tasks = max(tasks, -(-ranking.count() // sections_per_task))
-    ranking.unpersist()
+    tasks = tasks or shuffle_partitions(numbered_detail.sparkSession)
     sections = (numbered_detail
                 .select("section", "row_no", "r", "c", "ticker", "fund", "name", "twitter_id",
                         decode_lines("comment").alias("comment"), "tweet_at")
                 .repartitionByRange(tasks, "section", "row_no")
                 .sortWithinPartitions("section", "row_no"))
+    if partition_by_section:
+        sections = sections.withColumn(SECTION_FOLDER, F.md5(F.col("section").cast("binary")))
     writer = with_headings(sections, DETAIL_HEADINGS).write.mode("errorifexists")
     if partition_by_section:
-        writer = writer.partitionBy("section")
+        writer = writer.partitionBy(SECTION_FOLDER)
     writer.parquet(f"{path}/detail")

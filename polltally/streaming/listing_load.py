@@ -18,8 +18,8 @@ earlier page shifts every later id) and joined to the posts. A snapshot
 becomes current only when all of it is written, and replaying a batch gives
 the same snapshot, so a stop at any point loses and repeats nothing.
 
-Candidates are merged insert-if-absent by default; ``relabel=True``
-rebuilds them from the first vote of each key, as a full load would.
+Candidates are those of the stored votes: a late earlier page can change the
+label of a key, as a full load would.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from polltally.operators.posts import vote_fields
 from polltally.operators.sequence import running_total
 from polltally.operators.tally import first_seen_candidates
 from polltally.session import shared_dir
-from polltally.sources.snapshot import IncompleteSnapshot, SnapshotStore
+from polltally.sources.snapshot import SnapshotStore
 
 PAGES = "pages"
 POSTS = "posts"
@@ -73,24 +73,25 @@ def _same_page(left: DataFrame, right: DataFrame):
 
 
 def _previous(store: SnapshotStore):
+    """Pages, posts and fetches of the current snapshot, empty for a new store.
+    A store whose current snapshot is damaged is an error: starting over would
+    lose the pages that the checkpoint no longer replays."""
     spark = store.spark
-    try:
-        return (store.read_extra(PAGES, PAGE_STATE), store.read_extra(POSTS, POST_ROWS),
-                store.read_extra(FETCHES, LOADED_FETCHES), store.read()[1])
-    except IncompleteSnapshot:
-        return (spark.createDataFrame([], PAGE_STATE), spark.createDataFrame([], POST_ROWS),
-                spark.createDataFrame([], LOADED_FETCHES), spark.createDataFrame([], schemas.CANDIDATES))
+    if not store.snapshot_ids():
+        return tuple(spark.createDataFrame([], s) for s in (PAGE_STATE, POST_ROWS, LOADED_FETCHES))
+    store.read()
+    return store.read_extra(PAGES, PAGE_STATE), store.read_extra(POSTS, POST_ROWS), store.read_extra(FETCHES, LOADED_FETCHES)
 
 
-def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
+def _merge_batch(store: SnapshotStore, page_url: str):
     shared_dir(store.spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         scanned = page_ops.scan_pages(batch)
         new_fetches = scanned.select(*LOADED_FETCHES.fieldNames())
         # Parse the batch once: its latest fetch per page, checked.
-        fresh = page_ops.check_pages(page_ops.latest_fetch(page_ops.parse_pages(scanned))).checkpoint(eager=True)
-        old_pages, old_posts, old_fetches, old_candidates = _previous(store)
+        fresh = page_ops.check_pages(page_ops.parse_pages(page_ops.latest_fetch(scanned))).checkpoint(eager=True)
+        old_pages, old_posts, old_fetches = _previous(store)
 
         touched = fresh.select("page_no").distinct()
         fresh_state = fresh.select(*[c for c in PAGE_STATE.fieldNames() if c != "posts"],
@@ -110,18 +111,12 @@ def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
 
         counts = pages.where(F.col("accepted")).select("page_no", "posts")
         bases = running_total(counts, [F.col("page_no")], "posts", "_base", inclusive=False)
-        votes = (posts.join(bases.select("page_no", "_base"), "page_no")
+        bases = bases.select("page_no", "_base")
+        votes = (posts.join(bases, _same_page(posts, bases))
                  .select((F.col("_base") + F.col("pos")).cast("long").alias("id"),
                          *[c for c in schemas.VOTE_COLUMNS if c != "id"]))
 
-        def candidates(stored_votes: DataFrame) -> DataFrame:
-            seen = first_seen_candidates(stored_votes)
-            if relabel:
-                return seen
-            added = seen.join(old_candidates.select("ticker"), "ticker", "left_anti")
-            return old_candidates.select("ticker", "name").unionByName(added)
-
-        store.write(votes, candidates, extra={
+        store.write(votes, first_seen_candidates, extra={
             PAGES: pages.select(*PAGE_STATE.fieldNames()),
             POSTS: posts,
             FETCHES: old_fetches.unionByName(new_fetches).distinct(),
@@ -131,10 +126,10 @@ def _merge_batch(store: SnapshotStore, page_url: str, relabel: bool):
     return merge
 
 
-def start(pages: DataFrame, page_url: str, store: SnapshotStore, checkpoint: str, relabel: bool = False,
+def start(pages: DataFrame, page_url: str, store: SnapshotStore, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     writer = (pages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_batch(store, page_url, relabel)))
+              .foreachBatch(_merge_batch(store, page_url)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()

@@ -32,12 +32,12 @@ def test_top_candidates(votes):
     counts = {r.ticker: r.c for r in votes.where(F.col("ticker").isNotNull()).groupBy("ticker")
               .agg(F.count(F.lit(1)).alias("c")).collect()}
     n = sum(counts.values())
-    got = {r.ticker: r for r in sketches.approx_top_candidates(votes, k=200).collect()}
+    got = {r.ticker: r for r in sketches.approx_top_candidates(votes, tracked=4096).collect()}
     for key, c in counts.items():
         if c >= 0.01 * n:
             assert key in got
     for key, row in got.items():
-        assert 0 <= counts[key] - row.est_c <= n / 201 + 1e-9
+        assert abs(counts[key] - row.est_c) <= 3.5 / 4096 * n
         assert row.share == pytest.approx(row.est_c / n)
 
 

@@ -106,7 +106,7 @@ def test_report_sections(spark, scratch_dir, data_root):
     write_reports(read_votes(spark, folder), read_candidates(spark, folder), out)
     ranking = spark.read.parquet(f"{out}/ranking")
     assert ranking.columns == ["順位", "票数", "ファンド名"]
-    sections = [os.path.basename(p) for p in glob.glob(f"{out}/detail/section=*")]
+    sections = [os.path.basename(p) for p in glob.glob(f"{out}/detail/section_folder=*")]
     assert len(sections) == ranking.count()
     detail = spark.read.parquet(f"{out}/detail")
     assert {"名前", "ID", "コメント", "時刻", "row_no"} <= set(detail.columns)
@@ -120,7 +120,7 @@ def test_flat_report_keeps_sections_in_order(spark, scratch_dir, data_root):
     out = os.path.join(scratch_dir, "flat")
     exports.write_report(report.ranking(votes, candidates), report.numbered_detail(votes, candidates), out,
                          partition_by_section=False)
-    assert not glob.glob(f"{out}/detail/section=*")
+    assert not glob.glob(f"{out}/detail/section_folder=*")
     import pyarrow.parquet as pq
     rows = []
     for part in sorted(glob.glob(f"{out}/detail/part-*.parquet")):
