@@ -167,7 +167,7 @@ def _texts_at_anchors(buckets: int):
             i = rest[lo:hi]
             _, where = words.expand(begin[i], begin[i] + size[i])
             out.append(nothing | {
-                "bucket": int(bucket[lo]), "part": part, "text": text[where].tobytes(), "marks": name[i].astype(np.uint32).tobytes(),
+                "bucket": int(bucket[lo]), "part": part, "text": pa.compress(text[where].tobytes(), "zstd", asbytes=True), "marks": name[i].astype(np.uint32).tobytes(),
                 "keys": key[i].tobytes(), "rows": ident[i].tobytes(), "starts": start[i].astype(np.int32).tobytes(),
                 "shifts": shift[i].astype(np.uint8).tobytes(), "counts": count[i].astype(np.uint8).tobytes()})
         # What is settled within the part only passes through the next step.
@@ -300,11 +300,12 @@ def _repeated_strings(marks: np.ndarray, keys: np.ndarray, shifts: np.ndarray, c
 def _repeated_spans(group: pa.Table) -> pa.Table:
     """Spans of each document that an earlier one has, packed by part."""
     read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-    marks, keys, rows, starts, text = (read(*x) for x in (("marks", np.uint32), ("keys", np.int64), ("rows", np.int64),
-                                                          ("starts", np.int32), ("text", np.uint8)))
+    marks, keys, rows, starts = (read(*x) for x in (("marks", np.uint32), ("keys", np.int64), ("rows", np.int64), ("starts", np.int32)))
     shifts, counts = read("shifts", np.uint8).astype(np.int64), read("counts", np.uint8).astype(np.int64)
     parts = np.repeat(group["part"].to_numpy(), [len(x) // 4 for x in group["marks"].to_pylist()])
     begins = np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1)
+    size = [sum(c) + (LENGTH - 1) * len(c) for c in group["counts"].to_pylist()]
+    text = np.frombuffer(b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(group["text"].to_pylist(), size, strict=True) if n), np.uint8)
     order = np.argsort(marks, kind="stable")
     # Slices of bounded size that keep an anchor's texts together.
     new = np.flatnonzero(np.diff(marks[order], prepend=0, append=0) != 0) if len(order) else order
