@@ -225,3 +225,28 @@ def pages_to_votes(checked: DataFrame, page_url: str) -> DataFrame:
 def rejected_pages(checked: DataFrame) -> DataFrame:
     """(page_no, page_id, status, reason) of the pages that give no votes."""
     return checked.where(~F.col("accepted")).select("page_no", "page_id", "status", "reason")
+
+
+def listing_gaps(checked: DataFrame) -> DataFrame:
+    """(first_page, last_page, pages, rejected): the longest runs of page
+    numbers that gave no votes, because they were never fetched or their kept
+    fetch was rejected, up to the greatest number fetched.
+
+    Every accepted page starts the run of numbers after it. Rejected pages find
+    their run by a running count of accepted ones, so no task sees all pages.
+    """
+    numbered = checked.where(F.col("page_no") >= 1).select("page_no", F.col("accepted").cast("long").alias("_ok"))
+    last = numbered.agg(F.max("page_no")).first()[0] or 0
+    placed = running_total(numbered, [F.col("page_no")], "_ok", "run")
+    runs = placed.groupBy("run").agg(F.max(F.when(F.col("_ok") == 1, F.col("page_no"))).alias("after"),
+                                     F.count(F.when(F.col("_ok") == 0, 1)).alias("rejected"))
+    # Run 0 stands before the first accepted page, also if nothing was fetched there.
+    spark = checked.sparkSession
+    start = spark.createDataFrame([(0, 0, 0)], "run long, after int, rejected long")
+    runs = runs.unionByName(start).groupBy("run").agg(
+        F.coalesce(F.max("after"), F.lit(0)).alias("after"), F.sum("rejected").alias("rejected"))
+    following = runs.select((F.col("run") - 1).alias("run"), (F.col("after") - 1).alias("before"))
+    found = runs.join(following, "run", "left").select(
+        (F.col("after") + 1).alias("first_page"), F.coalesce("before", F.lit(last)).cast("int").alias("last_page"), "rejected")
+    return found.where("first_page <= last_page").select(
+        "first_page", "last_page", (F.col("last_page") - F.col("first_page") + 1).cast("long").alias("pages"), "rejected")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polltally.operators import ranking as ranking_ops
-from polltally.operators import report, tally
-from polltally.sources.tables import read_candidates, read_votes
+from polltally.operators import report, standing, tally
+from polltally.sources.tables import read_candidates, read_poll_config, read_votes
 
 # The candidate whose section ``candidate_section`` shows by default: the
 # most voted key of the sample poll.
@@ -119,3 +119,10 @@ def tie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_search(spark: SparkSession, data_dir: str, word: str = DEFAULT_SEARCH_WORD) -> DataFrame:
     """Labelled votes whose reason mentions a word, with rank and label."""
     return report.comment_search(*_tables(spark, data_dir), word)
+
+
+def cumulative_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard at the end of each poll day."""
+    cfg = read_poll_config(spark, data_dir)
+    return standing.cumulative_standing(read_votes(spark, data_dir), read_candidates(spark, data_dir),
+                                        cfg.opens_at.date(), cfg.closes_at.date())

@@ -36,6 +36,12 @@ class LoadResult:
         return self.store.spark.read.parquet(f"{self.store.root}/snapshots/{self.snapshot_id}/{QUARANTINE}")
 
 
+def _fail_on(rejected: DataFrame) -> None:
+    bad = rejected.limit(5).collect()
+    if bad:
+        raise RejectedPages(f"rejected pages, first ones: {[(r.page_no, r.reason) for r in bad]}")
+
+
 def stage_checked_pages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
     """Parse and check the latest fetch of every page once, and write the
     result (element lists, no HTML) to ``folder``. Later steps read the
@@ -57,21 +63,19 @@ def load_listing(spark: SparkSession, pages: DataFrame, page_url: str, store_roo
     staged = stage_checked_pages(spark, pages, f"{store.root}/staging/pages-{uuid.uuid4().hex[:12]}")
     rejected = page_ops.rejected_pages(staged)
     if strict:
-        bad = rejected.limit(5).collect()
-        if bad:
-            raise RejectedPages(f"rejected pages, first ones: {[(r.page_no, r.reason) for r in bad]}")
+        _fail_on(rejected)
     votes = page_ops.pages_to_votes(staged, page_url)
     snapshot_id = store.write(votes, first_seen_candidates, extra={QUARANTINE: rejected})
     return LoadResult(store, snapshot_id)
 
 
-def ingest_listing(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def ingest_listing(spark: SparkSession, data_dir: str, strict: bool = False, store: str | None = None) -> DataFrame:
     """The load job: fetched listing pages to the stored vote table and
-    candidate dimension, replacing the previous snapshot. Returns the
-    stored votes."""
+    candidate dimension, replacing the previous snapshot of ``store``. Returns
+    the stored votes."""
     cfg = read_poll_config(spark, data_dir)
     result = load_listing(spark, read_listing_pages(spark, data_dir), cfg.page_url,
-                          new_run_dir(spark, cfg.store_name), strict)
+                          store or new_run_dir(spark, cfg.store_name), strict)
     return result.tables()[0]
 
 
@@ -93,12 +97,12 @@ def pages_to_report(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return report.detail_report(votes, candidates)
 
 
-def posts_to_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_to_votes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Captured post records to a snapshot of votes and first-seen
     candidates. Returns the stored votes."""
     cfg = read_poll_config(spark, data_dir)
     votes = post_ops.posts_to_votes(read_posts(spark, data_dir), cfg.page_url)
-    store = SnapshotStore(spark, new_run_dir(spark, cfg.store_name))
+    store = SnapshotStore(spark, store or new_run_dir(spark, cfg.store_name))
     snapshot_id = store.write(votes, first_seen_candidates)
     return store.read(snapshot_id)[0]
 
@@ -167,9 +171,22 @@ def page_refetch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_ops.page_refetch_dedup(read_listing_pages(spark, data_dir))
 
 
-def page_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kept page accepted or rejected, with the reason."""
-    return page_ops.page_status_check(read_listing_pages(spark, data_dir))
+def page_status_check(spark: SparkSession, data_dir: str, strict: bool = False, out: str | None = None) -> DataFrame:
+    """Each kept page accepted or rejected, with the reason. Rejected pages are
+    written to ``quarantine`` under ``out``; with ``strict`` any of them fails
+    the run afterwards."""
+    out = out or new_run_dir(spark, "page-check")
+    page_ops.page_status_check(read_listing_pages(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    page_ops.rejected_pages(checked).write.mode("errorifexists").parquet(f"{out}/{QUARANTINE}")
+    if strict:
+        _fail_on(spark.read.parquet(f"{out}/{QUARANTINE}"))
+    return checked
+
+
+def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of listing pages that gave no votes: the work list for fetching again."""
+    return page_ops.listing_gaps(page_ops.page_status_check(read_listing_pages(spark, data_dir)))
 
 
 def extract_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ stored snapshot and the insert-if-absent candidate merge."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polltally.operators import report, tally
+from polltally.operators.keys import unified_keys
+from polltally.operators.ranking import competition_rank
 from polltally.plans.loads import write_reports
 from polltally.session import new_run_dir
 from polltally.sources import exports
@@ -19,29 +22,79 @@ TALLY_SCHEMA = T.StructType([
 ])
 
 
-def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+DETAIL_QUERY = """
+SELECT k.c, d.name AS fund, v.name, v.twitter_id, v.comment, v.tweet_at
+FROM votes v JOIN candidates d ON v.ticker = d.ticker
+JOIN (SELECT ticker, count(*) AS c FROM votes GROUP BY ticker) k ON v.ticker = k.ticker
+ORDER BY k.c DESC, v.ticker, v.tweet_at, v.id
+"""
+
+
+def _store(spark: SparkSession, data_dir: str, path: str | None) -> SnapshotStore:
+    """The store at ``path``, or a new one that holds the folder's tables."""
+    if path:
+        return SnapshotStore(spark, path)
+    store = SnapshotStore(spark, new_run_dir(spark, "store"))
+    store.write(read_votes(spark, data_dir), read_candidates(spark, data_dir))
+    return store
+
+
+def snapshot_write(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the given votes and candidates as a new snapshot; returns the
     stored votes as read back."""
-    store = SnapshotStore(spark, new_run_dir(spark, "store"))
+    store = SnapshotStore(spark, store or new_run_dir(spark, "store"))
     snapshot_id = store.write(read_votes(spark, data_dir), read_candidates(spark, data_dir))
     return store.read(snapshot_id)[0]
 
 
-def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert keys the dimension lacks (first-seen labels), keep every stored
-    label, and store the merged dimension as a new snapshot beside the
-    unchanged votes. Returns (ticker, name, is_new)."""
-    votes, candidates = read_votes(spark, data_dir), read_candidates(spark, data_dir)
-    merged = tally.merge_candidates(votes, candidates)
-    store = SnapshotStore(spark, new_run_dir(spark, "store"))
-    store.write(votes, merged.select("ticker", "name"))
+def merge_candidates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Insert keys that the store's dimension lacks (first-seen labels), keep
+    every stored label, and put the merged dimension in place of the old one
+    beside the unchanged votes. Returns (ticker, name, is_new)."""
+    stored = _store(spark, data_dir, store)
+    merged = tally.merge_candidates(*stored.read())
+    stored.replace_candidates(merged)
     return merged
 
 
-def report_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reopen stored votes and candidates (refusing a folder that lacks
-    either), write the ranking and detail datasets, return the ranking."""
-    votes, candidates = read_stored_tables(spark, data_dir)
+def unify_vote_keys(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Give all spellings of a fund code one key in the stored votes, with the
+    first-seen candidates of the repaired votes. Returns (id, ticker, new_ticker)."""
+    stored = _store(spark, data_dir, store)
+    repaired = unified_keys(stored.read()[0])
+    stored.write(repaired.withColumn("ticker", F.col("new_ticker")), tally.first_seen_candidates)
+    return repaired.select("id", "ticker", "new_ticker")
+
+
+def import_vote_exports(spark: SparkSession, exported: list[str], store: str | None = None) -> DataFrame:
+    """Rebuild the stored tables from exported vote files; returns the
+    leaderboard (r, c, ticker, name) of all keys.
+
+    Equal records count once. Differing records with one id fail the import
+    before anything is stored."""
+    votes = exports.read_votes_csv(spark, exported).distinct()
+    clash = votes.groupBy("id").count().where("count > 1").select("id").limit(5).collect()
+    if clash:
+        raise ValueError(f"exports hold different votes with one id, such as {[r.id for r in clash]}")
+    stored = SnapshotStore(spark, store or new_run_dir(spark, "store"))
+    stored.write(votes, tally.first_seen_candidates)
+    return competition_rank(tally.labelled_counts(*stored.read()), "c", "r").select("r", "c", "ticker", "name")
+
+
+def sql_to_csv(spark: SparkSession, data_dir: str, store: str | None = None, statement: str = DETAIL_QUERY,
+               out: str | None = None) -> DataFrame:
+    """Run a SELECT statement on the stored tables and save it as CSV; returns
+    the file read back. The default lists all votes with the standing of their
+    candidates."""
+    out = out or new_run_dir(spark, "query-csv")
+    schema = exports.query_to_csv(_store(spark, data_dir, store), statement, out)
+    return exports.read_csv(spark, out, schema)
+
+
+def report_from_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Reopen stored votes and candidates, of a store or of a folder that holds
+    both tables, write the ranking and detail datasets, return the ranking."""
+    votes, candidates = SnapshotStore(spark, store).read() if store else read_stored_tables(spark, data_dir)
     write_reports(votes, candidates, new_run_dir(spark, "report"))
     return report.ranking(votes, candidates)
 

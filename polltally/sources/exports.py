@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polltally import schemas
+from polltally.sources.snapshot import SnapshotStore
 from polltally.functions.text import decode_lines
 from polltally.session import shuffle_partitions
 
@@ -77,6 +78,17 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
     return reader.csv(paths)
 
 
+def query_to_csv(store: SnapshotStore, statement: str, path: str) -> T.StructType:
+    """Run one SELECT statement over the store's current ``votes`` and
+    ``candidates`` and write its result as one CSV file, in its order, with its
+    column names as the header; returns its schema. A statement that fails is an
+    error, and nothing is written."""
+    store.register()
+    result = store.spark.sql(statement)
+    write_csv(result, path, single_file=True)
+    return result.schema
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """JSON Lines, UTF-8, with null values written as ``null``."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

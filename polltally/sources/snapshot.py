@@ -23,6 +23,8 @@ from polltally.sources import files
 _MANIFEST = T.StructType([
     T.StructField("snapshot_id", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    # The snapshot that holds the votes, where a new dimension came alone.
+    T.StructField("votes_from", T.StringType()),
 ])
 
 
@@ -60,11 +62,29 @@ class SnapshotStore:
         if callable(candidates):
             candidates = candidates(self.spark.read.schema(schemas.VOTES).parquet(f"{base}/votes"))
         candidates.select("ticker", "name").write.mode("errorifexists").parquet(f"{base}/candidates")
-        self._require_complete(snapshot_id)
-        (self.spark.createDataFrame([(snapshot_id, now.replace(tzinfo=None))], _MANIFEST)
+        return self._commit(snapshot_id, now, snapshot_id)
+
+    def replace_candidates(self, candidates: DataFrame) -> str:
+        """Make a new dimension current beside the votes as they are, which are
+        not copied; returns the new snapshot's id. The old dimension stays
+        current if the write fails."""
+        now = datetime.now(timezone.utc)
+        votes_from = self._votes_from(self.latest_id())
+        snapshot_id = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        candidates.select("ticker", "name").write.mode("errorifexists").parquet(f"{self._dir(snapshot_id)}/candidates")
+        return self._commit(snapshot_id, now, votes_from)
+
+    def _commit(self, snapshot_id: str, now: datetime, votes_from: str) -> str:
+        self._require_complete(snapshot_id, votes_from)
+        (self.spark.createDataFrame([(snapshot_id, now.replace(tzinfo=None), votes_from)], _MANIFEST)
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
         return snapshot_id
 
+    def _votes_from(self, snapshot_id: str) -> str:
+        row = (self.spark.read.schema(_MANIFEST).parquet(self.manifest_path)
+               .where(F.col("snapshot_id") == snapshot_id).first())
+        return (row and row.votes_from) or snapshot_id
+
     def snapshot_ids(self) -> list[str]:
         """Committed snapshot ids, oldest first."""
         if not files.exists(self.spark, self.manifest_path):
@@ -82,25 +102,24 @@ class SnapshotStore:
             raise IncompleteSnapshot(f"no committed snapshot under {self.root}")
         return latest
 
-    def _require_complete(self, snapshot_id: str) -> None:
-        base = self._dir(snapshot_id)
-        for table in ("votes", "candidates"):
-            if not files.exists(self.spark, f"{base}/{table}/_SUCCESS"):
+    def _require_complete(self, snapshot_id: str, votes_from: str) -> None:
+        for table, owner in (("votes", votes_from), ("candidates", snapshot_id)):
+            if not files.exists(self.spark, f"{self._dir(owner)}/{table}/_SUCCESS"):
                 raise IncompleteSnapshot(f"snapshot {snapshot_id} has no complete {table} table")
 
     def read(self, snapshot_id: str | None = None) -> tuple[DataFrame, DataFrame]:
         """(votes, candidates) of a snapshot, the latest by default, with
         their fixed schemas; refuses a snapshot missing either table."""
         snapshot_id = snapshot_id or self.latest_id()
-        self._require_complete(snapshot_id)
-        base = self._dir(snapshot_id)
-        votes = self.spark.read.schema(schemas.VOTES).parquet(f"{base}/votes")
-        candidates = self.spark.read.schema(schemas.CANDIDATES).parquet(f"{base}/candidates")
+        votes_from = self._votes_from(snapshot_id)
+        self._require_complete(snapshot_id, votes_from)
+        votes = self.spark.read.schema(schemas.VOTES).parquet(f"{self._dir(votes_from)}/votes")
+        candidates = self.spark.read.schema(schemas.CANDIDATES).parquet(f"{self._dir(snapshot_id)}/candidates")
         return votes, candidates
 
     def read_extra(self, name: str, schema: T.StructType, snapshot_id: str | None = None) -> DataFrame:
         snapshot_id = snapshot_id or self.latest_id()
-        return self.spark.read.schema(schema).parquet(f"{self._dir(snapshot_id)}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self._dir(self._votes_from(snapshot_id))}/{name}")
 
     def register(self, snapshot_id: str | None = None) -> tuple[DataFrame, DataFrame]:
         """Open a snapshot and register ``votes`` and ``candidates`` for SQL."""
