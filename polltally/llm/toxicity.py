@@ -8,7 +8,7 @@ weights cannot: two terms that are harmless apart and toxic together, such as
 an insult and the mention of a group.
 
 Learning uses a bounded sample of the labelled rows, balanced between the
-classes and corrected for it, and runs in the driver on term numbers only.
+classes and corrected for it, and runs in one task on term numbers only.
 Penalties remove the terms that do not help, so scores of long texts do not
 drift and the model sent to the workers stays small.
 """
@@ -110,15 +110,15 @@ def fit(lists: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 7
     none = np.empty(0, np.int64)
     if not 0 < labels.sum() < len(labels):
         return Model(share, prior, none, none.astype(float), np.empty((0, FACTORS)))
-    flat = np.concatenate(lists).astype(np.int64)
-    size = np.array([len(x) for x in lists])
-    seen = np.bincount(flat, minlength=1 << BITS)
+    seen = np.zeros(1 << BITS, np.int32)
+    for own in lists:  # distinct terms each
+        seen[own] += 1
     terms = np.flatnonzero((seen >= LEAST_TEXTS) & (seen < len(lists)))
     slot = np.full(1 << BITS, -1, np.int32)
     slot[terms] = np.arange(len(terms))
-    row, at = np.repeat(np.arange(len(lists)), size), slot[flat]
-    row, at = row[at >= 0], at[at >= 0]
-    bounds = np.searchsorted(row, np.arange(len(lists) + 1))
+    kept = [own[own >= 0] for own in (slot[x] for x in lists)]
+    at, bounds = np.concatenate(kept), np.cumsum([0, *map(len, kept)])
+    del kept, slot, seen
     rng = np.random.default_rng(seed)
     model = Model(share, 0.0, terms, np.zeros(len(terms)), rng.normal(0, 0.02, (len(terms), FACTORS)))
     seen_w, seen_v = np.full(len(terms), 1e-6), np.full((len(terms), FACTORS), 1e-6)
@@ -150,6 +150,19 @@ def fit(lists: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 7
                  terms[held], model.weights[held], model.vectors[held])
 
 
+_MODEL = "bias double, terms binary, weights binary, vectors binary"
+
+
+def _fit_sample(share: float):
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("k", "ascending"), ("y", "ascending")])
+        model = fit([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["terms"]], rows["y"].to_numpy().astype(float), share)
+        return pa.table({"bias": [model.bias], "terms": [model.terms.tobytes()], "weights": [model.weights.tobytes()],
+                         "vectors": [model.vectors.tobytes()]})
+
+    return learn
+
+
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           sample_rows: int = SAMPLE_ROWS) -> Model:
     """Learn from labelled texts; ``labels`` has ``key`` and a 0/1 ``label``.
@@ -169,10 +182,13 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
         chosen = part if chosen is None else chosen.unionByName(part)
     listed = F.arrow_udf(_term_lists, "binary")
     # The sample is small by its own bound, so the texts stay where they are.
-    rows = (documents.select(F.col(key).alias("k"), F.col(text).cast("string").alias("t"))
-            .join(F.broadcast(chosen), "k").select("k", "y", listed("t").alias("terms")).collect())
-    rows.sort(key=lambda r: (str(r.k), r.y, bytes(r.terms)))
-    return fit([np.frombuffer(r.terms, np.uint32) for r in rows], np.array([r.y for r in rows], float), share)
+    sample = (documents.select(F.col(key).alias("k"), F.col(text).cast("string").alias("t")).join(F.broadcast(chosen), "k")
+              .select(F.col("k").cast("string").alias("k"), "y", listed("t").alias("terms")))
+    learned = sample.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(_fit_sample(share), _MODEL).first()
+    if learned is None:
+        return fit([], np.empty(0), share)
+    read = lambda name: np.frombuffer(learned[name])
+    return Model(share, learned.bias, np.frombuffer(learned.terms, np.int64), read("weights"), read("vectors").reshape(-1, FACTORS))
 
 
 def _scorer(shared) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
