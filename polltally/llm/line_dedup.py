@@ -47,19 +47,20 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text")
     ids = lines.select("doc", "pos", F.xxhash64("col").alias("a"), F.xxhash64(F.lit(1), "col").alias("b"))
     place = F.struct("doc", "pos")
 
-    def named(df: DataFrame, left: str, right: str) -> DataFrame:
-        """Lines whose name occurs again, with its earliest place."""
+    def named(df: DataFrame, left: str, right: str, name: str) -> DataFrame:
+        """Lines whose name occurs again, with its earliest place. The names are
+        stored first: Spark can then split the join where a line is very common."""
         again = df.groupBy(left, right).agg(F.count("*").alias("n"), F.min(place).alias("from")).where("n > 1")
-        return df.join(again, [left, right]).select("doc", "pos", "from")
+        return df.join(stored(again, f"{name}-names"), [left, right]).select("doc", "pos", "from")
 
-    level, length = stored(named(ids, "a", "b").distinct(), "1"), 1
+    level, length = stored(named(ids, "a", "b", "1").distinct(), "1"), 1
     windows = []
     while not level.isEmpty():
         windows.append(level.where(F.col("from") != place).withColumn("length", F.lit(length)))
         ahead = Window.partitionBy("doc").orderBy("pos").rangeBetween(length, length)
         longer = level.withColumn("next", F.first("from").over(ahead)).where("next is not null")
         length *= 2
-        level = stored(named(longer.withColumnRenamed("from", "name"), "name", "next"), str(length))
+        level = stored(named(longer.withColumnRenamed("from", "name"), "name", "next", str(length)), str(length))
     if not windows:
         windows.append(level.withColumn("length", F.lit(0)))
     every = windows[0]
