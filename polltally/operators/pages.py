@@ -197,20 +197,20 @@ def with_page_offsets(accepted: DataFrame) -> DataFrame:
     return accepted.join(bases, accepted["page_no"].eqNullSafe(bases["_page"])).drop("_page")
 
 
-def aligned_posts(pages: DataFrame, with_ids: bool = False) -> DataFrame:
-    """Posts of the accepted latest fetches. With ids, the parsed pages are
-    checkpointed first: the offsets and the posts both read them, and the
-    HTML must be parsed only once."""
-    accepted = checked_latest_pages(pages).where(F.col("accepted"))
-    if with_ids:
-        shared_dir(pages.sparkSession)
-        accepted = with_page_offsets(accepted.checkpoint(eager=True))
-    return align(accepted, with_ids)
+def aligned_posts(pages: DataFrame) -> DataFrame:
+    """Posts of the accepted latest fetches."""
+    return align(checked_latest_pages(pages).where(F.col("accepted")))
 
 
 def assign_vote_ids(pages: DataFrame) -> DataFrame:
-    """(page_no, pos, id) for every aligned post."""
-    return aligned_posts(pages, with_ids=True).select("page_no", "pos", "id")
+    """(page_no, pos, id) for every aligned post. Only the number of posts of
+    each page is stored on the way, not their texts."""
+    shared_dir(pages.sparkSession)
+    accepted = checked_latest_pages(pages).where(F.col("accepted"))
+    counts = accepted.select("page_no", F.size("bodies").cast("long").alias("n")).checkpoint(eager=True)
+    based = running_total(counts, [F.col("page_no")], "n", "base", inclusive=False).where("n > 0")
+    return based.select("page_no", "base", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)).alias("pos")).select(
+        "page_no", "pos", (F.col("base") + F.col("pos")).alias("id"))
 
 
 def pages_to_votes(checked: DataFrame, page_url: str) -> DataFrame:

@@ -126,8 +126,11 @@ def numbered_detail(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def section_row_numbers(votes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(section, row_no, id, ticker, tweet_at) for every report row."""
-    return numbered_detail(votes, candidates).select("section", "row_no", "id", "ticker", "tweet_at")
+    """(section, row_no, id, ticker, tweet_at) for every report row. Names and
+    comments stay out of the numbering, which stores its rows on the way."""
+    rows = standing_rows(votes, candidates).select("id", "r", "ticker", "tweet_at")
+    numbered = number_rows(rows, ["ticker"], [F.col("tweet_at").asc_nulls_first(), F.col("id")], "row_no")
+    return numbered.select(section_label(F.col("r"), F.col("ticker")).alias("section"), "row_no", "id", "ticker", "tweet_at")
 
 
 def section_rows(votes: DataFrame, candidates: DataFrame, ticker: str) -> DataFrame:
