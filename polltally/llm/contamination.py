@@ -72,16 +72,12 @@ class Windows:
         bits = max(12, int(np.ceil(np.log2(8 * codes.size))))
         shift = np.full(1 << bits, length - block + 1, np.uint8)
         for end in range(block - 1, length):
-            slot = cls._block(codes[:, end - block + 1], codes[:, end]) >> np.uint64(64 - bits)
+            slot = _pair(codes[:, end - block + 1], codes[:, end]) >> np.uint64(64 - bits)
             np.minimum.at(shift, slot.astype(np.int64), length - 1 - end)
         keys = cls._key(codes[:, 0], codes[:, block - 1], codes[:, -block], codes[:, -1])
         by_key = np.argsort(keys, kind="stable")
         return cls(length, codes, pairs[1], first, bits, shift, keys[by_key], by_key)
 
-    @staticmethod
-    def _block(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return _pair(left, right)
-
     @staticmethod
     def _key(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
         return _pair(_pair(a, b), _pair(c, d))
@@ -100,7 +96,7 @@ class Windows:
         until = np.minimum(at + _LANE, hi[owner])
         found = []
         while len(at):
-            slot = self._block(text[at - back], text[at]) >> np.uint64(64 - self.bits)
+            slot = _pair(text[at - back], text[at]) >> np.uint64(64 - self.bits)
             step = self.shift[slot.astype(np.int64)].astype(np.int64)
             found.append(at[step == 0])
             at = at + np.maximum(step, 1)
