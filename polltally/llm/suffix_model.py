@@ -3,19 +3,22 @@
 The tree holds contexts of different lengths. A context enters it when it is
 common and its next words are distributed unlike those of its own suffix
 (a divergence test); only contexts in the tree are tried with one more word.
-Each context has the smoothed probabilities of its frequent next words and
+Each context has the smoothed probabilities of its repeated next words and
 leaves the rest to its suffix, in proportion, so that all probabilities add up
 to one. A token is scored by the longest context that its text matches.
 
-Counts cover all training texts. Only shares of them decide what is kept, which
-bounds the tree whatever the size of the corpus: at most 1 / share entries. All
-other words keep their exact counts in a table that the texts are joined with.
+Fixed counts decide what is kept, so the tree grows with the training texts. It
+is never in one place: contexts and next words are tables in the shared folder.
+The logarithm of a text's probability is a sum over its word sequences, where a
+sequence adds what it changes as a context and as a context with a next word.
+So texts are scored by a join with one table, in which each part of the texts
+asks for a sequence once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,9 @@ from polltally.llm import words
 from polltally.session import new_run_dir
 
 #: Longest context in words.
-DEPTH = 2
-#: Least share of all tokens: of a word or an entry that the tree knows, of a
-#: next word that contexts count, and of a context.
-WORD_SHARE, NEXT_SHARE, CONTEXT_SHARE = 1e-6, 1e-5, 1e-4
+DEPTH = 4
+#: Times that a context, and a next word after it, occur at least.
+LEAST_CONTEXT, LEAST_NEXT = 50, 2
 #: Weight of the shorter context, in tokens.
 SMOOTHING = 20.0
 #: Least divergence from the shorter context, in nats for each token.
@@ -39,8 +41,10 @@ ADDED = 0.1
 
 #: Stands for the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
-_SLOT = 20  # bits of a word number
 _HELD = 2_000_000
+#: Bytes of text that are scored in one go.
+PART_BYTES = 8 << 20
+_MOST_BITS = 28
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -54,30 +58,33 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, codes, at + np.arange(len(at))
 
 
-def _summed(values: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """(``code``, ``n``): how often each value comes, added up within a task."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _summed(values: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """``names`` and ``n``: how often each row comes, added up within a task.
+    The first of ``values`` identifies a row; the others are the columns."""
+    held: list[tuple[np.ndarray, ...]] = []
 
-    def joined() -> tuple[np.ndarray, np.ndarray]:
-        keys, n = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        return keys[first], np.add.reduceat(n, first)
+    def joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        n, key, *columns = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        return np.add.reduceat(n[order], first), key[first], *(c[order[first]] for c in columns)
+
+    def batch() -> pa.RecordBatch:
+        n, _, *columns = held[0]
+        return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
 
     for part in values:
-        if len(part):
-            part = np.sort(part)
-            first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            held.append((part[first], np.diff(first, append=len(part))))
-        if sum(len(k) for k, _ in held) > _HELD:
-            held = [joined()]
+        if len(part[0]):
+            held.append(joined([(np.ones(len(part[0]), np.int64), *part)]))
+        if sum(len(x[0]) for x in held) > _HELD:
+            held = [joined(held)]
             if len(held[0][0]) > _HELD // 2:
-                yield pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1])], ["code", "n"])
+                yield batch()
                 held = []
     if held:
-        keys, n = joined()
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["code", "n"])
+        held = [joined(held)]
+        yield batch()
 
 
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,186 +95,185 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == wanted
 
 
-@dataclass
-class SuffixTree:
-    """Word numbers start at 1; 0 is any word that the tree does not know.
-    Node 0 is the empty context. Logarithms have base 10."""
-
-    codes: np.ndarray
-    logs: np.ndarray
-    counted: np.ndarray  # whether contexts count the word as a next word
-    common: np.ndarray   # whether the word can be part of a context
-    edges: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))  # node << 20 | earlier word
-    child: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    entries: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))  # node << 20 | next word
-    entry_logs: np.ndarray = field(default_factory=lambda: np.empty(0))
-    shorter: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    rest: np.ndarray = field(default_factory=lambda: np.zeros(1))  # what a shorter context's probability is scaled by
-
-    def numbers(self, codes: np.ndarray) -> np.ndarray:
-        at, found = _find(self.codes, codes)
-        return np.where(found, at + 1, 0)
-
-    def earlier(self, codes: np.ndarray, number: np.ndarray, depth: int) -> np.ndarray:
-        """(depth, tokens): the words before each token, nearest first. The end
-        of the text before comes before a text, and nothing before that."""
-        end = self.numbers(np.array([END]))[0]
-        ended = np.zeros(len(codes), dtype=bool)
-        out = np.zeros((depth, len(codes)), np.int64)
-        for k in range(1, depth + 1):
-            out[k - 1, k:] = number[:-k]
-            if k == 1:
-                out[0, :1] = end
-            out[k - 1, ended] = 0
-            ended[k:] |= codes[:-k] == END
-            ended[:k] = True
-        return out
-
-    def nodes(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(node, length) of the longest known context of each token."""
-        node, length = np.zeros(before.shape[1], np.int64), np.zeros(before.shape[1], np.int64)
-        going = np.arange(before.shape[1])
-        for earlier in before:
-            at, found = _find(self.edges, node[going] << _SLOT | earlier[going])
-            going, at = going[found], at[found]
-            node[going] = self.child[at]
-            length[going] += 1
-        return node, length
-
-    def log_probability(self, node: np.ndarray, number: np.ndarray) -> np.ndarray:
-        """Of the next word in each context. For words that the tree does not
-        know, the logarithm of their frequency is still to be added."""
-        out, node = np.zeros(len(node)), node.copy()
-        going = np.flatnonzero(node)
-        stopped = np.zeros(len(node), dtype=bool)
-        while len(going):
-            at, found = _find(self.entries, node[going] << _SLOT | number[going])
-            out[going[found]] += self.entry_logs[at[found]]
-            stopped[going[found]] = True
-            going = going[~found]
-            out[going] += self.rest[node[going]]
-            node[going] = self.shorter[node[going]]
-            going = going[node[going] > 0]
-        return out + np.where(stopped | (number == 0), 0.0, self.logs[number - 1] if len(self.logs) else 0.0)
-
-    def grow(self, context: np.ndarray, total: np.ndarray, key: np.ndarray, n: np.ndarray) -> int:
-        """Add the contexts (suffix node << 20 | one more word) that differ from
-        their suffix. ``key`` (context << 20 | next word) and ``n`` are sorted
-        counts of their next words. Returns how many were added."""
-        which, number = np.searchsorted(context, key >> _SLOT), key & ((1 << _SLOT) - 1)
-        suffix = context >> _SLOT
-        before = 10 ** self.log_probability(suffix[which], number)
-        now = (n + SMOOTHING * before) / (total[which] + SMOOTHING)
-        summed = lambda x: np.bincount(which, x, len(context))
-        left, left_before = np.maximum(1 - summed(now), 1e-12), np.maximum(1 - summed(before), 1e-12)
-        apart = summed(now * np.log(now / before)) + left * np.log(left / left_before)
-        kept = np.flatnonzero(apart >= DIVERGENCE)
-        node = np.zeros(len(context), np.int64)
-        node[kept] = len(self.shorter) + np.arange(len(kept))
-        own = node[which] > 0
-        self.shorter = np.concatenate([self.shorter, suffix[kept]])
-        self.rest = np.concatenate([self.rest, np.log10(left / left_before)[kept]])
-        for keys, values, more, value in (("edges", "child", context[kept], node[kept]),
-                                          ("entries", "entry_logs", node[which][own] << _SLOT | number[own], np.log10(now[own]))):
-            joined, held = np.concatenate([getattr(self, keys), more]), np.concatenate([getattr(self, values), value])
-            order = np.argsort(joined)
-            setattr(self, keys, joined[order])
-            setattr(self, values, held[order])
-        return len(kept)
+def _code(context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Code of a word sequence, from the codes without its last and its first word."""
+    return words.mix(words.mix(context + words._M1) + lower)
+
+
+def _sequences(codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(place of the last word, code, code without the last word, code without
+    the first) of all sequences of 2, 3, ... words. The end of the text before
+    comes before a text, and nothing before that."""
+    code = np.concatenate([[END], codes])
+    ended, last = code == END, np.arange(1, len(code))
+    for size in range(2, longest + 1):
+        context, lower = code[last - 1], code[last]
+        own = _code(context, lower)
+        yield last - 1, own, context, lower
+        code = np.zeros(len(code), np.uint64)
+        code[last] = own
+        last = last[last >= size]
+        last = last[~ended[last - size + 1]]
+
+
+class Sieve:
+    """Tells most codes that a table lacks. Its size is bounded; where it is
+    crowded, more codes pass and are left to the join with the table."""
+
+    def __init__(self, codes: DataFrame):
+        self.bits = bits = min(_MOST_BITS, max(16, (16 * codes.count()).bit_length()))
+
+        def fill(group: pa.Table) -> pa.Table:
+            held = np.zeros(1 << bits - 8, dtype=bool)
+            held[(group["code"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)) & np.uint64(len(held) - 1)] = True
+            return pa.table({"slice": group["slice"][:1], "held": pa.array([np.packbits(held).tobytes()], pa.binary())})
+
+        sliced = codes.select("code", F.shiftrightunsigned("code", 56).cast("int").alias("slice"))
+        self.held = np.zeros((256, 1 << bits - 11), np.uint8)
+        for row in sliced.groupBy("slice").applyInArrow(fill, "slice int, held binary").toArrow().to_pylist():
+            self.held[row["slice"]] = np.frombuffer(row["held"], np.uint8)
+
+    def passes(self, codes: np.ndarray) -> np.ndarray:
+        at = (codes >> np.uint64(64 - self.bits)).astype(np.int64)
+        return (self.held.ravel()[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
 
 
 @dataclass
 class TextModel:
-    """A suffix tree with the counts of all training words."""
+    """A suffix tree and the counts of all training words."""
 
-    tree: SuffixTree
-    counts: DataFrame  # code, n
+    counts: DataFrame    # code, n
+    contexts: DataFrame  # code, rest: log10 of what a shorter context's probability is scaled by
+    entries: DataFrame   # code, context, lower, log: log10 probability of the last word after the others
+    scores: DataFrame    # code, base, value: what a sequence adds to a text
+    sieve: Sieve
     tokens: int
-    scale: float       # what an added-up count is divided by
+    scale: float         # what an added-up count is divided by
+    depth: int
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(codes for batch in batches for _, codes, _ in _tokens(batch["t"]))
+    return _summed(((codes, codes) for batch in batches for _, codes, _ in _tokens(batch["t"])), ["code"])
 
 
-def _next_words(shared, depth: int):
+def _next_words(shared, length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree: SuffixTree = shared.value
-
-        def keys() -> Iterator[np.ndarray]:
+        def found() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
                 for _, codes, _ in _tokens(batch["t"]):
-                    number = tree.numbers(codes)
-                    before = tree.earlier(codes, number, depth)
-                    node, length = tree.nodes(before[:depth - 1])
-                    last = before[depth - 1]
-                    full = (length == depth - 1) & (last > 0)
-                    full[full] = tree.common[last[full] - 1]
-                    number = np.where((number > 0) & tree.counted[number - 1], number, 0)
-                    yield ((node[full] << _SLOT | last[full]) << _SLOT | number[full]).astype(np.uint64)
+                    *_, (_, code, context, lower) = _sequences(codes, length + 1)
+                    kept = shared.value.passes(context)
+                    yield code[kept], context[kept], lower[kept]
 
-        return _summed(keys())
+        return _summed(found(), ["context", "lower"])
 
     return count
 
 
-def learn(texts: DataFrame, text: str = "text", depth: int = DEPTH) -> TextModel:
+def _codes(contexts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for context, lower in contexts:
+        yield pa.array(_code(context.to_numpy().view(np.uint64), lower.to_numpy().view(np.uint64)).view(np.int64))
+
+
+def learn(texts: DataFrame, text: str = "text", depth: int = DEPTH, least_context: int = LEAST_CONTEXT) -> TextModel:
     """Learn from all rows of ``texts``; a null text counts as empty."""
     spark = texts.sparkSession
     folder = new_run_dir(spark, "suffix-model")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     body = texts.select(F.col(text).cast("string").alias("t"))
-    added = lambda df: df.groupBy("code").agg(F.sum("n").alias("n"))
-    added(body.mapInArrow(_word_counts, "code bigint, n bigint")).write.parquet(f"{folder}/words")
-    counts = spark.read.parquet(f"{folder}/words")
+    counts = stored(body.mapInArrow(_word_counts, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     scale = tokens + ADDED * (distinct + 1)
 
-    # At most 1 / share rows, by the condition itself.
-    known = counts.where(F.col("n") >= tokens * WORD_SHARE).toArrow()
-    codes, n = known["code"].to_numpy().view(np.uint64), known["n"].to_numpy()
-    order = np.argsort(codes)
-    codes, n = codes[order], n[order]
-    tree = SuffixTree(codes, np.log10((n + ADDED) / scale), n >= tokens * NEXT_SHARE, n >= tokens * CONTEXT_SHARE)
+    end = int(END.view(np.int64))
+    known = counts.select("code", "n", F.log10((F.col("n") + ADDED) / scale).alias("log"), (F.col("code") == end).alias("ended"))
+    tried = counts.where(F.col("n") >= least_context).select("code", F.col("n").alias("total"))
+    contexts = spark.createDataFrame([], "code bigint, rest double")
+    entries = spark.createDataFrame([], "code bigint, context bigint, lower bigint, log double, value double")
     for length in range(1, depth + 1):
-        if not len(codes):
+        tried = stored(tried, f"{length}-tried")
+        if tried.isEmpty():
             break
-        shared = spark.sparkContext.broadcast(tree)
-        added(body.mapInArrow(_next_words(shared, length), "code bigint, n bigint")).write.parquet(f"{folder}/{length}")
-        pairs = spark.read.parquet(f"{folder}/{length}").withColumn("context", F.shiftright("code", _SLOT))
-        total = pairs.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= tokens * CONTEXT_SHARE)
-        entries = pairs.where((F.col("n") >= tokens * WORD_SHARE) & (F.col("code").bitwiseAND((1 << _SLOT) - 1) > 0)).join(
-            total, "context").select("code", "n").orderBy("code").toArrow()
-        total = total.orderBy("context").toArrow()
-        if not tree.grow(*[total[c].to_numpy() for c in ("context", "total")], *[entries[c].to_numpy() for c in ("code", "n")]):
-            break
-    return TextModel(tree, counts, tokens, scale)
-
-
-def _scorer(shared, depth: int):
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tree: SuffixTree = shared.value
-        for texts in batches:
-            size, base, logs, rare, rare_at = [], [], [], [], [0]
-            for _, codes, bounds in _tokens(texts):
-                number = tree.numbers(codes)
-                node, _ = tree.nodes(tree.earlier(codes, number, depth))
-                own = np.where(number > 0, tree.logs[number - 1], 0.0) if len(tree.logs) else np.zeros(len(codes))
-                size.append(np.diff(bounds))
-                base.append(np.add.reduceat(own, bounds[:-1]))
-                logs.append(np.add.reduceat(tree.log_probability(node, number), bounds[:-1]))
-                other = np.flatnonzero(number == 0)
-                rare.append(codes[other])
-                rare_at.extend(rare_at[-1] + np.searchsorted(other, bounds[1:]))
-            join = lambda parts, kind: pa.array(np.concatenate(parts or [np.empty(0)]).astype(kind))
-            left = np.concatenate(rare or [np.empty(0, np.uint64)]).view(np.int64)
-            yield pa.StructArray.from_arrays([
-                join(size, np.int64), join(base, float), join(logs, float),
-                pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(left))], ["tokens", "base", "score", "rare"])
+        shared = spark.sparkContext.broadcast(Sieve(tried))
+        pairs = body.mapInArrow(_next_words(shared, length), "context bigint, lower bigint, n bigint")
+        pairs = stored(pairs.groupBy("context", "lower").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_NEXT), f"{length}-pairs")
+        # The same word after the shorter context is at least as frequent, so it is known.
+        pairs = stored(pairs.join(known.select(F.col("code").alias("lower"), F.col("log").alias("before"), "ended"), "lower"), f"{length}-before")
+        before = F.pow(F.lit(10.0), "before")
+        weight = F.col("n") + SMOOTHING * before
+        summed = pairs.groupBy("context").agg(F.sum(weight).alias("now"), F.sum(before).alias("before"),
+                                              F.sum(weight * F.log(weight / before)).alias("apart"))
+        size = F.col("total") + SMOOTHING
+        left, left_before = (F.greatest(1 - x, F.lit(1e-12)) for x in (F.col("now") / size, F.col("before")))
+        apart = (F.col("apart") - F.col("now") * F.log(size)) / size + left * F.log(left / left_before)
+        kept = stored(summed.join(tried.withColumnRenamed("code", "context"), "context").where(apart >= DIVERGENCE).select(
+            "context", "total", F.log10(left / left_before).alias("rest")), f"{length}-contexts")
+        log = F.log10(weight / size)
+        known = stored(pairs.join(kept, "context").select(
+            F.arrow_udf(_codes, "bigint")("context", "lower").alias("code"), "context", "lower", "n", log.alias("log"),
+            (log - F.col("before") - F.col("rest")).alias("value"), "ended"), f"{length}-entries")
+        contexts = contexts.unionByName(kept.select(F.col("context").alias("code"), "rest"))
+        entries = entries.unionByName(known.drop("n", "ended"))
+        tried = known.where((F.col("n") >= least_context) & ~F.col("ended")).join(
+            kept.select(F.col("context").alias("lower")), "lower", "left_semi").select("code", F.col("n").alias("total"))
+
+    base = F.log10((F.col("n") + ADDED) / scale)
+    none = F.lit(None).cast("double")
+    every = counts.select("code", base.alias("base"), base.alias("value")).unionByName(
+        contexts.select("code", none.alias("base"), F.col("rest").alias("value"))).unionByName(
+        entries.select("code", none.alias("base"), "value"))
+    scores = stored(every.groupBy("code").agg(F.max("base").alias("base"), F.sum("value").alias("value")), "scores")
+    return TextModel(counts, contexts, entries.drop("value"), scores, Sieve(scores), tokens, scale, depth)
+
+
+def _looked_up(codes: np.ndarray, sieve: Sieve, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(place of the last word, code) of longer sequences that the tree may have."""
+    for last, code, _, _ in _sequences(codes, depth + 1):
+        kept = sieve.passes(code)
+        yield last[kept], code[kept]
+
+
+def _asked(shared, depth: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct sequences of each part of the texts."""
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]])) if len(parts) else parts
+            for lo, hi in zip(edges, edges[1:], strict=False):
+                found = [np.unique(np.concatenate([codes[shared.value.passes(codes)], *(c for _, c in _looked_up(codes, shared.value, depth))]))
+                         for _, codes, _ in _tokens(batch["t"][lo:hi])]
+                found = np.unique(np.concatenate(found))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), parts[lo])), pa.array(found.view(np.int64))], ["part", "code"])
+
+    return ask
+
+
+def _scorer(shared, depth: int, unseen: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        table = known["code"].to_numpy().view(np.uint64)
+        order = np.argsort(table)
+        table, base, value = table[order], known["base"].to_numpy()[order], known["value"].to_numpy()[order]
+        out = [np.empty((4, 0))]
+        for _, codes, bounds in _tokens(texts["t"].combine_chunks()) if len(texts) else ():
+            at, found = _find(table, codes)
+            own, full = np.full(len(codes), unseen), np.full(len(codes), unseen)
+            own[found], full[found] = base[at[found]], value[at[found]]
+            for last, code in _looked_up(codes, shared.value, depth):
+                at, there = _find(table, code)
+                full[last[there]] += value[at[there]]
+            out.append(np.stack([np.diff(bounds), *(np.add.reduceat(x, bounds[:-1]) for x in (found.astype(np.int64), own, full))]))
+        size, seen, own, full = np.concatenate(out, axis=1)
+        return pa.table({"__row": texts["row"].cast(pa.int64()), "n_tokens": size.astype(np.int64), "n_known": seen.astype(np.int64),
+                         "base_score": own, "score": full})
 
     return score
 
 
-def score_texts(documents: DataFrame, model: TextModel, text: str = "text", depth: int = DEPTH) -> DataFrame:
+def score_texts(documents: DataFrame, model: TextModel, text: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """Add what the model says of each whole text.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case,
@@ -279,18 +285,17 @@ def score_texts(documents: DataFrame, model: TextModel, text: str = "text", dept
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "text-scores")
-    shared = spark.sparkContext.broadcast(model.tree)
-    scored = F.arrow_udf(_scorer(shared, depth), "struct<tokens: bigint, base: double, score: double, rare: array<bigint>>")
-    added = documents.withColumn("__s", scored(F.col(text).cast("string"))).withColumn("__row", F.monotonically_increasing_id())
-    added.drop(text, "n_tokens", "n_known", "base_score", "score").write.parquet(folder)
+    framed = documents.withColumn("__t", F.col(text).cast("string")).withColumn("__row", F.monotonically_increasing_id())
+    framed.drop(text, "n_tokens", "n_known", "base_score", "score").write.parquet(folder)
     rows = spark.read.parquet(folder)
-
-    # Words beyond the tree are each rare, so no word gathers many rows.
-    rare = rows.select("__row", F.explode("__s.rare").alias("code")).join(model.counts, "code", "left")
-    log = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(model.scale))
-    rare = rare.groupBy("__row").agg(F.sum(log).alias("__logs"), F.count("n").alias("__known"), F.count("*").alias("__rare"))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return rows.join(rare, "__row", "left").withColumns({
-        "n_tokens": F.col("__s.tokens"), "n_known": F.col("__s.tokens") - zero("__rare") + zero("__known"),
-        "base_score": F.col("__s.base") + zero("__logs"), "score": F.col("__s.score") + zero("__logs"),
-    }).drop("__s", "__row", "__logs", "__known", "__rare")
+    mean = rows.agg(F.avg(F.coalesce(F.octet_length("__t"), F.lit(0)))).first()[0] or 0
+    # Neighbouring rows form a part, so each task finds whole parts.
+    bits = max(0, int(part_bytes / (mean + 1)).bit_length() - 1)
+    texts = rows.select(F.shiftright("__row", bits).alias("part"), F.col("__row").alias("row"), F.col("__t").alias("t"))
+    shared = spark.sparkContext.broadcast(model.sieve)
+    asked = texts.select("part", "t").mapInArrow(_asked(shared, model.depth), "part bigint, code bigint")
+    known = asked.join(model.scores, "code")
+    unseen = float(np.log10(ADDED / model.scale))
+    scored = texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
+        _scorer(shared, model.depth, unseen), "__row bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return rows.drop("__t").join(scored, "__row").drop("__row")

@@ -7,12 +7,13 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
 from polltally.llm import words
-from polltally.llm.suffix_model import END, learn, score_texts
+from polltally.llm.suffix_model import END, _code, learn, score_texts
 
 
 def tokens(text):
@@ -56,19 +57,59 @@ def test_frequencies_and_gain(spark, rows):
     assert sum(gain) > 1000
 
 
-def test_probabilities_add_up(spark, rows):
-    model = learn(spark.createDataFrame(rows, "doc_id long, text string"))
-    tree, n = model.tree, len(model.tree.codes)
-    assert len(tree.shorter) > 10 and model.counts.count() == n
-    unseen = np.log10(0.1 / model.scale)
-    for node in range(len(tree.shorter)):
-        logs = tree.log_probability(np.full(n + 1, node), np.arange(n + 1))
-        logs[0] += unseen
-        assert (10 ** logs).sum() == pytest.approx(1)
-    codes = words.hashes(np.frombuffer(b"andred", np.uint8), np.array([0, 3]), np.array([3, 6]))
-    number = tree.numbers(np.array([codes[0], codes[1], END]))
-    _, length = tree.nodes(tree.earlier(np.array([codes[0], codes[1], END]), number, 2))
-    assert length[2] == 2
+@cache
+def hashed(word):
+    return int(words.hashes(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word.encode())]))[0]) if word else int(END)
+
+
+@cache
+def joined(sequence):
+    """Code of a sequence of word codes."""
+    if len(sequence) == 1:
+        return sequence[0]
+    return int(_code(*(np.array([joined(x)], np.uint64) for x in (sequence[:-1], sequence[1:])))[0])
+
+
+def test_probabilities_add_up_and_make_the_score(spark, rows):
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = learn(table)
+    unsigned = lambda x: x % 2**64
+    rest = {unsigned(r.code): r.rest for r in model.contexts.collect()}
+    logs = {unsigned(r.code): r.log for r in model.entries.collect()}
+    count = Counter(hashed(w) for _, t in rows for w in tokens(t))
+    base = lambda w: math.log10((count[w] + 0.1) / model.scale)
+
+    def log(context, word):
+        if not context:
+            return base(word)
+        if joined(context) not in rest:
+            return log(context[1:], word)
+        own = logs.get(joined((*context, word)))
+        return rest[joined(context)] + log(context[1:], word) if own is None else own
+
+    seen = {(hashed(None),)}
+    for _, t in rows:
+        codes = [hashed(w) for w in [None, *tokens(t)]][:-1]
+        seen.update(tuple(codes[i:i + n]) for n in (1, 2, 3, 4) for i in range(len(codes) - n + 1))
+    contexts = [c for c in seen if joined(c) in rest]
+    assert len(contexts) > 10 and (hashed("and"), hashed("red")) in contexts and all(c[1:] in contexts for c in contexts if len(c) > 1)
+    for context in contexts:
+        assert sum(10 ** log(context, w) for w in [*count, 0]) == pytest.approx(1)
+
+    text = dict(rows)
+    for part_bytes in (100, 1 << 23):
+        for r in score_texts(table, model, part_bytes=part_bytes).collect():
+            codes = [hashed(None), *(hashed(w) for w in tokens(text[r.doc_id]))]
+            assert r.score == pytest.approx(sum(log(tuple(codes[max(0, i - 4):i]), codes[i]) for i in range(1, len(codes))))
+
+
+def test_contexts_stay_known_in_a_large_corpus(spark):
+    rng = np.random.default_rng(13)
+    filler = [" ".join(f"w{i}" for i in rng.integers(0, 500, 100_000)) for _ in range(12)]
+    texts = filler + ["alpha beta", "gamma delta"] * 60
+    model = learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    likely, other = score_texts(spark.createDataFrame([(1, "alpha beta"), (2, "alpha delta")], "id long, text string"), model).orderBy("id").collect()
+    assert likely.base_score == pytest.approx(other.base_score) and likely.score - other.score > 2
 
 
 def test_nothing_to_learn_from(spark):
