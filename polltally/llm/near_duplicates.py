@@ -13,8 +13,9 @@ three quarters or more. The search has four steps:
 4. The documents of a cluster are compared on their full sets, which confirms
    links and separates what only looked alike.
 
-At the threshold itself, a pair misses all orders with a chance of 2 in a
-million; more similar pairs are safer still.
+At the threshold itself, a pair is missed with a chance of about 3 in a million:
+2 that it shares no region, 1 that its signatures are not alike. More similar
+pairs are safer still.
 """
 
 from __future__ import annotations
@@ -36,9 +37,10 @@ LEAST_PERCENT = 75
 #: Orders of the forest, and signature values that a region shares at least.
 TREES, DEPTH = 24, 3
 VALUES = TREES * DEPTH
-#: Share of equal signature values from which documents may be linked. At a
-#: true similarity of 0.75 fewer are equal once in 400 times, for each pair.
-ALIKE = 0.6
+#: Share of equal signature values from which documents may be linked. All
+#: orders test the same values, so a pair that fails once is lost. At a true
+#: similarity of 0.75 that happens to 1.4 pairs in a million.
+ALIKE = 0.5
 #: Members of a region that are compared in one go.
 REGION_ROWS = 2_048
 #: Documents, and shingles of them, in a part of a large cluster.

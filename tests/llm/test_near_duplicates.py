@@ -52,6 +52,16 @@ def test_matches_all_pairs(spark, region_rows, part_rows):
     assert sorted(map(tuple, got)) == sorted((i, len(s), want[i]) for i, s in sets)
 
 
+@pytest.mark.parametrize("name", [575, 866])
+def test_links_a_pair_whose_signatures_differ_more_than_its_sets(spark, name):
+    one = [f"{name}w{i}" for i in range(102)]
+    other = one[:88] + [f"{name}v{i}" for i in range(14)]
+    a, b = (shingle_set(" ".join(x)) for x in (one, other))
+    assert 100 * len(a & b) == 75 * len(a | b)
+    table = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(other))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.group_near_duplicates(table).collect()} == {1}
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.group_near_duplicates(none).collect() == []
