@@ -91,7 +91,7 @@ def near_duplicates_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to; the one
     with the smallest id stays."""
     grouped = near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents", "doc_id", "text"))
-    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

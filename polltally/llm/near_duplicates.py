@@ -210,7 +210,8 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     linked when 100 * intersection >= ``least_percent`` * union of their distinct
     shingles. ``component_id`` is the smallest key that links lead to, the
     document's own included. Rows that share a key count as one document with
-    the links of all its rows. The key is a whole number and never null.
+    the links of all its rows. The key is a whole number. A row without one is
+    linked with nothing, and its ``component_id`` is null.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -224,7 +225,8 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     known = stored(texts.select("id", known("t").alias("s")).select("id", "s.*"), "summaries")
 
     # Equal sets are one from here on, under their smallest id.
-    sets = stored(known.where("n_shingles > 0").groupBy("name").agg(
+    linkable = known.where("n_shingles > 0 and id is not null")
+    sets = stored(linkable.groupBy("name").agg(
         F.min(F.struct("id", "n_shingles", "signature")).alias("s")).select("name", "s.*"), "sets")
     placed = sets.select("id", F.explode(F.arrow_udf(_regions, "array<bigint>")("signature")).alias("region"))
     shared = placed.groupBy("region").count().where("count > 1").select("region")
@@ -247,7 +249,7 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     links = pairs.groupBy("component", "x", "y").applyInArrow(_exact_links(least_percent), "a bigint, b bigint")
 
     # Rows of one id with different sets, and ids of equal sets, are links too.
-    named = known.where("n_shingles > 0").select("id", "name").join(sets.select("name", F.col("id").alias("first")), "name")
+    named = linkable.select("id", "name").join(sets.select("name", F.col("id").alias("first")), "name")
     equal = named.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = components(links.unionByName(equal))
     return known.join(found.withColumnRenamed("node", "id"), "id", "left").select(

@@ -62,6 +62,13 @@ def test_links_a_pair_whose_signatures_differ_more_than_its_sets(spark, name):
     assert {r.component_id for r in near_duplicates.group_near_duplicates(table).collect()} == {1}
 
 
+def test_rows_without_a_key_leave_other_links_alone(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (5, text), (9, text), (None, text), (7, text + " end"), (None, None)]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 0), (5, 5), (7, 5), (9, 5)]
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.group_near_duplicates(none).collect() == []
