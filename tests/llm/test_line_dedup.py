@@ -44,6 +44,30 @@ def test_runs_are_maximal_and_short_ones_stay(spark):
     assert got[2].removed_runs == [] and got[2].text == "\n".join(docs[2])
 
 
+def test_copies_whose_parts_have_other_sources(spark):
+    a, b, c = (x * 20 for x in "abc")
+    docs = [[a, b], [b, c], [a, b, c], ["new", a, b, c]]
+    table = spark.createDataFrame([(i, "\n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    assert [r.text for r in delete_repeated_lines(table).orderBy("doc_id").collect()] == [*("\n".join(d) for d in docs[:3]), "new"]
+
+
+def test_matches_every_run_of_every_document(spark):
+    rng = random.Random(16)
+    docs = [[rng.choice(["", "a", "bb" * 3, "c" * 9, "d" * 14, "e" * 30]) for _ in range(rng.randrange(1, 25))] for _ in range(60)]
+    seen, want = set(), []
+    for lines in docs:
+        gone = set()
+        for past in range(1, len(lines) + 1):
+            for first in range(past):
+                run = tuple(lines[first:past])
+                if run in seen and sum(map(len, run)) >= 50:
+                    gone.update(range(first, past))
+                seen.add(run)
+        want.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    table = spark.createDataFrame([(i, "\n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    assert [r.text for r in delete_repeated_lines(table).orderBy("doc_id").collect()] == want
+
+
 def test_no_rows(spark):
     assert delete_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert delete_repeated_lines(spark.createDataFrame([(1, None)], "doc_id long, text string")).count() == 1
