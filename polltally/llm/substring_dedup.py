@@ -360,13 +360,15 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
     are judged on the texts as they were. ``kept`` has the other bytes, joined;
     it is binary, as a cut can go through a character. ``n_spans`` counts the
     maximal removed runs. A null text counts as empty; texts under 50 bytes stay.
-    Rows that share a key never remove from each other. Keys are whole numbers.
+    Rows that share a key never remove from each other. Keys are whole numbers;
+    a row without one has no place in their order, so it stays whole and removes
+    nothing elsewhere.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     total = documents.agg(F.sum(F.octet_length(body))).first()[0] or 0
     tasks = max(1, -(-total // task_bytes))
     number = F.col(key).cast("long")
-    texts = documents.select(
+    texts = documents.where(number.isNotNull()).select(
         F.pmod(F.xxhash64(number), F.lit(tasks)).cast("int").alias("part"), number.alias("key"),
         F.xxhash64(number, body).alias("row"), body.cast("binary").alias("body"))
     by_part = texts.groupBy("part")
@@ -374,4 +376,7 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
     around = by_part.cogroup(shared.groupBy("part")).applyInArrow(_texts_at_anchors(tasks), _TEXTS)
     spans = around.groupBy("bucket").applyInArrow(_repeated_spans, _SPANS)
     kept = by_part.cogroup(spans.groupBy("part")).applyInArrow(_remove, "key bigint, kept binary, n_removed bigint, n_spans bigint")
-    return kept.withColumnRenamed("key", key)
+    none = F.lit(0).cast("bigint")
+    unplaced = documents.where(number.isNull()).select(
+        number.alias("key"), body.cast("binary").alias("kept"), none.alias("n_removed"), none.alias("n_spans"))
+    return kept.unionByName(unplaced).withColumnRenamed("key", key)

@@ -48,6 +48,16 @@ def test_matches_every_string(spark, task_bytes):
     assert got == expected(rows)
 
 
+def test_rows_without_a_key_stay_and_remove_nothing(spark):
+    shared = "".join(chr(97 + i * i % 23) for i in range(80))
+    rows = [(i, f"{i} {shared}") for i in range(1, 9)]
+    table = spark.createDataFrame([*rows, (None, shared), (None, None)], "doc_id long, text string")
+    for task_bytes in (200, 1 << 24):
+        got = [(r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated_strings(table, task_bytes=task_bytes).collect()]
+        assert sorted(x for x in got if x[0] is not None) == expected(rows)
+        assert sorted(x[1:] for x in got if x[0] is None) == [(b"", 0, 0), (shared.encode(), 0, 0)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
