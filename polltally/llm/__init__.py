@@ -12,6 +12,9 @@ Each module holds one operator on DataFrames of texts, vectors or pages:
 * ``toxicity``         -- factorization-machine toxicity scores
 * ``vector_search``    -- exact highest inner products
 * ``secret_scan``      -- credentials and random-looking strings
+* ``quality``          -- plain rules and perplexity bands for each language
+* ``infilling``        -- texts with their middle moved to the end
+* ``prefix_trie``      -- shared beginnings of conversations
 
 ``jobs`` applies each of them to the tables of a data folder. The rest of the
 library does not depend on this subpackage.

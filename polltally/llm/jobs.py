@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from polltally.llm import (
     contamination,
+    infilling,
     line_dedup,
     near_duplicates,
+    quality,
     secret_scan,
     segment_sampling,
     substring_dedup,
@@ -135,3 +137,19 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = substring_dedup.remove_repeated_strings(documents)
     return rest.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("bigint").alias("n_bytes"), "n_removed",
                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut, the digest of the rearranged text and that of
+    the text restored from it."""
+    moved = infilling.move_middles(_table(spark, data_dir, "documents", "doc_id", "text")).select("doc_id", "infilling.*")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                        digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the plain rules and read like others of their language."""
+    documents = _table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    return quality.rate_quality(documents, quality.learn(documents)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits")
