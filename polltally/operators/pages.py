@@ -3,7 +3,8 @@
 Plan of the load:
 
 1. scan the fetches with a fixed schema and read the page number from the URL;
-2. deal the fetches out by page number and keep the latest of each page;
+2. find the latest fetch of each page from ids and times alone, then move the
+   HTML of those fetches only;
 3. parse those in Python workers (``mapInArrow``), keeping only the three
    element lists, which are much smaller than the HTML;
 4. accept pages with status 200 and lists of equal length, quarantine the
@@ -18,7 +19,7 @@ Plan of the load:
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,11 +131,15 @@ def _parsed_ok(pages: DataFrame) -> DataFrame:
 
 def latest_fetch(pages: DataFrame) -> DataFrame:
     """One row per page_no: the fetch with the greatest fetched_at, then the
-    greatest page_id. The fetches are dealt out by page number, which also
+    greatest page_id.
+
+    The choice is a partial aggregate over page numbers, times and ids, so a page
+    that was fetched very often is one narrow row per task. Copies of a chosen
+    fetch are reduced within each task too. What is left is dealt out by id, which
     spreads the parsing that follows over all cores."""
-    newest = Window.partitionBy("page_no").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    dealt = pages.repartition(shuffle_partitions(pages.sparkSession), "page_no")
-    return dealt.withColumn("_turn", F.row_number().over(newest)).where("_turn = 1").drop("_turn")
+    newest = pages.groupBy("page_no").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
+    chosen = pages.join(newest.select("page_id"), "page_id", "left_semi").dropDuplicates(["page_id"])
+    return chosen.repartition(shuffle_partitions(pages.sparkSession), "page_id").select(*pages.columns)
 
 
 def page_refetch_dedup(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polltally.operators import quality, sketches
+from polltally.operators import quality, recovery, rings, sketches
 from polltally.session import new_run_dir
 from polltally.sources.tables import read_candidates, read_poll_config, read_votes
 
@@ -111,3 +111,13 @@ def late_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = read_poll_config(spark, data_dir)
     return quality.late_vote_share(read_votes(spark, data_dir), read_candidates(spark, data_dir),
                                    cfg.opens_at, cfg.closes_at)
+
+
+def voter_rings(spark: SparkSession, data_dir: str, min_chars: int = 15) -> DataFrame:
+    """Accounts tied together by identical reasons, a sign of arranged votes."""
+    return rings.voter_rings(read_votes(spark, data_dir), min_chars)
+
+
+def recover_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vote with an unknown key, the stored candidate that it likely meant."""
+    return recovery.recover_votes(read_votes(spark, data_dir), read_candidates(spark, data_dir))

@@ -126,3 +126,8 @@ def cumulative_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = read_poll_config(spark, data_dir)
     return standing.cumulative_standing(read_votes(spark, data_dir), read_candidates(spark, data_dir),
                                         cfg.opens_at.date(), cfg.closes_at.date())
+
+
+def standing_when_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vote's candidate stood just before the vote was cast."""
+    return standing.standing_when_cast(*_tables(spark, data_dir))

@@ -135,3 +135,18 @@ SELECT id, r, c, ticker, fund, replace(comment, '%0D%0A', chr(10)) AS comment, t
 FROM ({DETAIL_ROWS}) WHERE strpos(comment, '低コスト') > 0
 ORDER BY c DESC, ticker, tweet_at NULLS FIRST, id
 """
+
+# Ranks of all candidates at every second in which a vote was cast.
+STANDING_WHEN_CAST = """
+WITH cast_votes AS (
+  SELECT v.id, v.ticker, v.tweet_at AS t FROM votes v JOIN candidates k ON v.ticker = k.ticker
+  WHERE regexp_full_match(v.tweet_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(v.tweet_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), before AS (
+  SELECT s.t, v.ticker, count(*) AS c FROM (SELECT DISTINCT t FROM cast_votes) s JOIN cast_votes v ON v.t < s.t GROUP BY ALL
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY t ORDER BY c DESC) AS r, count(*) OVER (PARTITION BY t) AS listed FROM before
+), listed AS (SELECT t, max(listed) AS n FROM ranked GROUP BY t)
+SELECT v.id, v.ticker, coalesce(r.c, 0) AS c_before, coalesce(r.r, coalesce(l.n, 0) + 1) AS r_before
+FROM cast_votes v LEFT JOIN ranked r ON v.t = r.t AND v.ticker = r.ticker LEFT JOIN listed l ON v.t = l.t
+"""

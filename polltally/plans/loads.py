@@ -186,7 +186,7 @@ def page_status_check(spark: SparkSession, data_dir: str, strict: bool = False,
 
 def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of listing pages that gave no votes: the work list for fetching again."""
-    return page_ops.listing_gaps(page_ops.page_status_check(read_listing_pages(spark, data_dir)))
+    return page_ops.listing_gaps(page_status_check(spark, data_dir))
 
 
 def extract_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

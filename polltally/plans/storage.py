@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polltally.operators import report, tally
+from polltally.operators import report, standing, tally
+from polltally.operators.changes import vote_changes
 from polltally.operators.keys import unified_keys
 from polltally.operators.ranking import competition_rank
+from polltally.operators.release import RELEASE, anonymous_votes
 from polltally.plans.loads import write_reports
 from polltally.session import new_run_dir
 from polltally.sources import exports
@@ -82,15 +84,40 @@ def import_vote_exports(spark: SparkSession, exported: list[str], store: str | N
 
 
 def sql_to_csv(spark: SparkSession, data_dir: str, store: str | None = None, statement: str = DETAIL_QUERY,
-               out: str | None = None) -> DataFrame:
+               out: str | None = None, single_file: bool = False) -> DataFrame:
     """Run a SELECT statement on the stored tables and save it as CSV; returns
-    the file read back. The default lists all votes with the standing of their
-    candidates."""
+    what was written. The default lists all votes with the standing of their
+    candidates. ``single_file`` suits results of spreadsheet size."""
     out = out or new_run_dir(spark, "query-csv")
-    schema = exports.query_to_csv(_store(spark, data_dir, store), statement, out)
+    schema = exports.query_to_csv(_store(spark, data_dir, store), statement, out, single_file)
     return exports.read_csv(spark, out, schema)
 
 
+def snapshot_changes(spark: SparkSession, store: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """Votes added, removed or changed between two snapshots of a store, by
+    default the last two."""
+    stored = SnapshotStore(spark, store)
+    if not (old and new):
+        known = stored.snapshot_ids()
+        if len(known) < 2:
+            raise ValueError(f"{store} holds {len(known)} snapshots; name two to compare")
+        old, new = old or known[-2], new or known[-1]
+    return vote_changes(stored.read(old)[0], stored.read(new)[0])
+
+
+def year_comparison(spark: SparkSession, store: str, last_store: str) -> DataFrame:
+    """Ranks and votes of all keys in this year's and last year's stored polls."""
+    return standing.year_comparison(SnapshotStore(spark, store).read()[0], SnapshotStore(spark, last_store).read()[0])
+
+
+def anonymous_release(spark: SparkSession, data_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Write all votes as CSV without showing who cast them; returns the release
+    read back."""
+    out = out or new_run_dir(spark, "release")
+    exports.write_csv(anonymous_votes(read_votes(spark, data_dir), secret), out)
+    return exports.read_csv(spark, out, RELEASE)
+
+
 def report_from_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Reopen stored votes and candidates, of a store or of a folder that holds
     both tables, write the ranking and detail datasets, return the ranking."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from polltally.session import new_run_dir
 from polltally.sources.snapshot import SnapshotStore
 from polltally.sources.tables import read_candidates, read_poll_config
-from polltally.streaming import listing_load, live_ranking, posts_votes
+from polltally.streaming import listing_load, live_ranking, posts_votes, top_climbs
 from polltally.streaming.sources import run_once, table_stream
 
 
@@ -33,6 +33,13 @@ def update_live_ranking(spark: SparkSession, votes_folder: str, candidates: Data
     return live_ranking.leaderboard(spark, counts_path)
 
 
+def report_climbs(spark: SparkSession, votes_folder: str, candidates: DataFrame, out: str, checkpoint: str,
+                  places: int = 10, file_glob: str | None = None) -> DataFrame:
+    """Report the climbs that the votes available now bring; returns all so far."""
+    run_once(top_climbs.start(table_stream(spark, votes_folder, "votes", file_glob), candidates, out, checkpoint, places))
+    return top_climbs.reported(spark, out)
+
+
 def load_listing_incrementally(spark: SparkSession, pages_folder: str, page_url: str, store_root: str,
                                checkpoint: str, file_glob: str | None = None) -> DataFrame:
     """Load the page fetches that arrived since the last run; returns the
@@ -68,3 +75,10 @@ def incremental_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "listing-incremental")
     return load_listing_incrementally(spark, data_dir, cfg.page_url, f"{run}/store", f"{run}/checkpoint",
                                       file_glob="listing_pages.parquet")
+
+
+def live_top_climbs(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """Each vote that brought its candidate to a better place in the top."""
+    run = new_run_dir(spark, "climbs")
+    return report_climbs(spark, data_dir, read_candidates(spark, data_dir), f"{run}/reports", f"{run}/checkpoint",
+                         places, file_glob="votes.parquet")

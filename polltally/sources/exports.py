@@ -78,14 +78,15 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
     return reader.csv(paths)
 
 
-def query_to_csv(store: SnapshotStore, statement: str, path: str) -> T.StructType:
+def query_to_csv(store: SnapshotStore, statement: str, path: str, single_file: bool = False) -> T.StructType:
     """Run one SELECT statement over the store's current ``votes`` and
-    ``candidates`` and write its result as one CSV file, in its order, with its
-    column names as the header; returns its schema. A statement that fails is an
+    ``candidates`` and write its result as CSV, with its column names as the
+    header; returns its schema. The part files follow each other in the order of
+    the result; ``single_file`` makes them one. A statement that fails is an
     error, and nothing is written."""
     store.register()
     result = store.spark.sql(statement)
-    write_csv(result, path, single_file=True)
+    write_csv(result, path, single_file=single_file)
     return result.schema
 
 

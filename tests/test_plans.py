@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import re
 
+from polltally.operators import pages as page_ops
 from polltally.operators import report
 from polltally.operators.pages import pages_to_votes
 from polltally.plans import checks, leaderboard, loads
@@ -68,3 +69,10 @@ def test_only_the_count_histogram_meets_in_one_task(spark, data_root):
 def test_ids_read_parsed_pages_once(spark, data_root):
     df = loads.assign_vote_ids(spark, os.path.join(data_root, "sf0.001"))
     assert "MapInArrow" not in plan_of(df)
+
+
+def test_latest_fetch_is_chosen_without_html(spark, data_root, capsys):
+    """No shuffle by page number carries HTML."""
+    page_ops.latest_fetch(page_ops.scan_pages(read_listing_pages(spark, os.path.join(data_root, "sf0.01")))).explain("formatted")
+    steps = [s for s in capsys.readouterr().out.split("\n\n") if ") Exchange" in s and "hashpartitioning(page_no" in s]
+    assert steps and not any("html" in s for s in steps)

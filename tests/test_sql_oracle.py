@@ -31,6 +31,7 @@ CASES = [
     (leaderboard.section_row_numbers, leaderboard_sql.SECTION_ROW_NUMBERS, False),
     (leaderboard.candidate_section, leaderboard_sql.CANDIDATE_SECTION, True),
     (leaderboard.tie_groups, leaderboard_sql.TIE_GROUPS, True),
+    (leaderboard.standing_when_cast, leaderboard_sql.STANDING_WHEN_CAST, False),
     (checks.label_variants, quality_sql.LABEL_VARIANTS, False),
     (checks.repeat_voters, quality_sql.REPEAT_VOTERS, False),
     (checks.repeated_posts, quality_sql.REPEATED_POSTS, False),
