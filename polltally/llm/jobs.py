@@ -42,7 +42,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold(key: str, parts: int):
-    return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+    """Fold 0 is held out. Rows without a key are in it, so nothing is learned from them."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

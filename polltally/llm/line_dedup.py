@@ -46,7 +46,7 @@ def _store(documents: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
 def _levels(documents: DataFrame, key: str, text: str, stored: Callable[[DataFrame, str], DataFrame]) -> Iterator[tuple[int, DataFrame]]:
     """(length, windows) of 1, 2, 4, ... lines that occur more than once: (``doc``,
     ``pos``, ``from``), with the ``characters`` of the first line."""
-    lines = documents.where(F.col(text).isNotNull()).select(
+    lines = documents.where(F.col(text).isNotNull() & F.col(key).isNotNull()).select(
         F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("doc"), F.posexplode(F.split(text, "\n")))
     # Two hashes make one 128-bit line id.
     ids = lines.select("doc", "pos", F.xxhash64("col").alias("a"), F.xxhash64(F.lit(1), "col").alias("b"),
@@ -151,7 +151,8 @@ def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     text as it was; runs that overlap or touch are one. Lines end at LF. A null text stays null; a text whose lines
     are all cut becomes ''. All rows and columns stay, and a column of the added
     name is replaced. Rows with equal key and text count as one document; of
-    rows that share a key only, the order is that of a hash of the text.
+    rows that share a key only, the order is that of a hash of the text. A row
+    without a key has no place in that order: it stays whole and cuts nothing.
     """
     runs = _repeated_stretches(documents, key, text, least_characters).groupBy("doc").agg(
         F.array_sort(F.collect_set(F.struct("first", "past"))).alias("__runs"))

@@ -21,19 +21,19 @@ from pyspark.sql import functions as F
 #: Candidates and queries in a block, about.
 CANDIDATE_ROWS = 16_384
 QUERY_ROWS = 2_048
-#: Scaled components saturate here, so that products of vectors with up to
-#: 1,024 dimensions fit into 64 bits.
-LARGEST = 1 << 26
 
-_PACKED = "block int, size int, ids binary, vectors binary"
+_PACKED = "block int, wide boolean, ids binary, vectors binary"
 _BEST = "query_id long, query_key long, id long, score long"
 
 
 def scaled(vector: Column, scale: float) -> Column:
     """Components as whole numbers, floor(scale * x); null for a vector that is
-    null or holds a null or non-finite component."""
+    null or holds a null or non-finite component. One that does not fit into 64
+    bits is an error."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * scale))).cast("int")
+    grown = lambda x: x.cast("double") * scale
+    whole = lambda x: F.when(F.abs(grown(x)) < float(1 << 63), F.floor(grown(x))).otherwise(
+        F.raise_error(F.lit("a vector component is too large")).cast("bigint"))
     return F.when(usable, F.transform(vector, whole))
 
 
@@ -43,12 +43,13 @@ def _pack(group: pa.Table) -> pa.Table:
     vectors = group["v"].combine_chunks()
     size = np.diff(vectors.offsets.to_numpy())
     flat = vectors.flatten().to_numpy(zero_copy_only=False)
-    matrix = np.zeros((len(ids), max(1, size.max())), np.int32)
+    matrix = np.zeros((len(ids), max(1, size.max())), np.int64)
     row = np.repeat(np.arange(len(ids)), size)
     matrix[row, np.arange(len(flat)) - (np.cumsum(size) - size)[row]] = flat
-    both = np.unique(np.column_stack([ids, matrix.astype(np.int64)]), axis=0)
-    return pa.table({"block": pa.array([group["block"][0].as_py()], pa.int32()), "size": pa.array([len(both)], pa.int32()),
-                     "ids": pa.array([both[:, 0].tobytes()]), "vectors": pa.array([both[:, 1:].astype(np.int32).tobytes()])})
+    both = np.unique(np.column_stack([ids, matrix]), axis=0)
+    wide = bool((both[:, 1:] != both[:, 1:].astype(np.int32)).any())
+    return pa.table({"block": pa.array([group["block"][0].as_py()], pa.int32()), "wide": pa.array([wide]),
+                     "ids": pa.array([both[:, 0].tobytes()]), "vectors": pa.array([both[:, 1:].astype(np.int64 if wide else np.int32).tobytes()])})
 
 
 class SortedLists:
@@ -65,7 +66,7 @@ class SortedLists:
         n = len(self.ids)
         seen = self.ids == own
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
+        ids, scores = np.empty(0, np.int64), np.empty(0, self.vectors.dtype)
         depth, step = 0, max(k, 16)
         while depth < n:
             to = min(n, depth + step)
@@ -81,7 +82,7 @@ class SortedLists:
             ids = np.concatenate([ids, self.ids[new]])
             scores = np.concatenate([scores, self.vectors[new] @ query])
             if len(ids) > k:
-                kth = np.partition(scores, len(scores) - k)[len(scores) - k]
+                kth = np.sort(scores)[len(scores) - k] if scores.dtype == object else np.partition(scores, len(scores) - k)[len(scores) - k]
                 ids, scores = ids[scores >= kth], scores[scores >= kth]
             first = np.lexsort([ids, -scores])[:k]
             ids, scores = ids[first], scores[first]
@@ -98,12 +99,15 @@ def _search(k: int):
             for pair in batch.to_pylist():
                 read = lambda side, what, kind: np.frombuffer(pair[f"{side}_{what}"], kind)
                 ids, queries = read("c", "ids", np.int64), read("q", "ids", np.int64)
-                left = read("c", "vectors", np.int32).reshape(len(ids), -1).astype(np.int64)
-                right = read("q", "vectors", np.int32).reshape(len(queries), -1).astype(np.int64)
+                width = lambda side: np.int64 if pair[f"{side}_wide"] else np.int32
+                left = read("c", "vectors", width("c")).reshape(len(ids), -1).astype(np.int64)
+                right = read("q", "vectors", width("q")).reshape(len(queries), -1).astype(np.int64)
                 d = min(left.shape[1], right.shape[1])
-                # Whole numbers up to 2**53 are exact as floats, which multiply faster.
-                exact = d * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) < 1 << 53
-                kind = np.float64 if exact else np.int64
+                # Whole numbers up to 2**53 are exact as floats, which multiply
+                # faster; sums beyond 64 bits take Python's own numbers.
+                largest = lambda of: max(abs(int(of.min(initial=0))), int(of.max(initial=0)))
+                bound = d * largest(left) * largest(right)
+                kind = np.float64 if bound < 1 << 53 else np.int64 if bound < 1 << 63 else object
                 lists = SortedLists(ids, left[:, :d].astype(kind))
                 found = [lists.best(q, own, k) for q, own in zip(right[:, :d].astype(kind), queries, strict=True)]
                 size = [len(x) for x, _ in found]
@@ -123,7 +127,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str =
 
     Components count as floor(scale * x). Returns (``query_id``, ``rank`` from
     1, ``id``, ``score``), ties to the smaller id; fewer rows where there are
-    fewer candidates. A candidate with the query's own id is left out, as are
+    fewer candidates. Scores are exact; one that does not fit into 64 bits is an
+    error. A candidate with the query's own id is left out, as are
     rows with a null id and vectors that are null or hold a null or non-finite
     component. Missing dimensions count as 0. Equal rows count once; rows with
     one id and different vectors are candidates and queries of their own.
@@ -134,7 +139,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str =
         n = max(1, -(-df.count() // rows))
         blocks = used.withColumn("block", F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")).groupBy("block")
         return blocks.applyInArrow(_pack, _PACKED).select(*[F.col(c).alias(f"{side}_{c}") for c in
-                                                            ("block", "ids", "vectors")]), n
+                                                            ("block", "wide", "ids", "vectors")]), n
 
     left, left_n = packed(vectors, candidate_rows, "c")
     right, right_n = packed(queries, query_rows, "q")

@@ -34,6 +34,7 @@ _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Le
 _INDEX = ("url_key string, captured_at string, id long, url string, record_type string, payload_bytes long, "
           "payload_digest string, refers_to long, archive string")
 _ORDER = ("url_key", "captured_at", "id")
+_NO_ID = -(1 << 63)
 
 
 def url_key(url: Column) -> Column:
@@ -50,6 +51,15 @@ def _one_line(value: Column) -> Column:
     return F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
 
+def _utc(time: Column) -> Column:
+    """A time as archives write it, in any session time zone."""
+    seconds = F.unix_seconds(time)
+    clock = F.pmod(seconds, F.lit(86_400)).cast("int")
+    two = lambda value: F.lpad(value.cast("int").cast("string"), 2, "0")
+    return F.concat(F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")).cast("string"), F.lit("T"),
+                    F.concat_ws(":", two(clock / 3600), two(clock / 60 % 60), two(clock % 60)), F.lit("Z"))
+
+
 def _mark(run: str) -> str:
     """First lines of every record of one run. The run's random id makes sure
     that no payload holds them, so records can be split at them."""
@@ -62,29 +72,31 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, those with
     the largest key are responses and the others revisit it. A null payload
-    counts as empty, a null URL as ''. Repeated rows give repeated records; a
-    row with a null key has no record id and is left out. Line ends in a URL
+    counts as empty, a null URL as ''. Repeated rows give repeated records. A
+    row with a null key gets a random record id and is read back with a null one;
+    it revisits a keyed page with its payload, if there is one. Line ends in a URL
     are escaped.
     """
     run = str(uuid.uuid4())
-    rows = pages.where(F.col(key).isNotNull()).select(
+    rows = pages.select(
         F.col(key).cast("long").alias("id"), _one_line(F.coalesce(F.col(url), F.lit(""))).alias("url"),
-        F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time"),
+        _utc(F.col(captured_at).cast("timestamp")).alias("time"),
         F.coalesce(F.col(payload), F.lit("")).alias("body"))
     rows = rows.withColumns({"digest": F.sha1(F.col("body").cast("binary")), "size": F.octet_length("body")})
     known = rows.where(F.col("size") >= revisit_bytes).select("id", "digest")
-    full = known.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("first"))
-    again = known.join(full.where("first < refers_to"), "digest").where("id < refers_to").select(
-        "id", "digest", "refers_to").distinct()
+    full = known.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("first"), F.count_if(F.col("id").isNull()).alias("unkeyed"))
+    again = known.join(full.where("first < refers_to or unkeyed > 0"), "digest").where("refers_to is not null and not id <=> refers_to").select(
+        F.col("id").alias("own"), F.col("digest").alias("same"), "refers_to").distinct()
     # Joined by id: the copies of a much repeated page go to many tasks.
-    rows = rows.join(again, ["id", "digest"], "left")
+    rows = rows.join(again, F.col("id").eqNullSafe(F.col("own")) & (F.col("digest") == F.col("same")), "left")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(_HTTP), F.col("size").cast("string"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("body")))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record = F.concat(
         F.lit(_mark(run)), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.coalesce(F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(">")),
+                                          F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         line("WARC-Target-URI", F.col("url")), line("WARC-Date", F.coalesce("time", F.lit(""))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(
@@ -166,7 +178,9 @@ class LoserTree:
 
 
 def _keys(table: pa.Table | pa.RecordBatch) -> list[tuple]:
-    return list(zip(*[table[c].to_pylist() for c in _ORDER], strict=True))
+    """Rows without an id stand first, as Spark sorts them."""
+    columns = (table[c].fill_null(_NO_ID) if c == "id" else table[c] for c in _ORDER)
+    return list(zip(*[c.to_pylist() for c in columns], strict=True))
 
 
 def _slices(splits: list[tuple]):
@@ -216,7 +230,7 @@ def capture_index(records: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame
     ranges = max(1, -(-n // range_rows))
     every = max(1, n // (ranges * KEYS_PER_RANGE))
     sample = [] if ranges == 1 else sorted(map(tuple, rows.where(
-        F.pmod(F.xxhash64(*_ORDER), F.lit(every)) == 0).select(*_ORDER).distinct().collect()))
+        F.pmod(F.xxhash64(*_ORDER), F.lit(every)) == 0).select(*_ORDER).fillna(_NO_ID, "id").distinct().collect()))
     splits = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
     return (rows.mapInArrow(_slices(splits), "part int, rows binary").groupBy("part")
             .applyInArrow(_merge, f"{_INDEX}, part int, place long"))

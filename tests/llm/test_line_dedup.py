@@ -68,6 +68,13 @@ def test_matches_every_run_of_every_document(spark):
     assert [r.text for r in delete_repeated_lines(table).orderBy("doc_id").collect()] == want
 
 
+def test_rows_without_a_key_pass_unchanged(spark):
+    text = "a line that is long enough to be cut where it comes again"
+    table = spark.createDataFrame([(None, text), (1, text), (2, text), (None, text), (1, text)], "doc_id long, text string")
+    got = [(r.doc_id, r.text, len(r.removed_runs)) for r in delete_repeated_lines(table).collect()]
+    assert sorted(got, key=str) == sorted([(None, text, 0), (None, text, 0), (1, text, 0), (1, text, 0), (2, "", 1)], key=str)
+
+
 def test_no_rows(spark):
     assert delete_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert delete_repeated_lines(spark.createDataFrame([(1, None)], "doc_id long, text string")).count() == 1

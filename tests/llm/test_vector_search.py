@@ -42,3 +42,19 @@ def test_few_or_no_rows(spark):
     one = spark.createDataFrame([(1, [1.0], "x"), (5, [2.0], "x")], SCHEMA)
     assert [tuple(r) for r in top_products(one, one.where("vec_id = 5")).collect()] == [(5, 1, 1, 131072)]
     assert top_products(one.limit(0), one.limit(0)).collect() == []
+
+
+def test_large_components_are_exact(spark):
+    rows = [(0, [1.0], "x"), (1, [300_000.0], "x"), (2, [400_000.0], "x"), (5, [2.0 ** 26], "x"), (9, [-3.0], "x")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    exact = [(r.vec_id, r.embedding, r.rank) for r in table.collect()]
+    assert sorted(map(tuple, top_products(table, table.where("vec_id % 5 = 0")).collect())) == expected(exact, 5)
+
+
+def test_scores_beyond_64_bits(spark):
+    """One that is not among the best does no harm; others are an error."""
+    table = spark.createDataFrame([(0, [-(2.0 ** 45)], "x"), (1, [2.0 ** 45], "x"), (2, [2.0 ** -8], "x")], SCHEMA)
+    query = table.where("vec_id = 0")
+    assert [tuple(r) for r in top_products(table, query, k=1).collect()] == [(0, 1, 2, -(2 ** 53))]
+    with pytest.raises(Exception, match="too large"):
+        top_products(table, query, k=2).collect()
