@@ -7,7 +7,9 @@ a run can be followed stage by stage and a lost executor repeats one at most.
 A stage takes ``(spark, docs, sf_dir)``: ``docs`` has the columns of the
 ``documents`` table, in which null texts count as empty, and ``sf_dir`` holds
 the tables that a stage learns from or compares with. Columns that a stage does
-not know pass through it unchanged, whatever their names.
+not know pass through it unchanged, whatever their names. Documents without an id
+are checked for toxic words and benchmark passages but never count as copies. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -49,9 +51,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones. Of
+    rows with one id and text one stays. Documents without an id all stay."""
     others = group_near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
