@@ -63,18 +63,20 @@ def streaming_votes_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                                f"{run}/checkpoint", file_glob="votes.parquet")
 
 
-def streaming_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    cfg = read_poll_config(spark, data_dir)
-    run = new_run_dir(spark, "listing-stream")
-    return load_listing_incrementally(spark, data_dir, cfg.page_url, f"{run}/store", f"{run}/checkpoint",
-                                      file_glob="listing_pages.parquet")
+def streaming_listing_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Follow the folder's page fetches as a stream; returns the stored votes.
 
+    Progress is kept within ``store``: another run with the same one goes on where
+    the last stopped. Without it, a new store is filled."""
+    store = store or new_run_dir(spark, "listing")
+    return load_listing_incrementally(spark, data_dir, read_poll_config(spark, data_dir).page_url, store, f"{store}/loads/progress",
+                                      file_glob="listing_pages*.parquet")
 
-def incremental_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    cfg = read_poll_config(spark, data_dir)
-    run = new_run_dir(spark, "listing-incremental")
-    return load_listing_incrementally(spark, data_dir, cfg.page_url, f"{run}/store", f"{run}/checkpoint",
-                                      file_glob="listing_pages.parquet")
+
+def incremental_listing_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the page fetches that are new since the last run on ``store``; returns
+    the stored votes, equal to a full load of all fetches seen so far."""
+    return streaming_listing_ingest(spark, data_dir, store)
 
 
 def live_top_climbs(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

@@ -117,6 +117,10 @@ class SnapshotStore:
         candidates = self.spark.read.schema(schemas.CANDIDATES).parquet(f"{self._dir(snapshot_id)}/candidates")
         return votes, candidates
 
+    def latest_with(self, name: str) -> str | None:
+        """The newest snapshot that holds the extra table ``name`` itself."""
+        return next((i for i in reversed(self.snapshot_ids()) if files.exists(self.spark, f"{self._dir(i)}/{name}/_SUCCESS")), None)
+
     def read_extra(self, name: str, schema: T.StructType, snapshot_id: str | None = None) -> DataFrame:
         snapshot_id = snapshot_id or self.latest_id()
         return self.spark.read.schema(schema).parquet(f"{self._dir(self._votes_from(snapshot_id))}/{name}")

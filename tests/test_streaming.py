@@ -5,14 +5,17 @@ everything that arrived."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from polltally.operators import posts as post_ops
 from polltally.operators import report
-from polltally.plans import loads, streams
+from polltally.plans import loads, storage, streams
+from polltally.sources.snapshot import SnapshotStore
 from polltally.sources.tables import read_candidates, read_listing_pages, read_poll_config, read_posts, read_votes
+from polltally.streaming import listing_load
 
 
 def _arrive(source_file, folder, name, order_col, parts):
@@ -77,10 +80,28 @@ def test_listing_stream_late_earlier_page(spark, data_root, scratch_dir):
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
     again = streams.load_listing_incrementally(spark, src, page_url, store, ckpt)
     assert again.count() == want.count()
-    from polltally.sources.snapshot import SnapshotStore
-    from polltally.streaming.listing_load import FETCHES, LOADED_FETCHES
-    ledger = SnapshotStore(spark, store).read_extra(FETCHES, LOADED_FETCHES)
-    assert ledger.select("page_id").distinct().count() == pages.select("page_id").distinct().count()
+    ledger = listing_load.loaded_fetches(SnapshotStore(spark, store))
+    assert ledger.count() == pages.select("page_id").distinct().count()
+
+
+def test_load_goes_on_after_a_repair(spark, data_root, scratch_dir):
+    """Named runs on one store: a load, a repair of keys, then a load of one new page."""
+    folder = os.path.join(data_root, "odd")
+    src, store = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "store")
+    os.makedirs(src)
+    shutil.copy(os.path.join(folder, "poll_config.parquet"), src)
+    table = pq.read_table(os.path.join(folder, "listing_pages.parquet"))
+    late = pc.ends_with(table.column("url"), "?page=2")
+    pq.write_table(table.filter(pc.invert(late)), os.path.join(src, "listing_pages.parquet"))
+    first = streams.incremental_listing_ingest(spark, src, store).count()
+    storage.unify_vote_keys(spark, src, store)
+    pq.write_table(table.filter(late), os.path.join(src, "listing_pages-2.parquet"))
+    final = streams.incremental_listing_ingest(spark, src, store)
+    want = loads.ingest_listing(spark, folder)
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    # The second load stored the posts of the new page only.
+    posts = spark.read.parquet(f"{store}/loads/posts").groupBy("load").count().orderBy("load").collect()
+    assert [r["count"] for r in posts] == [first, want.count() - first]
 
 
 def test_listing_stream_refetches(spark, scratch_dir):
