@@ -37,6 +37,11 @@ LEAST_RATIO = 12.0
 SAMPLE_TEXTS = 4_000
 
 
+def _characters(value: Column) -> Column:
+    """All characters, taken apart in one walk however long the string is."""
+    return F.filter(F.split(value, ""), lambda c: c != "")
+
+
 @dataclass(frozen=True)
 class RandomStrings:
     """Log-likelihood ratio of each step from one character to the next;
@@ -47,12 +52,11 @@ class RandomStrings:
     def of(self, value: Column) -> Column:
         """Sum of the ratios along a string of key characters."""
         table = F.lit(list(self.ratios))
-        state = lambda at: F.instr(F.lit(KEY_CHARACTERS), value.substr(at, F.lit(1)))
-        steps = F.sequence(F.lit(1), F.char_length(value))
+        states = F.transform(_characters(value), lambda c: F.instr(F.lit(KEY_CHARACTERS), c))
         start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("state"))
-        return F.aggregate(steps, start, lambda acc, i: F.struct(
-            (acc["sum"] + F.get(table, acc["state"] * _STATES + state(i))).alias("sum"),
-            state(i).alias("state")), lambda acc: acc["sum"])
+        return F.aggregate(states, start, lambda acc, state: F.struct(
+            (acc["sum"] + F.get(table, acc["state"] * _STATES + state)).alias("sum"),
+            state.alias("state")), lambda acc: acc["sum"])
 
 
 def train(samples: DataFrame, value: str = "value", secret: str = "secret") -> RandomStrings:
@@ -63,9 +67,8 @@ def train(samples: DataFrame, value: str = "value", secret: str = "secret") -> R
     """
     text = F.regexp_replace(F.col(value), r"[^A-Za-z0-9+/_=-]", "")
     known = samples.where(F.col(secret).isNotNull()).select(text.alias("v"), F.col(secret).alias("s")).where("v != ''")
-    steps = F.transform(F.sequence(F.lit(1), F.char_length("v")), lambda i: F.struct(
-        F.when(i > 1, F.col("v").substr(i - 1, F.lit(1))).otherwise("").alias("a"),
-        F.col("v").substr(i, F.lit(1)).alias("b")))
+    known = known.select("s", _characters(F.col("v")).alias("v"))
+    steps = F.zip_with(F.concat(F.array(F.lit("")), F.slice("v", 1, F.size("v") - 1)), "v", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     # At most one row for each label and pair of key characters.
     counts = known.select("s", F.explode(steps).alias("p")).groupBy("s", "p.a", "p.b").count().collect()
     state = {c: i + 1 for i, c in enumerate(KEY_CHARACTERS)} | {"": 0}

@@ -211,11 +211,10 @@ class Lattices:
 
     def draw_other(self, start: int, taken: list[tuple[tuple, float]], seeds: np.ndarray) -> tuple[tuple, float]:
         """A segmentation of one word that is none of ``taken`` (pieces, log)."""
-        node, log, pieces = int(start), 0.0, ()
+        node, log, pieces, here = int(start), 0.0, [], taken
         while node >= 0:
             lo, hi = int(self.first[node]), int(self.first[node + 1])
             logs, ids, to = self.logs[lo:hi].tolist(), self.piece[lo:hi].tolist(), self.to[lo:hi].tolist()
-            here = [(path, p) for path, p in taken if path[:len(pieces)] == pieces]
             shares = []
             for arc, piece in enumerate(ids):
                 gone = [(path, p) for path, p in here if path[len(pieces)] == piece] if here else []
@@ -226,8 +225,11 @@ class Lattices:
                 u, arc = u - shares[arc], arc + 1
             while not shares[arc] and any(shares):
                 arc -= 1
-            pieces, log, node = (*pieces, ids[arc]), log + logs[arc], to[arc]
-        return pieces, log
+            # Those of ``taken`` that begin with the pieces so far.
+            here = [(path, p) for path, p in here if path[len(pieces)] == ids[arc]]
+            pieces.append(ids[arc])
+            log, node = log + logs[arc], to[arc]
+        return tuple(pieces), log
 
 
 def _uniform(seeds: np.ndarray, step: int) -> np.ndarray:

@@ -3,9 +3,13 @@ made up for the test."""
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from polltally.llm.secret_scan import find_secrets, labelled_strings, train
 
 RULES = [
@@ -47,3 +51,25 @@ def test_random_strings_are_told_from_words(spark):
     for r in found.where("doc_id >= 1000").collect():
         assert [(s.kind, len(text[r.doc_id][s.start:s.past])) for s in r.secrets] == [("random", 32)]
     assert find_secrets(docs.limit(0), train(labelled_strings(docs.limit(0)))).count() == 0
+
+
+def test_likelihood_ratio_of_runs(spark):
+    """The models against counting steps one by one; one run is very long."""
+    rng = random.Random(9)
+    samples = [("aab", False), ("ab-c", False), ("Zz9", True), ("z9Z9", True), (None, True), ("x", None)]
+    model = train(spark.createDataFrame(samples, "value string, secret boolean"))
+    characters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+
+    def log(secret, steps):
+        seen = [p for v, s in samples if v and s is secret for p in zip(" " + v, v, strict=False)]
+        of = lambda a, b: 0.5 + seen.count((a, b))
+        return sum(math.log(of(a, b) / sum(of(a, c) for c in characters)) for a, b in steps)
+
+    values = ["Z9Z9", "aabc", "-"] + ["".join(rng.choice(characters) for _ in range(n)) for n in (30, 300)]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select("v", model.of(F.col("v")).alias("ratio")).collect()
+    for row in got:
+        steps = list(zip(" " + row.v, row.v, strict=False))
+        assert row.ratio == pytest.approx(log(True, steps) - log(False, steps))
+    # A made-up image in text form, without any space.
+    long = spark.createDataFrame([(1, "Z9" * 500_000)], "doc_id long, text string")
+    assert [tuple(s) for s in find_secrets(long, model).first().secrets] == [("random", 0, 1_000_000)]
