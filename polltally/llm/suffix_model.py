@@ -11,8 +11,9 @@ Fixed counts decide what is kept, so the tree grows with the training texts. It
 is never in one place: contexts and next words are tables in the shared folder.
 The logarithm of a text's probability is a sum over its word sequences, where a
 sequence adds what it changes as a context and as a context with a next word.
-So texts are scored by a join with one table, in which each part of the texts
-asks for a sequence once.
+So texts are scored in three steps: packs of texts list their distinct
+sequences, the slices of the tree answer with what each one adds, and each pack
+adds up the answers. Sequences and answers travel as sorted arrays, not as rows.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from polltally.llm import words
-from polltally.session import new_run_dir
+from polltally.llm.scratch import Scratch
 
 #: Longest context in words.
 DEPTH = 4
@@ -43,7 +46,9 @@ ADDED = 0.1
 END = np.uint64(0x5851F42D4C957F2D)
 _HELD = 2_000_000
 #: Bytes of text that are scored in one go.
-PART_BYTES = 8 << 20
+PACK_BYTES = 16 << 20
+#: Sequences in a slice of the tree, about.
+SLICE_CODES = 1 << 18
 _MOST_BITS = 28
 
 
@@ -142,27 +147,28 @@ class Sieve:
 class TextModel:
     """A suffix tree and the counts of all training words."""
 
-    counts: DataFrame    # code, n
-    contexts: DataFrame  # code, rest: log10 of what a shorter context's probability is scaled by
-    entries: DataFrame   # code, context, lower, log: log10 probability of the last word after the others
-    scores: DataFrame    # code, base, value: what a sequence adds to a text
+    scores: DataFrame    # slice, codes, counts, values: what each sequence adds to a text
+    slice_bits: int      # first bits of a code, which name its slice
     sieve: Sieve
     tokens: int
     scale: float         # what an added-up count is divided by
     depth: int
+    contexts: DataFrame | None = None  # code, rest: log10 of what a shorter context's probability is scaled by
+    entries: DataFrame | None = None   # code, log: log10 probability of the last word after the others
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _summed(((codes, codes) for batch in batches for _, codes, _ in _tokens(batch["t"])), ["code"])
 
 
-def _next_words(shared, length: int):
+def _next_words(contexts, lowers, length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
                 for _, codes, _ in _tokens(batch["t"]):
                     *_, (_, code, context, lower) = _sequences(codes, length + 1)
-                    kept = shared.value.passes(context)
+                    kept = np.flatnonzero(contexts.value.passes(context))
+                    kept = kept[lowers.value.passes(lower[kept])]
                     yield code[kept], context[kept], lower[kept]
 
         return _summed(found(), ["context", "lower"])
@@ -175,34 +181,49 @@ def _codes(contexts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(_code(context.to_numpy().view(np.uint64), lower.to_numpy().view(np.uint64)).view(np.int64))
 
 
-def learn(texts: DataFrame, text: str = "text", depth: int = DEPTH, least_context: int = LEAST_CONTEXT) -> TextModel:
-    """Learn from all rows of ``texts``; a null text counts as empty."""
-    spark = texts.sparkSession
-    folder = new_run_dir(spark, "suffix-model")
+def _slice(code: str, bits: int) -> Column:
+    return F.shiftrightunsigned(code, 64 - bits).cast("int").alias("slice")
+
+
+def _packed(group: pa.Table) -> pa.Table:
+    """A slice of the tree as one row of arrays, sorted by code."""
+    code, count, value = (group[x].to_numpy() for x in ("code", "n", "value"))
+    code = code.view(np.uint64)
+    order = np.argsort(code)
+    code, count, value = code[order], count[order], value[order]
+    first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+    arrays = code[first], np.add.reduceat(count, first), np.add.reduceat(value, first).astype(np.float32)
+    return pa.table({"slice": group["slice"][:1], **{k: pa.array([x.tobytes()], pa.binary()) for k, x in zip(
+        ("codes", "counts", "values"), arrays, strict=True)}})
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
 
+def learn(texts: DataFrame, text: str = "text", depth: int = DEPTH, least_context: int = LEAST_CONTEXT,
+          keep_tree: bool = False) -> TextModel:
+    """Learn from all rows of ``texts``; a null text counts as empty.
+    ``keep_tree`` leaves the contexts and next words as tables to look into."""
+    spark = texts.sparkSession
+    scratch = Scratch(spark, "suffix-model")
     body = texts.select(F.col(text).cast("string").alias("t"))
-    counts = stored(body.mapInArrow(_word_counts, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")), "words")
+    counts = scratch.store(body.mapInArrow(_word_counts, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     scale = tokens + ADDED * (distinct + 1)
 
     end = int(END.view(np.int64))
-    known = counts.select("code", "n", F.log10((F.col("n") + ADDED) / scale).alias("log"), (F.col("code") == end).alias("ended"))
+    known = counts.where(F.col("n") >= LEAST_NEXT).select(
+        "code", F.log10((F.col("n") + ADDED) / scale).alias("log"), (F.col("code") == end).alias("ended"))
     tried = counts.where(F.col("n") >= least_context).select("code", F.col("n").alias("total"))
     contexts = spark.createDataFrame([], "code bigint, rest double")
-    entries = spark.createDataFrame([], "code bigint, context bigint, lower bigint, log double, value double")
+    entries = spark.createDataFrame([], "code bigint, log float, value float")
     for length in range(1, depth + 1):
-        tried = stored(tried, f"{length}-tried")
+        tried = scratch.store(tried, f"{length}-tried")
         if tried.isEmpty():
             break
-        shared = spark.sparkContext.broadcast(Sieve(tried))
-        pairs = body.mapInArrow(_next_words(shared, length), "context bigint, lower bigint, n bigint")
-        pairs = stored(pairs.groupBy("context", "lower").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_NEXT), f"{length}-pairs")
-        # The same word after the shorter context is at least as frequent, so it is known.
-        pairs = stored(pairs.join(known.select(F.col("code").alias("lower"), F.col("log").alias("before"), "ended"), "lower"), f"{length}-before")
+        # A word is at least as frequent after the shorter context, so what is not known there is rare here.
+        shared = [spark.sparkContext.broadcast(Sieve(x)) for x in (tried, known)]
+        pairs = body.mapInArrow(_next_words(*shared, length), "context bigint, lower bigint, n bigint")
+        counted = scratch.store(pairs.groupBy("context", "lower").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_NEXT), f"{length}-counted")
+        pairs = scratch.store(counted.join(known.select(F.col("code").alias("lower"), F.col("log").alias("before"), "ended"), "lower"), f"{length}-pairs")
+        scratch.drop(f"{length}-counted")
         before = F.pow(F.lit(10.0), "before")
         weight = F.col("n") + SMOOTHING * before
         summed = pairs.groupBy("context").agg(F.sum(weight).alias("now"), F.sum(before).alias("before"),
@@ -210,70 +231,136 @@ def learn(texts: DataFrame, text: str = "text", depth: int = DEPTH, least_contex
         size = F.col("total") + SMOOTHING
         left, left_before = (F.greatest(1 - x, F.lit(1e-12)) for x in (F.col("now") / size, F.col("before")))
         apart = (F.col("apart") - F.col("now") * F.log(size)) / size + left * F.log(left / left_before)
-        kept = stored(summed.join(tried.withColumnRenamed("code", "context"), "context").where(apart >= DIVERGENCE).select(
+        kept = scratch.store(summed.join(tried.withColumnRenamed("code", "context"), "context").where(apart >= DIVERGENCE).select(
             "context", "total", F.log10(left / left_before).alias("rest")), f"{length}-contexts")
         log = F.log10(weight / size)
-        known = stored(pairs.join(kept, "context").select(
-            F.arrow_udf(_codes, "bigint")("context", "lower").alias("code"), "context", "lower", "n", log.alias("log"),
-            (log - F.col("before") - F.col("rest")).alias("value"), "ended"), f"{length}-entries")
+        common = (F.col("n") >= least_context) & ~F.col("ended")
+        known = scratch.store(pairs.join(kept, "context").select(
+            F.arrow_udf(_codes, "bigint")("context", "lower").alias("code"), F.when(common, F.col("lower")).alias("lower"), "n",
+            log.cast("float").alias("log"), (log - F.col("before") - F.col("rest")).cast("float").alias("value"), "ended"), f"{length}-entries")
+        scratch.drop(f"{length}-pairs", f"{length}-tried")
         contexts = contexts.unionByName(kept.select(F.col("context").alias("code"), "rest"))
-        entries = entries.unionByName(known.drop("n", "ended"))
-        tried = known.where((F.col("n") >= least_context) & ~F.col("ended")).join(
+        entries = entries.unionByName(known.select("code", "log", "value"))
+        tried = known.where("lower is not null").join(
             kept.select(F.col("context").alias("lower")), "lower", "left_semi").select("code", F.col("n").alias("total"))
 
-    base = F.log10((F.col("n") + ADDED) / scale)
-    none = F.lit(None).cast("double")
-    every = counts.select("code", base.alias("base"), base.alias("value")).unionByName(
-        contexts.select("code", none.alias("base"), F.col("rest").alias("value"))).unionByName(
-        entries.select("code", none.alias("base"), "value"))
-    scores = stored(every.groupBy("code").agg(F.max("base").alias("base"), F.sum("value").alias("value")), "scores")
-    return TextModel(counts, contexts, entries.drop("value"), scores, Sieve(scores), tokens, scale, depth)
+    none = F.lit(0).cast("bigint").alias("n")
+    every = counts.select("code", "n", F.lit(0.0).alias("value")).unionByName(
+        contexts.select("code", none, F.col("rest").alias("value"))).unionByName(
+        entries.select("code", none, F.col("value").cast("double").alias("value")))
+    sieve = Sieve(every.select("code"))
+    bits = max(1, (every.count() // SLICE_CODES).bit_length())
+    scores = scratch.store(every.withColumn("slice", _slice("code", bits)).groupBy("slice").applyInArrow(
+        _packed, "slice int, codes binary, counts binary, values binary"), "scores")
+    if keep_tree:
+        return TextModel(scores, bits, sieve, tokens, scale, depth, contexts, entries.drop("value"))
+    scratch.drop(*(scratch.made - {"scores"}))
+    return TextModel(scores, bits, sieve, tokens, scale, depth)
+
+
+def _packs(pack_bytes: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole rows, about ``pack_bytes`` of text in one compressed value."""
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                for part in held:
+                    stream.write_batch(part)
+            return pa.RecordBatch.from_arrays([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["rows"])
+
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["__t"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            row = 0
+            while row < len(ends):
+                done = int(ends[row - 1]) if row else 0
+                past = min(len(ends), int(np.searchsorted(ends, done + pack_bytes - size)) + 1)
+                held.append(batch.slice(row, past - row))
+                size += int(ends[past - 1]) - done
+                row = past
+                if size >= pack_bytes:
+                    yield packed()
+                    held, size = [], 0
+        if held:
+            yield packed()
+
+    return pack
+
+
+def _unpacked(rows: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all()
 
 
 def _looked_up(codes: np.ndarray, sieve: Sieve, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(place of the last word, code) of longer sequences that the tree may have."""
+    """(place of the last word, code) of the longer sequences that the tree may have."""
     for last, code, _, _ in _sequences(codes, depth + 1):
         kept = sieve.passes(code)
         yield last[kept], code[kept]
 
 
-def _asked(shared, depth: int):
+def _distinct(texts: pa.Array, sieve: Sieve, depth: int) -> np.ndarray:
+    """Sorted codes of all words and longer sequences that the tree may have."""
+    found = [np.unique(np.concatenate([codes[sieve.passes(codes)], *(c for _, c in _looked_up(codes, sieve, depth))]))
+             for _, codes, _ in _tokens(texts)]
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
+
+
+def _asked(shared, depth: int, bits: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct sequences of each part of the texts."""
+        """The distinct sequences of each pack, cut by slices of the tree."""
         for batch in batches:
-            parts = batch["part"].to_numpy()
-            edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]])) if len(parts) else parts
-            for lo, hi in zip(edges, edges[1:], strict=False):
-                found = [np.unique(np.concatenate([codes[shared.value.passes(codes)], *(c for _, c in _looked_up(codes, shared.value, depth))]))
-                         for _, codes, _ in _tokens(batch["t"][lo:hi])]
-                found = np.unique(np.concatenate(found))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), parts[lo])), pa.array(found.view(np.int64))], ["part", "code"])
+            for pack, rows in zip(batch["pack"], batch["rows"], strict=True):
+                codes = _distinct(_unpacked(rows)["__t"], shared.value, depth)
+                at = (codes >> np.uint64(64 - bits)).astype(np.int32)
+                first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else at
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([pack.as_py()] * len(first), pa.int64()), pa.array(at[first], pa.int32()),
+                     pa.array([codes[a:b].tobytes() for a, b in zip(first, [*first[1:], len(codes)], strict=True)] if len(at) else [],
+                              pa.binary())], ["pack", "slice", "codes"])
 
     return ask
 
 
-def _scorer(shared, depth: int, unseen: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        table = known["code"].to_numpy().view(np.uint64)
-        order = np.argsort(table)
-        table, base, value = table[order], known["base"].to_numpy()[order], known["value"].to_numpy()[order]
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Count and value of each code that is asked for, in the same order; a
+    sequence that the tree lacks has none of both."""
+    arrays = [np.frombuffer(known[k][0].as_buffer() if len(known) else b"", t) for k, t in (
+        ("codes", np.uint64), ("counts", np.int64), ("values", np.float32))]
+    counts, values = [], []
+    for codes in asked["codes"]:
+        at, found = _find(arrays[0], np.frombuffer(codes.as_buffer(), np.uint64))
+        for out, table in ((counts, arrays[1]), (values, arrays[2])):
+            own = np.zeros(len(at), table.dtype)
+            own[found] = table[at[found]]
+            out.append(own.tobytes())
+    return pa.table({"pack": asked["pack"], "slice": asked["slice"], "counts": pa.array(counts, pa.binary()), "values": pa.array(values, pa.binary())})
+
+
+def _scorer(shared, depth: int, scale: float, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(packs: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _unpacked(packs["rows"][0])
+        answers = answers.sort_by("slice")
+        counts, values = (np.frombuffer(b"".join(answers[k].to_pylist()), t) for k, t in (("counts", np.int64), ("values", np.float32)))
+        table = _distinct(rows["__t"], shared.value, depth)
         out = [np.empty((4, 0))]
-        for _, codes, bounds in _tokens(texts["t"].combine_chunks()) if len(texts) else ():
+        for _, codes, bounds in _tokens(rows["__t"]):
             at, found = _find(table, codes)
-            own, full = np.full(len(codes), unseen), np.full(len(codes), unseen)
-            own[found], full[found] = base[at[found]], value[at[found]]
+            n, full = np.zeros(len(codes), np.int64), np.zeros(len(codes))
+            n[found], full[found] = counts[at[found]], values[at[found]]
+            own = np.log10((n + ADDED) / scale)
+            full += own
             for last, code in _looked_up(codes, shared.value, depth):
-                at, there = _find(table, code)
-                full[last[there]] += value[at[there]]
-            out.append(np.stack([np.diff(bounds), *(np.add.reduceat(x, bounds[:-1]) for x in (found.astype(np.int64), own, full))]))
+                full[last] += values[np.searchsorted(table, code)]
+            out.append(np.stack([np.diff(bounds), *(np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), own, full))]))
         size, seen, own, full = np.concatenate(out, axis=1)
-        return pa.table({"__row": texts["row"].cast(pa.int64()), "n_tokens": size.astype(np.int64), "n_known": seen.astype(np.int64),
-                         "base_score": own, "score": full})
+        return pa.table([*(rows[x] for x in names), size.astype(np.int64), seen.astype(np.int64), own, full],
+                        [*names, "n_tokens", "n_known", "base_score", "score"])
 
     return score
 
 
-def score_texts(documents: DataFrame, model: TextModel, text: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
+def score_texts(documents: DataFrame, model: TextModel, text: str = "text", pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Add what the model says of each whole text.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case,
@@ -284,18 +371,16 @@ def score_texts(documents: DataFrame, model: TextModel, text: str = "text", part
     too; columns of these names are replaced.
     """
     spark = documents.sparkSession
-    folder = new_run_dir(spark, "text-scores")
-    framed = documents.withColumn("__t", F.col(text).cast("string")).withColumn("__row", F.monotonically_increasing_id())
-    framed.drop(text, "n_tokens", "n_known", "base_score", "score").write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    mean = rows.agg(F.avg(F.coalesce(F.octet_length("__t"), F.lit(0)))).first()[0] or 0
-    # Neighbouring rows form a part, so each task finds whole parts.
-    bits = max(0, int(part_bytes / (mean + 1)).bit_length() - 1)
-    texts = rows.select(F.shiftright("__row", bits).alias("part"), F.col("__row").alias("row"), F.col("__t").alias("t"))
+    scratch = Scratch(spark, "text-scores")
+    others = documents.drop(text, "n_tokens", "n_known", "base_score", "score")
+    framed = documents.withColumn("__t", F.col(text).cast("string")).select(*others.columns, "__t")
+    packs = scratch.store(framed.mapInArrow(_packs(pack_bytes), "rows binary").select(
+        F.monotonically_increasing_id().alias("pack"), "rows"), "packs")
     shared = spark.sparkContext.broadcast(model.sieve)
-    asked = texts.select("part", "t").mapInArrow(_asked(shared, model.depth), "part bigint, code bigint")
-    known = asked.join(model.scores, "code")
-    unseen = float(np.log10(ADDED / model.scale))
-    scored = texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        _scorer(shared, model.depth, unseen), "__row bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return rows.drop("__t").join(scored, "__row").drop("__row")
+    asked = packs.mapInArrow(_asked(shared, model.depth, model.slice_bits), "pack bigint, slice int, codes binary")
+    answers = scratch.store(asked.groupBy("slice").cogroup(model.scores.groupBy("slice")).applyInArrow(
+        _answer, "pack bigint, slice int, counts binary, values binary"), "answers")
+    added = "n_tokens bigint, n_known bigint, base_score double, score double"
+    schema = StructType([*others.schema, *StructType.fromDDL(added)])
+    return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
+        _scorer(shared, model.depth, model.scale, others.columns), schema)

@@ -72,7 +72,7 @@ def joined(sequence):
 
 def test_probabilities_add_up_and_make_the_score(spark, rows):
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    model = learn(table)
+    model = learn(table, keep_tree=True)
     unsigned = lambda x: x % 2**64
     rest = {unsigned(r.code): r.rest for r in model.contexts.collect()}
     logs = {unsigned(r.code): r.log for r in model.entries.collect()}
@@ -97,8 +97,8 @@ def test_probabilities_add_up_and_make_the_score(spark, rows):
         assert sum(10 ** log(context, w) for w in [*count, 0]) == pytest.approx(1)
 
     text = dict(rows)
-    for part_bytes in (100, 1 << 23):
-        for r in score_texts(table, model, part_bytes=part_bytes).collect():
+    for pack_bytes in (100, 1 << 23):
+        for r in score_texts(table, model, pack_bytes=pack_bytes).collect():
             codes = [hashed(None), *(hashed(w) for w in tokens(text[r.doc_id]))]
             assert r.score == pytest.approx(sum(log(tuple(codes[max(0, i - 4):i]), codes[i]) for i in range(1, len(codes))))
 
