@@ -49,6 +49,8 @@ _HELD = 2_000_000
 PACK_BYTES = 16 << 20
 #: Sequences in a slice of the tree, about.
 SLICE_CODES = 1 << 18
+#: Training tokens for each slice in which next words are counted, about.
+SLICE_TOKENS = 1 << 20
 _MOST_BITS = 28
 
 
@@ -63,33 +65,35 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, codes, at + np.arange(len(at))
 
 
-def _summed(values: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """``names`` and ``n``: how often each row comes, added up within a task.
-    The first of ``values`` identifies a row; the others are the columns."""
-    held: list[tuple[np.ndarray, ...]] = []
+def _unique(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct codes in order, how often each comes). Sorting plain integers
+    is many times faster than finding their order, or hashing them."""
+    codes = np.sort(codes)
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.empty(0, np.int64)
+    return codes[first], np.diff(first, append=len(codes))
+
 
-    def joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        n, key, *columns = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.argsort(key)
-        key = key[order]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        return np.add.reduceat(n[order], first), key[first], *(c[order[first]] for c in columns)
+def _joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Add up the counts, which come first, of equal codes, which come second."""
+    n, key, *columns = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return np.add.reduceat(n[order], first), key[first], *(c[order[first]] for c in columns)
 
-    def batch() -> pa.RecordBatch:
-        n, _, *columns = held[0]
-        return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
 
+def _summed(values: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Counts, codes and further columns, added up within a task."""
+    held: list[tuple[np.ndarray, ...]] = []
     for part in values:
         if len(part[0]):
-            held.append(joined([(np.ones(len(part[0]), np.int64), *part)]))
+            held.append(_joined([part]))
         if sum(len(x[0]) for x in held) > _HELD:
-            held = [joined(held)]
+            held = [_joined(held)]
             if len(held[0][0]) > _HELD // 2:
-                yield batch()
-                held = []
+                yield held.pop()
     if held:
-        held = [joined(held)]
-        yield batch()
+        yield _joined(held)
 
 
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,24 +162,48 @@ class TextModel:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(((codes, codes) for batch in batches for _, codes, _ in _tokens(batch["t"])), ["code"])
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for _, codes, _ in _tokens(batch["t"]):
+                codes, n = _unique(codes)
+                yield n, codes, codes
 
+    for n, codes, _ in _summed(found()):
+        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
-def _next_words(contexts, lowers, length: int):
+
+def _next_words(contexts, lowers, length: int, bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Contexts with a next word, as arrays for each slice of their codes."""
         def found() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
                 for _, codes, _ in _tokens(batch["t"]):
                     *_, (_, code, context, lower) = _sequences(codes, length + 1)
                     kept = np.flatnonzero(contexts.value.passes(context))
                     kept = kept[lowers.value.passes(lower[kept])]
-                    yield code[kept], context[kept], lower[kept]
+                    yield np.ones(len(kept), np.int64), code[kept], context[kept], lower[kept]
 
-        return _summed(found(), ["context", "lower"])
+        for n, code, context, lower in _summed(found()):
+            at = (code >> np.uint64(64 - bits)).astype(np.int32)
+            first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+            for a, b in zip(first, [*first[1:], len(at)], strict=True):
+                # Equal contexts side by side take little room in the shuffle.
+                order = a + np.argsort(context[a:b])
+                yield pa.RecordBatch.from_arrays([pa.array(at[a:a + 1]), *(pa.array([x[order].tobytes()], pa.binary())
+                                                                           for x in (context, lower, n))], ["slice", "context", "lower", "n"])
 
     return count
 
 
+def _repeated(group: pa.Table) -> pa.Table:
+    """The contexts with a next word of one slice that come often enough."""
+    context, lower, n = (np.frombuffer(b"".join(group[k].to_pylist()), t) for k, t in (
+        ("context", np.uint64), ("lower", np.uint64), ("n", np.int64)))
+    n, _, context, lower = _joined([(n, _code(context, lower), context, lower)])
+    often = n >= LEAST_NEXT
+    return pa.table({"context": context[often].view(np.int64), "lower": lower[often].view(np.int64), "n": n[often]})
+
+
 def _codes(contexts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for context, lower in contexts:
         yield pa.array(_code(context.to_numpy().view(np.uint64), lower.to_numpy().view(np.uint64)).view(np.int64))
@@ -212,6 +240,7 @@ def learn(texts: DataFrame, text: str = "text", depth: int = DEPTH, least_contex
     known = counts.where(F.col("n") >= LEAST_NEXT).select(
         "code", F.log10((F.col("n") + ADDED) / scale).alias("log"), (F.col("code") == end).alias("ended"))
     tried = counts.where(F.col("n") >= least_context).select("code", F.col("n").alias("total"))
+    bits = max(1, (tokens // SLICE_TOKENS).bit_length())
     contexts = spark.createDataFrame([], "code bigint, rest double")
     entries = spark.createDataFrame([], "code bigint, log float, value float")
     for length in range(1, depth + 1):
@@ -220,8 +249,8 @@ def learn(texts: DataFrame, text: str = "text", depth: int = DEPTH, least_contex
             break
         # A word is at least as frequent after the shorter context, so what is not known there is rare here.
         shared = [spark.sparkContext.broadcast(Sieve(x)) for x in (tried, known)]
-        pairs = body.mapInArrow(_next_words(*shared, length), "context bigint, lower bigint, n bigint")
-        counted = scratch.store(pairs.groupBy("context", "lower").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_NEXT), f"{length}-counted")
+        pairs = body.mapInArrow(_next_words(*shared, length, bits), "slice int, context binary, lower binary, n binary")
+        counted = scratch.store(pairs.groupBy("slice").applyInArrow(_repeated, "context bigint, lower bigint, n bigint"), f"{length}-counted")
         pairs = scratch.store(counted.join(known.select(F.col("code").alias("lower"), F.col("log").alias("before"), "ended"), "lower"), f"{length}-pairs")
         scratch.drop(f"{length}-counted")
         before = F.pow(F.lit(10.0), "before")
@@ -301,9 +330,9 @@ def _looked_up(codes: np.ndarray, sieve: Sieve, depth: int) -> Iterator[tuple[np
 
 def _distinct(texts: pa.Array, sieve: Sieve, depth: int) -> np.ndarray:
     """Sorted codes of all words and longer sequences that the tree may have."""
-    found = [np.unique(np.concatenate([codes[sieve.passes(codes)], *(c for _, c in _looked_up(codes, sieve, depth))]))
+    found = [_unique(np.concatenate([codes[sieve.passes(codes)], *(c for _, c in _looked_up(codes, sieve, depth))]))[0]
              for _, codes, _ in _tokens(texts)]
-    return np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
+    return _unique(np.concatenate([np.empty(0, np.uint64), *found]))[0]
 
 
 def _asked(shared, depth: int, bits: int):
