@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from polltally.session import new_run_dir
@@ -9,6 +12,17 @@ from polltally.session import new_run_dir
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that are built and run inside leave no shuffle files behind."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 class Scratch:
     """Steps of one run, stored so that a lost executor costs one step at most.
 
@@ -20,13 +34,9 @@ class Scratch:
         self.spark, self.folder, self.made = spark, new_run_dir(spark, label), set()
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        conf, path = self.spark.conf, f"{self.folder}/{name}"
-        before = conf.get(_FREE_SHUFFLES)
-        conf.set(_FREE_SHUFFLES, "true")
-        try:
+        path = f"{self.folder}/{name}"
+        with freed_shuffles(self.spark):
             df.write.option("compression", "zstd").parquet(path)
-        finally:
-            conf.set(_FREE_SHUFFLES, before)
         self.made.add(name)
         return self.spark.read.parquet(path)
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polltally.llm import words
-from polltally.llm.scratch import Scratch
+from polltally.llm.scratch import Scratch, freed_shuffles
 
 #: Longest context in words.
 DEPTH = 4
@@ -126,24 +126,36 @@ def _sequences(codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np
 
 
 class Sieve:
-    """Tells most codes that a table lacks. Its size is bounded; where it is
-    crowded, more codes pass and are left to the join with the table."""
+    """Tells most codes that a table lacks, by two bits for each code. Its size is
+    bounded; where it is crowded, more codes pass and are left to the join with
+    the table."""
 
     def __init__(self, codes: DataFrame):
         self.bits = bits = min(_MOST_BITS, max(16, (16 * codes.count()).bit_length()))
 
         def fill(group: pa.Table) -> pa.Table:
             held = np.zeros(1 << bits - 8, dtype=bool)
-            held[(group["code"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)) & np.uint64(len(held) - 1)] = True
+            code, within = group["code"].to_numpy().view(np.uint64), np.uint64(len(held) - 1)
+            held[code >> np.uint64(64 - bits) & within] = True
+            held[code & within] = True
             return pa.table({"slice": group["slice"][:1], "held": pa.array([np.packbits(held).tobytes()], pa.binary())})
 
-        sliced = codes.select("code", F.shiftrightunsigned("code", 56).cast("int").alias("slice"))
         self.held = np.zeros((256, 1 << bits - 11), np.uint8)
-        for row in sliced.groupBy("slice").applyInArrow(fill, "slice int, held binary").toArrow().to_pylist():
-            self.held[row["slice"]] = np.frombuffer(row["held"], np.uint8)
+        with freed_shuffles(codes.sparkSession):
+            sliced = codes.select("code", F.shiftrightunsigned("code", 56).cast("int").alias("slice"))
+            for row in sliced.groupBy("slice").applyInArrow(fill, "slice int, held binary").toArrow().to_pylist():
+                self.held[row["slice"]] = np.frombuffer(row["held"], np.uint8)
 
     def passes(self, codes: np.ndarray) -> np.ndarray:
-        at = (codes >> np.uint64(64 - self.bits)).astype(np.int64)
+        at = codes >> np.uint64(64 - self.bits)
+        out = self._set(at)
+        left = np.flatnonzero(out)
+        within = np.uint64((1 << self.bits - 8) - 1)
+        out[left] = self._set(at[left] & ~within | codes[left] & within)
+        return out
+
+    def _set(self, at: np.ndarray) -> np.ndarray:
+        at = at.astype(np.int64)
         return (self.held.ravel()[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -335,6 +347,16 @@ def _distinct(texts: pa.Array, sieve: Sieve, depth: int) -> np.ndarray:
     return _unique(np.concatenate([np.empty(0, np.uint64), *found]))[0]
 
 
+def _thin(codes: np.ndarray) -> bytes:
+    """Sorted codes as their distances, first bytes first, which compress well."""
+    return np.diff(codes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _full(thin: pa.Scalar) -> np.ndarray:
+    distances = np.frombuffer(thin.as_buffer(), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(distances).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _asked(shared, depth: int, bits: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct sequences of each pack, cut by slices of the tree."""
@@ -345,7 +367,7 @@ def _asked(shared, depth: int, bits: int):
                 first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else at
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([pack.as_py()] * len(first), pa.int64()), pa.array(at[first], pa.int32()),
-                     pa.array([codes[a:b].tobytes() for a, b in zip(first, [*first[1:], len(codes)], strict=True)] if len(at) else [],
+                     pa.array([_thin(codes[a:b]) for a, b in zip(first, [*first[1:], len(codes)], strict=True)] if len(at) else [],
                               pa.binary())], ["pack", "slice", "codes"])
 
     return ask
@@ -358,7 +380,7 @@ def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         ("codes", np.uint64), ("counts", np.int64), ("values", np.float32))]
     counts, values = [], []
     for codes in asked["codes"]:
-        at, found = _find(arrays[0], np.frombuffer(codes.as_buffer(), np.uint64))
+        at, found = _find(arrays[0], _full(codes))
         for out, table in ((counts, arrays[1]), (values, arrays[2])):
             own = np.zeros(len(at), table.dtype)
             own[found] = table[at[found]]
