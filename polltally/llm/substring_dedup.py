@@ -38,7 +38,9 @@ _REACH = LENGTH - PIECE + 1
 #: Bytes of text in a part of the documents, and sorted in one go.
 TASK_BYTES = 8 << 20
 _SORT_BYTES = 2 << 20
-_AT = np.uint64(27)  # bits of a position in a block; a single text can have 128 MB
+_AT = np.uint64(27)  # bits of a position in a stretch
+#: Bytes whose anchors are found in one go; a longer text is taken in stretches.
+STRETCH_BYTES = 1 << 26
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _POWERS = np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * LENGTH, _BASE)]), dtype=np.uint64)
 _INVERSE = np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * LENGTH, np.uint64(pow(int(_BASE), -1, 1 << 64)))]), dtype=np.uint64)
@@ -51,8 +53,18 @@ _TEXTS = ("bucket int, part int, marks binary, keys binary, rows binary, starts
 _SPANS = "part int, rows binary, first binary, past binary"
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(hash, place, first string, strings) of the anchors of a block of texts."""
+def _anchors(data: np.ndarray, offsets: np.ndarray, stretch: int = STRETCH_BYTES) -> tuple[np.ndarray, ...]:
+    """(hash, place, first string, strings) of the anchors of a block of texts.
+    Each string starts in one stretch, which reaches on to the string's end."""
+    found = []
+    for lo in range(0, max(1, len(data)), stretch):
+        hi = min(len(data), lo + stretch + LENGTH - 1)
+        hashed, place, first, count = _stretch_anchors(data[lo:hi], np.clip(offsets, lo, hi) - lo)
+        found.append((hashed, place + lo, first + lo, count))
+    return found[0] if len(found) == 1 else tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _stretch_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     none = np.empty(0, np.int64)
     ends = np.repeat(offsets[1:], np.diff(offsets))
     if len(data) < LENGTH:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from polltally.llm.substring_dedup import LENGTH, Suffixes, remove_repeated_strings
+from polltally.llm.substring_dedup import LENGTH, Suffixes, _anchors, remove_repeated_strings
 
 
 def expected(rows):
@@ -72,3 +72,19 @@ def test_suffix_sort():
     order = Suffixes(text, begins, sizes).sort(begins, group)
     part = [text[b:b + LENGTH].tobytes() for b in begins]
     assert order.tolist() == sorted(range(60), key=lambda i: (group[i], part[i], i))
+
+
+def test_strings_keep_their_anchors_when_a_text_is_taken_in_stretches():
+    rng = np.random.default_rng(16)
+    data = rng.integers(97, 100, 3_000).astype(np.uint8)
+    offsets = np.array([0, 0, 30, 80, 2_500, 2_549, 3_000])
+
+    def by_string(stretch):
+        found = zip(*_anchors(data, offsets, stretch), strict=True)
+        rows = [(first + i, int(name), place) for name, place, first, count in found for i in range(count)]
+        assert len({r[0] for r in rows}) == len(rows)
+        return sorted(rows)
+
+    whole = by_string(1 << 20)
+    assert len(whole) == sum(max(0, n - LENGTH + 1) for n in np.diff(offsets))
+    assert all(by_string(stretch) == whole for stretch in (1, 49, 50, 777, 2_999, 3_000))
