@@ -104,6 +104,25 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == wanted
 
 
+class _Places:
+    """Places in a sorted table of codes. Codes are spread evenly, so their first
+    bits lead next to the place, which is many times faster than a binary search."""
+
+    def __init__(self, table: np.ndarray):
+        bits = max(1, len(table).bit_length())
+        self.table, self.shift = np.append(table, ~np.uint64(0)), np.uint64(64 - bits)
+        self.first = np.concatenate([[0], np.cumsum(np.bincount((table >> self.shift).astype(np.int64), minlength=1 << bits))]).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, found) of values, as by a binary search."""
+        at = self.first[(wanted >> self.shift).astype(np.int64)]
+        left = np.flatnonzero(self.table[at] < wanted)
+        while len(left):
+            at[left] += 1
+            left = left[self.table[at[left]] < wanted[left]]
+        return at, (self.table[at] == wanted) & (at < len(self.table) - 1)
+
+
 def _code(context: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Code of a word sequence, from the codes without its last and its first word."""
     return words.mix(words.mix(context + words._M1) + lower)
@@ -393,16 +412,16 @@ def _scorer(shared, depth: int, scale: float, names: list[str]) -> Callable[[pa.
         rows = _unpacked(packs["rows"][0])
         answers = answers.sort_by("slice")
         counts, values = (np.frombuffer(b"".join(answers[k].to_pylist()), t) for k, t in (("counts", np.int64), ("values", np.float32)))
-        table = _distinct(rows["__t"], shared.value, depth)
+        places = _Places(_distinct(rows["__t"], shared.value, depth))
         out = [np.empty((4, 0))]
         for _, codes, bounds in _tokens(rows["__t"]):
-            at, found = _find(table, codes)
+            at, found = places.find(codes)
             n, full = np.zeros(len(codes), np.int64), np.zeros(len(codes))
             n[found], full[found] = counts[at[found]], values[at[found]]
             own = np.log10((n + ADDED) / scale)
             full += own
             for last, code in _looked_up(codes, shared.value, depth):
-                full[last] += values[np.searchsorted(table, code)]
+                full[last] += values[places.find(code)[0]]
             out.append(np.stack([np.diff(bounds), *(np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), own, full))]))
         size, seen, own, full = np.concatenate(out, axis=1)
         return pa.table([*(rows[x] for x in names), size.astype(np.int64), seen.astype(np.int64), own, full],

@@ -10,10 +10,11 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from polltally.llm import words
-from polltally.llm.suffix_model import END, _code, learn, score_texts
+from polltally.llm.suffix_model import END, _code, _full, _Places, _thin, learn, score_texts
 
 
 def tokens(text):
@@ -117,3 +118,14 @@ def test_nothing_to_learn_from(spark):
     got = score_texts(docs, learn(docs.limit(0))).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known) for r in got] == [(3, 0), (1, 0)] and got[1].score == pytest.approx(0)
     assert score_texts(docs.limit(0), learn(docs)).collect() == []
+
+
+def test_places_and_thin_codes():
+    rng = np.random.default_rng(14)
+    last = 2**64 - 1
+    for table in ([], [last], [0, 5, last], rng.integers(0, last, 5_000, np.uint64, endpoint=True), np.arange(3_000)):
+        table = np.unique(np.array(table, np.uint64))
+        assert _full(pa.scalar(_thin(table))).tolist() == table.tolist()
+        wanted = np.concatenate([table, table + np.uint64(1), np.array([0, 7, last], np.uint64)])
+        at, found = _Places(table).find(wanted)
+        assert found.tolist() == np.isin(wanted, table).tolist() and (table[at[found]] == wanted[found]).all()
