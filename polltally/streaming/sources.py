@@ -11,16 +11,15 @@ def table_stream(spark: SparkSession, folder: str, table: str, file_glob: str |
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one table from ``folder``.
 
-    ``file_glob`` restricts the files read (for example ``votes*.parquet`` in
-    a folder holding several tables); new matching files are picked up as
-    they appear.
+    ``file_glob`` restricts what is read (for example ``votes*.parquet`` in a
+    folder holding several tables). A match is a file or a folder of files, as
+    Spark writes tables; new files of either kind are picked up as they appear.
     """
     reader = spark.readStream.schema(schemas.BY_NAME[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # In braces a plain name is a pattern too, so it is looked up anew for each batch.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 def run_once(query) -> None:

@@ -104,6 +104,31 @@ def test_load_goes_on_after_a_repair(spark, data_root, scratch_dir):
     assert [r["count"] for r in posts] == [first, want.count() - first]
 
 
+def _as_folder(source_file, target, parts=3):
+    """The rows of a table as Spark writes them: a folder of part files."""
+    os.makedirs(target)
+    table = pq.read_table(source_file)
+    size = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * size, size), os.path.join(target, f"part-{i:05d}.parquet"))
+
+
+def test_incremental_load_of_a_table_in_a_folder(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "odd")
+    src, store = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "store")
+    pages = os.path.join(src, "listing_pages.parquet")
+    _as_folder(os.path.join(folder, "listing_pages.parquet"), pages)
+    shutil.copy(os.path.join(folder, "poll_config.parquet"), src)
+    late = os.path.join(scratch_dir, "late.parquet")
+    shutil.move(os.path.join(pages, "part-00001.parquet"), late)
+    first = streams.incremental_listing_ingest(spark, src, store).count()
+    shutil.copy(late, os.path.join(pages, "part-00003.parquet"))
+    final = streams.incremental_listing_ingest(spark, src, store)
+    want = loads.ingest_listing(spark, folder)
+    assert 0 < first < want.count()
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+
+
 def test_listing_stream_refetches(spark, scratch_dir):
     """A newer fetch replaces a page, an older one arriving later does not."""
     from datetime import datetime, timezone
