@@ -5,7 +5,7 @@ Plan of the load:
 1. scan the fetches with a fixed schema and read the page number from the URL;
 2. find the latest fetch of each page from ids and times alone, then move the
    HTML of those fetches only;
-3. parse those in Python workers (``mapInArrow``), keeping only the three
+3. parse those in Python workers, a few pages at a time, keeping only the three
    element lists, which are much smaller than the HTML;
 4. accept pages with status 200 and lists of equal length, quarantine the
    rest with a reason;
@@ -18,7 +18,6 @@ Plan of the load:
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,12 +29,11 @@ from polltally.operators.posts import to_votes
 from polltally.operators.sequence import running_total
 from polltally.session import shared_dir, shuffle_partitions
 
-_AUTHOR_ARROW = pa.struct([("name", pa.string()), ("twitter_id", pa.string())])
-_LIST_FIELDS = [
+_LISTS = T.StructType([
     T.StructField("bodies", T.ArrayType(T.StringType())),
     T.StructField("authors", T.ArrayType(schemas.AUTHOR)),
     T.StructField("times", T.ArrayType(T.StringType())),
-]
+])
 
 
 _PAGE = r"^[^?#]*\?(?:[^#]*?&)?page=([^&#]*)"
@@ -57,56 +55,23 @@ def scan_pages(pages: DataFrame) -> DataFrame:
                         "url", "fetched_at", "status", "html")
 
 
-def _parse_batches(batches, keep: list[str], out_schema: pa.Schema):
-    for batch in batches:
-        bodies, authors, times = [], [], []
-        for html in batch.column("html").to_pylist():
-            if html is None:
-                bodies.append(None)
-                authors.append(None)
-                times.append(None)
-                continue
-            b, a, t = page_elements(html)
-            bodies.append(b)
-            authors.append([{"name": n, "twitter_id": h} for n, h in a])
-            times.append(t)
-        columns = [batch.column(name) for name in keep] + [
-            pa.array(bodies, pa.list_(pa.string())),
-            pa.array(authors, pa.list_(_AUTHOR_ARROW)),
-            pa.array(times, pa.list_(pa.string())),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, schema=out_schema)
+def _page_lists(html: str | None):
+    return None if html is None else page_elements(html)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the page's three element lists.
 
     Only pages with status 200 and some HTML are parsed; the lists of the
-    others are null. Columns are pruned before the Python worker, so it only
-    receives what it passes back.
+    others are null. Pages reach the parser in pickled batches of a hundred
+    rows. Arrow batches hold thousands, so a task's memory would grow with
+    the pages that it gets.
     """
     keep = [c for c in pages.columns if c != "html"]
-    prepared = pages.select(*keep, F.when(F.col("status") == 200, F.col("html")).alias("html"))
-    out = T.StructType([pages.schema[c] for c in keep] + _LIST_FIELDS)
-    arrow_schema = pa.schema(
-        [pa.field(f.name, _arrow_type(f.dataType)) for f in out.fields])
-    return prepared.mapInArrow(lambda it: _parse_batches(it, keep, arrow_schema), out)
-
-
-def _arrow_type(dt: T.DataType) -> pa.DataType:
-    if isinstance(dt, T.LongType):
-        return pa.int64()
-    if isinstance(dt, T.IntegerType):
-        return pa.int32()
-    if isinstance(dt, T.StringType):
-        return pa.string()
-    if isinstance(dt, T.TimestampType):
-        return pa.timestamp("us", tz="UTC")
-    if isinstance(dt, T.ArrayType):
-        return pa.list_(_arrow_type(dt.elementType))
-    if isinstance(dt, T.StructType):
-        return pa.struct([(f.name, _arrow_type(f.dataType)) for f in dt.fields])
-    raise TypeError(f"no Arrow type for {dt}")
+    # Spark would repeat a deterministic function in each filter on its result.
+    lists = F.udf(_page_lists, _LISTS, useArrow=False).asNondeterministic()
+    parsed = pages.select(*keep, lists(F.when(F.col("status") == 200, F.col("html"))).alias("__lists"))
+    return parsed.select(*keep, "__lists.*")
 
 
 def extract_bodies(pages: DataFrame) -> DataFrame:

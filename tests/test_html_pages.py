@@ -3,7 +3,9 @@ load on small fetch tables built here. All markup is made up for the test."""
 
 from __future__ import annotations
 
+import glob
 import html as html_lib
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -130,3 +132,27 @@ def test_rendered_votes_come_back(spark):
     got = page_ops.pages_to_votes(page_ops.checked_latest_pages(_fetches(spark, pages)), URL)
     expected = want.withColumn("comment", F.regexp_replace("comment", "%0D%0A ", "%0D%0A"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def _worker_peaks() -> dict[str, int]:
+    """Peak MB of every Python worker by process id."""
+    peaks = {}
+    for folder in glob.glob("/proc/[0-9]*"):
+        try:
+            with open(f"{folder}/cmdline", "rb") as command, open(f"{folder}/status") as status:
+                if b"pyspark.daemon" in command.read():
+                    peaks[folder] = int(re.search(r"VmHWM:\s+(\d+)", status.read())[1]) // 1024
+        except (OSError, TypeError):  # the process has ended
+            pass
+    return peaks
+
+
+def test_parser_memory_does_not_grow_with_the_pages_of_a_task(spark):
+    """One task gets 400 MB of made-up pages."""
+    body = F.concat(F.lit('<p class="tweet">'), F.repeat(F.lit("text "), 40_000), F.lit("</p>"))
+    pages = spark.range(2000, numPartitions=1).select(F.col("id").alias("page_id"), F.lit(200).alias("status"), body.alias("html"))
+    before = _worker_peaks()
+    found = page_ops.extract_bodies(pages).select(F.sum(F.length(F.col("bodies")[0]))).first()[0]
+    grown = [mb for process, mb in _worker_peaks().items() if mb > before.get(process, 0)]
+    assert found == 2000 * 200_000
+    assert max(grown, default=0) < 350
