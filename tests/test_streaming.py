@@ -129,6 +129,16 @@ def test_incremental_load_of_a_table_in_a_folder(spark, data_root, scratch_dir):
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
 
 
+def test_streams_of_tables_in_folders(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "odd")
+    for name in ("listing_pages", "posts", "votes", "candidates", "poll_config"):
+        _as_folder(os.path.join(folder, f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"), 2)
+    for stream, want in ((streams.streaming_listing_ingest, loads.ingest_listing(spark, folder)),
+                         (streams.streaming_posts_votes, loads.posts_to_votes(spark, folder)),
+                         (streams.streaming_votes_ranking, report.ranking_by_key(read_votes(spark, folder), read_candidates(spark, folder)))):
+        assert sorted(stream(spark, scratch_dir).collect()) == sorted(want.collect()) != []
+
+
 def test_listing_stream_refetches(spark, scratch_dir):
     """A newer fetch replaces a page, an older one arriving later does not."""
     from datetime import datetime, timezone
