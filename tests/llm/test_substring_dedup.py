@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from polltally.llm.substring_dedup import LENGTH, Suffixes, _anchors, remove_repeated_strings
+from polltally.llm.substring_dedup import LENGTH, Suffixes, _anchors, _repeated_strings, remove_repeated_strings
 
 
 def expected(rows):
@@ -74,6 +74,20 @@ def test_suffix_sort():
     assert order.tolist() == sorted(range(60), key=lambda i: (group[i], part[i], i))
 
 
+def test_strings_without_a_twin_are_not_sorted(monkeypatch):
+    """A common anchor with other text around it in each document, but for two."""
+    rng = np.random.default_rng(17)
+    n, count = 2_000, 20
+    text = rng.integers(97, 123, (n, count + LENGTH - 1)).astype(np.uint8)
+    text[:, 22:46] = text[0, 22:46]
+    text[7, :60] = text[1_500, :60]
+    sorted_, sort = [], Suffixes.sort
+    monkeypatch.setattr(Suffixes, "sort", lambda self, at, group: sorted_.append(len(at)) or sort(self, at, group))
+    found = _repeated_strings(np.zeros(n, np.uint32), np.arange(n), np.full(n, 22), np.full(n, count), text.ravel())
+    assert [x.tolist() for x in found] == [[1_500], [0], [11]]
+    assert 22 <= sorted_[0] < n * count // 2
+
+
 def test_strings_keep_their_anchors_when_a_text_is_taken_in_stretches():
     rng = np.random.default_rng(16)
     data = rng.integers(97, 100, 3_000).astype(np.uint8)
